@@ -34,12 +34,13 @@ def _shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
-def _materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to a new folder under the checkpoint root and read it back."""
+def materialize(df: DataFrame, label: str = "positions") -> DataFrame:
+    """Write ``df`` to a new folder under the session's checkpoint root and
+    read it back: later uses see fixed rows and a short lineage."""
     spark = df.sparkSession
-    path = f"{checkpoint_root(spark).rstrip('/')}/positions-{uuid.uuid4().hex}"
+    path = f"{checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def with_position(df: DataFrame, order: list[Column], partition_by: tuple[str, ...] = (),
@@ -51,7 +52,7 @@ def with_position(df: DataFrame, order: list[Column], partition_by: tuple[str, .
     tagged = (df.repartitionByRange(n, *keys)
               .sortWithinPartitions(*keys)
               .withColumn("_rid", F.monotonically_increasing_id()))
-    tagged = _materialize(tagged).withColumn("_part", F.shiftright("_rid", _LOW_BITS))
+    tagged = materialize(tagged).withColumn("_part", F.shiftright("_rid", _LOW_BITS))
 
     group = ["_part", *partition_by]
     blocks = tagged.groupBy(*group).agg(F.min("_rid").alias("_first"),

@@ -29,9 +29,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def distinct_seq(df: DataFrame) -> DataFrame:
-    """Keep one row per ``seq``: a redelivered input row repeats its seq and
-    its values, so any copy stands for the event."""
-    return df.dropDuplicates(["seq"])
+    """Keep one row per ``seq``. A redelivered input row repeats its seq and
+    all its values, so whole-row ``distinct`` removes exactly the copies; it
+    plans as a hash aggregate that drops copies before the shuffle, where a
+    per-seq ``first()`` over text columns would need a sort-based aggregate."""
+    return df.distinct()
 
 
 class StoreTables:
