@@ -105,12 +105,11 @@ def _outcome(reason_ignored: Column, reason_rejected: Column) -> tuple[Column, C
 
 def _number_creates(judged: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """New ids for applied creates: the stored maximum plus the rank by seq."""
-    base = stored.agg(F.coalesce(F.max(key), F.lit(0)).alias("_base"))
+    base = stored.agg(F.coalesce(F.max(key), F.lit(0))).scalar()
     creates = judged.where((F.col("action") == "create") & (F.col("outcome") == "applied")) \
         .select("seq")
     ranked = with_position(creates, [F.col("seq").asc()], name="_rank")
-    return ranked.crossJoin(F.broadcast(base)).select(
-        "seq", (F.col("_base") + F.col("_rank")).alias("_new_id"))
+    return ranked.select("seq", (base + F.col("_rank")).alias("_new_id"))
 
 
 def _finish(judged: DataFrame, stored: DataFrame, key: str, update_cols: list[str],

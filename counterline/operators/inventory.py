@@ -35,11 +35,11 @@ def low_stock_summary(products: DataFrame) -> DataFrame:
     """One row: low products, those at exactly zero, and those below the
     smallest minimum among the low products (0, 0, 0 when none is low)."""
     low = products.where(is_low_stock()).select("stock", "min_stock")
-    smallest = low.agg(F.min("min_stock").alias("smallest"))
-    counted = low.crossJoin(F.broadcast(smallest)).agg(
+    smallest = low.agg(F.min("min_stock")).scalar()
+    counted = low.agg(
         F.count(F.lit(1)).alias("low_count"),
         F.count_if(F.col("stock") == 0).alias("zero_count"),
-        F.count_if(F.col("stock") < F.col("smallest")).alias("below_smallest_minimum"))
+        F.count_if(F.col("stock") < smallest).alias("below_smallest_minimum"))
     return counted.select(*(F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                             for c in ("low_count", "zero_count", "below_smallest_minimum")))
 

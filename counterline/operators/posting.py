@@ -109,10 +109,9 @@ def post_sale_requests(requests: DataFrame, headers: DataFrame, lines: DataFrame
     """Post a batch of raw submissions against the stored tables."""
     judged = materialize(judge_requests(parse_sale_requests(requests), headers), "judged-requests")
     accepted = judged.where(F.col("reason").isNull())
-    base_sale = headers.agg(F.coalesce(F.max("sale_id"), F.lit(0)).alias("_base_sale"))
+    base_sale = headers.agg(F.coalesce(F.max("sale_id"), F.lit(0))).scalar()
     numbered = with_position(accepted.select("seq"), [F.col("seq").asc()], name="_rank") \
-        .crossJoin(F.broadcast(base_sale)) \
-        .select("seq", (F.col("_base_sale") + F.col("_rank")).alias("sale_id"))
+        .select("seq", (base_sale + F.col("_rank")).alias("sale_id"))
     outcomes = judged.join(numbered, "seq", "left").select(
         "seq", F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
         .alias("outcome"), "reason", "sale_id", "invoice_number",
@@ -124,11 +123,10 @@ def post_sale_requests(requests: DataFrame, headers: DataFrame, lines: DataFrame
         "sale_id", "customer_id", "user_id", F.col("received_at").alias("sold_at"), "total",
         F.lit(COMPLETED).alias("status"), "invoice_number")
     items = posted.select("sale_id", F.posexplode("items").alias("_pos", "item"))
-    base_line = lines.agg(F.coalesce(F.max("line_id"), F.lit(0)).alias("_base_line"))
-    items = with_position(items, [F.col("sale_id").asc(), F.col("_pos").asc()], name="_rank") \
-        .crossJoin(F.broadcast(base_line))
+    base_line = lines.agg(F.coalesce(F.max("line_id"), F.lit(0))).scalar()
+    items = with_position(items, [F.col("sale_id").asc(), F.col("_pos").asc()], name="_rank")
     new_lines = items.select(
-        (F.col("_base_line") + F.col("_rank")).alias("line_id"), "sale_id",
+        (base_line + F.col("_rank")).alias("line_id"), "sale_id",
         F.col("item.product_id").alias("product_id"), F.col("item.quantity").alias("quantity"),
         F.col("item.unit_price").alias("unit_price"), F.col("item.subtotal").alias("subtotal"))
     sold = new_lines.groupBy("product_id").agg(F.sum("quantity").alias("_sold"))

@@ -149,13 +149,14 @@ def period_summary(headers: DataFrame, start: dt.date, end: dt.date) -> DataFram
 def dashboard_kpis(headers: DataFrame, products: DataFrame, customers: DataFrame,
                    day: dt.date, shown: int = 5) -> DataFrame:
     """The dashboard's one row of headline figures for ``day``. Each figure
-    is a global aggregate; the one-row results are combined by broadcast."""
-    today = headers.where(on_days("sold_at", day, day)).agg(
-        F.count(F.lit(1)).alias("sales_today"), F.sum("total").alias("revenue_today"))
-    stock = products.agg(F.count(F.lit(1)).alias("product_count"),
-                         F.count_if(is_low_stock()).alias("low_stock_count"))
-    people = customers.agg(F.count(F.lit(1)).alias("customer_count"))
-    row = today.crossJoin(F.broadcast(stock)).crossJoin(F.broadcast(people))
+    is a global aggregate; the product and customer figures enter the day's
+    aggregate as scalar subqueries, each computed once."""
+    today = headers.where(on_days("sold_at", day, day))
+    row = today.agg(F.count(F.lit(1)).alias("sales_today"),
+                    F.sum("total").alias("revenue_today")).select(
+        "*", products.agg(F.count(F.lit(1))).scalar().alias("product_count"),
+        products.agg(F.count_if(is_low_stock())).scalar().alias("low_stock_count"),
+        customers.agg(F.count(F.lit(1))).scalar().alias("customer_count"))
     return row.select(
         F.lit(day).alias("day"), F.col("sales_today").cast("bigint"),
         F.coalesce("revenue_today", zero_money()).cast("decimal(28,2)").alias("revenue_today"),
@@ -203,3 +204,23 @@ def staff_sales_summary(headers: DataFrame, staff: DataFrame) -> DataFrame:
         F.min("sold_at").alias("first_sale"), F.max("sold_at").alias("last_sale"))
     df = per_user.join(F.broadcast(staff.select("user_id", "name")), "user_id", "left")
     return df.select("user_id", "name", "sale_count", "revenue", "first_sale", "last_sale")
+
+
+CURRENCY = "$"
+
+
+def formatted_sales_ledger(headers: DataFrame, customers: DataFrame,
+                           currency: str = CURRENCY) -> DataFrame:
+    """The sales list as display text: invoice or 'N/A', customer name or
+    'Cliente General', date and time of day as text, the total with the
+    currency sign and two decimals, and the status in title case."""
+    ledger = sales_ledger(headers, customers)
+    return ledger.select(
+        "position", "sale_id",
+        F.coalesce(F.nullif("invoice_number", F.lit("")), F.lit("N/A")).alias("invoice_text"),
+        "customer_name",
+        F.coalesce(F.date_format("sold_at", "yyyy-MM-dd HH:mm:ss"), F.lit("N/A"))
+        .alias("sold_at_text"),
+        F.coalesce(time_of_day("sold_at"), F.lit("N/A")).alias("time_of_day"),
+        F.concat(F.lit(currency), F.col("total").cast("string")).alias("total_text"),
+        F.initcap(F.trim("status")).alias("status_text"))

@@ -28,22 +28,6 @@ REPORT_CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-LOSSLESS_CSV_OPTIONS = {
-    "header": "true",
-    "sep": ",",
-    "quote": '"',
-    "escape": '"',
-    "quoteAll": "true",
-    "lineSep": "\n",
-    "encoding": "UTF-8",
-    "nullValue": None,
-    "emptyValue": '""',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "timestampNTZFormat": NTZ_TEXT_FORMAT,
-}
-
-
 def display_timestamp(col: str) -> Column:
     """A timestamp as text the way the point of sale prints it: seconds, and
     microseconds only when there are any."""
@@ -79,11 +63,45 @@ def write_report_csv(df: DataFrame, path: str, columns: list[tuple[str | Column,
     return path
 
 
+# Never present in exported text; tells the reader that only an unquoted
+# empty field is NULL, so a quoted empty field stays empty text.
+_NO_NULL_MARKER = "\u0000"
+
+
+def _csv_field(df: DataFrame, name: str) -> Column:
+    """One value as a CSV field: NULL as nothing, anything else quoted with
+    inner quotes doubled."""
+    dtype = df.schema[name].dataType
+    if isinstance(dtype, (T.TimestampNTZType, T.TimestampType)):
+        text = F.date_format(F.col(name), NTZ_TEXT_FORMAT)
+    else:
+        text = F.col(name).cast("string")
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(F.col(name).isNull(), F.lit("")).otherwise(quoted)
+
+
 def export_csv(df: DataFrame, path: str) -> str:
-    """Lossless CSV: header of column names, every non-NULL value quoted,
-    NULL as an empty unquoted field, empty text as a quoted empty field."""
-    opts = {k: v for k, v in LOSSLESS_CSV_OPTIONS.items() if v is not None}
-    df.write.options(**opts).csv(path)
+    """Lossless CSV: a header of column names in every part file, every
+    non-NULL value quoted, NULL as an empty unquoted field and empty text as
+    a quoted empty field.
+
+    Fields are encoded by Spark expressions; each partition's text then gets
+    its header line in front (one string column passes through Arrow), and
+    the lines are written as plain text.
+    """
+    header = ",".join('"' + c.replace('"', '""') + '"' for c in df.columns)
+    lines = df.select(F.concat_ws(",", *(_csv_field(df, c) for c in df.columns)).alias("value"))
+
+    def with_header(batches):
+        import pandas as pd
+        first = True
+        for batch in batches:
+            if first:
+                batch = pd.concat([pd.DataFrame({"value": [header]}), batch], ignore_index=True)
+                first = False
+            yield batch
+
+    lines.mapInPandas(with_header, "value string").write.text(path)
     return path
 
 
@@ -91,7 +109,7 @@ def read_exported_csv(spark: SparkSession, path: str, schema: T.StructType) -> D
     """Read back a file written by ``export_csv`` with the table's schema."""
     return spark.read.schema(schema).options(
         header="true", sep=",", quote='"', escape='"', multiLine="true", encoding="UTF-8",
-        nullValue="", emptyValue="", ignoreLeadingWhiteSpace="false",
+        nullValue=_NO_NULL_MARKER, emptyValue="", ignoreLeadingWhiteSpace="false",
         ignoreTrailingWhiteSpace="false", timestampNTZFormat=NTZ_TEXT_FORMAT,
         mode="FAILFAST").csv(path)
 
