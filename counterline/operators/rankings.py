@@ -9,8 +9,9 @@ from counterline.functions.money import div_half_up
 from counterline.functions.numbering import top_n
 from counterline.operators.catalog import with_category_name
 
-# Best sellers: most units first, ties by product_id.
-BEST_SELLER_ORDER = [F.col("units_sold").desc(), F.col("product_id").asc()]
+def best_seller_order():
+    """Best sellers: most units first, ties by product_id."""
+    return [F.col("units_sold").desc(), F.col("product_id").asc()]
 
 
 def product_totals(lines: DataFrame) -> DataFrame:
@@ -41,7 +42,7 @@ def product_sales(lines: DataFrame, products: DataFrame, categories: DataFrame)
 def best_sellers(lines: DataFrame, products: DataFrame, categories: DataFrame,
                  n: int = 10) -> DataFrame:
     """Top n products by units sold with a position and a top-three flag."""
-    ranked = top_n(product_sales(lines, products, categories), BEST_SELLER_ORDER, n)
+    ranked = top_n(product_sales(lines, products, categories), best_seller_order(), n)
     return ranked.select("position", "product_id", (F.col("position") <= 3).alias("top3"), "code",
                          "product_name", "category_name", "units_sold", "revenue", "sale_count",
                          "avg_units_per_sale")

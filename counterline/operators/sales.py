@@ -16,10 +16,12 @@ from counterline.functions.text import WALK_IN_NAME, full_name
 
 TOTAL_LABEL = "TOTAL"
 
-# Newest first: sold_at descending with undated sales last, then sale_id.
-LEDGER_ORDER = [F.col("sold_at").desc_nulls_last(), F.col("sale_id").asc()]
-# Time order used by the day and period reports.
-TIME_ORDER = [F.col("sold_at").asc(), F.col("sale_id").asc()]
+def ledger_order():
+    """Newest first: sold_at descending with undated sales last, then sale_id."""
+    return [F.col("sold_at").desc_nulls_last(), F.col("sale_id").asc()]
+def time_order():
+    """Time order used by the day and period reports."""
+    return [F.col("sold_at").asc(), F.col("sale_id").asc()]
 
 
 def customer_names(customers: DataFrame) -> DataFrame:
@@ -42,7 +44,7 @@ def with_customer_name(sales: DataFrame, customers: DataFrame,
 def sales_ledger(headers: DataFrame, customers: DataFrame) -> DataFrame:
     """Every sale with its customer name, newest first."""
     df = with_customer_name(headers, customers)
-    df = with_position(df, LEDGER_ORDER)
+    df = with_position(df, ledger_order())
     return df.select("position", "sale_id", "sold_at", "customer_name", "total", "status",
                      "invoice_number")
 
@@ -63,7 +65,7 @@ def ledger_page(headers: DataFrame, customers: DataFrame, page: int = 0,
         raise ValueError("page must be >= 0 and size > 0")
     last = (page + 1) * size
     if last <= 100_000:
-        first = top_n(headers, LEDGER_ORDER, last)
+        first = top_n(headers, ledger_order(), last)
         df = with_customer_name(first, customers)
         df = page_rows(df, page, size)
     else:
@@ -94,7 +96,7 @@ def period_sales_report(headers: DataFrame, customers: DataFrame, start: dt.date
     sales = headers.where(on_days("sold_at", start, end)) \
         .select("sale_id", "customer_id", "sold_at", "total", "invoice_number")
     sales = with_customer_name(sales, customers)
-    sales = with_position(sales, TIME_ORDER)
+    sales = with_position(sales, time_order())
     columns = ["position", "sale_id", "invoice_number", "customer_name", "sold_at", "total",
                "is_total"]
     return _report_with_total(sales, columns)
@@ -105,7 +107,7 @@ def daily_sales_report(headers: DataFrame, customers: DataFrame, day: dt.date) -
     sales = headers.where(on_days("sold_at", day, day)) \
         .select("sale_id", "customer_id", "sold_at", "total", "invoice_number")
     sales = with_customer_name(sales, customers).withColumn("time_of_day", time_of_day("sold_at"))
-    sales = with_position(sales, TIME_ORDER)
+    sales = with_position(sales, time_order())
     columns = ["position", "sale_id", "invoice_number", "customer_name", "sold_at",
                "time_of_day", "total", "is_total"]
     return _report_with_total(sales, columns)
@@ -169,7 +171,7 @@ def latest_sales(headers: DataFrame, customers: DataFrame, n: int = 5) -> DataFr
     """The n newest sales, customer name NULL for walk-ins and unknown ids.
     The top n is taken before the join, so only n rows meet the customers."""
     first = top_n(headers.select("sale_id", "customer_id", "sold_at", "total", "invoice_number"),
-                  LEDGER_ORDER, n)
+                  ledger_order(), n)
     df = first.join(customer_names(customers), "customer_id", "left")
     return df.select("position", "sale_id", "sold_at", "total", "customer_name", "invoice_number")
 
@@ -180,7 +182,7 @@ def number_daily_sales(headers: DataFrame, day: dt.date | None = None) -> DataFr
     if day is not None:
         dated = dated.where(on_days("sold_at", day, day))
     dated = dated.select("sale_id", "sold_at", calendar_day("sold_at").alias("day"))
-    df = with_position(dated, TIME_ORDER, partition_by=("day",))
+    df = with_position(dated, time_order(), partition_by=("day",))
     return df.select("sale_id", "day", "position", time_of_day("sold_at").alias("time_of_day"))
 
 

@@ -17,7 +17,9 @@ from counterline.operators import sales as ops
 from counterline.plans.common import LATEST_DAY_SQL, job_output, latest_sale_day, tables
 from counterline.sources.writers import display_timestamp, write_report_csv
 
-REPORT_ORDER = [F.col("is_total").asc(), F.col("position").asc()]
+def report_order():
+    """TOTAL row last, sale rows by position."""
+    return [F.col("is_total").asc(), F.col("position").asc()]
 
 
 def sales_ledger(spark: SparkSession, path: str) -> DataFrame:
@@ -60,7 +62,7 @@ def daily_sales_report(spark: SparkSession, path: str, day: dt.date | str | None
                           (F.when(~F.col("is_total"), F.col("customer_name")), "Cliente"),
                           (F.when(F.col("is_total"), F.lit("TOTAL"))
                            .otherwise(_timestamp_text()), "Fecha"), ("total", "Total")],
-                         REPORT_ORDER)
+                         report_order())
     return result
 
 
@@ -112,7 +114,7 @@ def period_sales_report(spark: SparkSession, path: str, start: dt.date | str | N
                           (F.when(~F.col("is_total"), F.col("customer_name")), "Cliente"),
                           (F.when(F.col("is_total"), F.lit("TOTAL"))
                            .otherwise(_timestamp_text()), "Fecha"), ("total", "Total")],
-                         REPORT_ORDER)
+                         report_order())
     return result
 
 

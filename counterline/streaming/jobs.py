@@ -21,7 +21,7 @@ from counterline.functions.numbering import top_n
 from counterline.operators import posting as posting_ops
 from counterline.operators.catalog import with_category_name
 from counterline.operators.inventory import stock_alerts
-from counterline.operators.rankings import BEST_SELLER_ORDER
+from counterline.operators.rankings import best_seller_order
 from counterline.streaming.sources import latest_batch, latest_per_key, read_batches, write_batch
 
 ALERT_REFRESH = "5 minutes"
@@ -112,7 +112,7 @@ def current_best_sellers(spark: SparkSession, out: str, products: DataFrame,
         "product_id", "code", "product_name", "category_name",
         F.col("units_sold").cast("bigint"), F.col("revenue").cast("decimal(28,2)"),
         F.col("sale_count").cast("bigint"))
-    return top_n(df, BEST_SELLER_ORDER, n).select(
+    return top_n(df, best_seller_order(), n).select(
         "position", "product_id", "code", "product_name", "category_name", "units_sold",
         "revenue", "sale_count")
 
