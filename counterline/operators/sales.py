@@ -16,9 +16,12 @@ from counterline.functions.text import WALK_IN_NAME, full_name
 
 TOTAL_LABEL = "TOTAL"
 
+
 def ledger_order():
     """Newest first: sold_at descending with undated sales last, then sale_id."""
     return [F.col("sold_at").desc_nulls_last(), F.col("sale_id").asc()]
+
+
 def time_order():
     """Time order used by the day and period reports."""
     return [F.col("sold_at").asc(), F.col("sale_id").asc()]

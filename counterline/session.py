@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -78,6 +77,4 @@ def output_root(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
     """A fresh folder for one run of ``job``; never reuses an earlier run's."""
     base = out_dir or output_root(spark)
-    path = os.path.join(base, f"{job}-{uuid.uuid4().hex[:12]}") if "://" not in base \
-        else f"{base.rstrip('/')}/{job}-{uuid.uuid4().hex[:12]}"
-    return path
+    return f"{base.rstrip('/')}/{job}-{uuid.uuid4().hex[:12]}"

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,10 +9,9 @@ from counterline.sources.schemas import SCHEMAS
 
 
 def table_path(root: str, name: str) -> str:
-    """Location of table ``name`` under ``root`` (``<root>/<name>.parquet``)."""
-    if "://" in root:
-        return f"{root.rstrip('/')}/{name}.parquet"
-    return os.path.join(root, f"{name}.parquet")
+    """Location of table ``name`` under ``root`` (``<root>/<name>.parquet``);
+    ``root`` may be a local folder or a URI."""
+    return f"{root.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -21,13 +21,14 @@ def stream_table(spark: SparkSession, root: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read table ``name`` under ``root`` as a file stream with its declared
     schema; new files of the table are picked up in arrival order."""
-    folder = os.path.join(root, f"{name}.parquet") if "://" not in root \
-        else f"{root.rstrip('/')}/{name}.parquet"
+    folder = f"{root.rstrip('/')}/{name}.parquet"
+    local = folder[len("file:"):] if folder.startswith("file:") else folder
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if "://" not in folder and os.path.isfile(folder):
-        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(os.path.dirname(folder))
+    if ":" not in local and os.path.isfile(local):
+        # A table kept as one file: stream its folder, filtered to that file.
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
     return reader.parquet(folder)
 
 
@@ -43,8 +44,6 @@ def write_batch(df: DataFrame, out: str, batch_id: int) -> None:
 def read_batches(spark: SparkSession, out: str, before: int | None = None) -> DataFrame | None:
     """All micro-batch outputs under ``out`` with their batch_id (None when
     no batch has been written), optionally only batches before ``before``."""
-    if "://" not in out and not os.path.isdir(out):
-        return None
     try:
         df = spark.read.parquet(out)
     except AnalysisException:
