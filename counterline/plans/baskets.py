@@ -38,24 +38,29 @@ def frequent_itemsets(spark: SparkSession, path: str,
     return ops.frequent_itemsets(t.sale_details, t.products, min_support)
 
 
-# Levels one to three of the frequent sets, grown Apriori-style; every set
-# found on the store's data has at most two products at 1% support.
-_ITEMSETS_SQL = f"""
-{_BASKETS_SQL},
+MAX_SQL_LEVEL = 8
+
+
+def _itemset_levels_sql(levels: int = MAX_SQL_LEVEL) -> str:
+    """Frequent sets grown level by level, Apriori style: a set of k items is
+    a frequent set of k - 1 items extended by a larger frequent item, kept
+    when enough baskets hold all its items. Sets up to ``levels`` items."""
+    parts = [f"""{_BASKETS_SQL},
+bl AS (SELECT sale_id, list(product_id) AS items FROM b GROUP BY sale_id),
 l1 AS (SELECT [product_id] AS items, count(*) AS freq FROM b GROUP BY product_id
-       HAVING count(*) >= 0.01 * (SELECT n FROM n)),
-l2 AS (SELECT [x.product_id, y.product_id] AS items, count(*) AS freq
-       FROM b x JOIN b y ON x.sale_id = y.sale_id AND x.product_id < y.product_id
-       WHERE [x.product_id] IN (SELECT items FROM l1) AND [y.product_id] IN (SELECT items FROM l1)
-       GROUP BY 1 HAVING count(*) >= 0.01 * (SELECT n FROM n)),
-l3 AS (SELECT [x.product_id, y.product_id, z.product_id] AS items, count(*) AS freq
-       FROM b x JOIN b y ON x.sale_id = y.sale_id AND x.product_id < y.product_id
-       JOIN b z ON z.sale_id = x.sale_id AND y.product_id < z.product_id
-       WHERE [x.product_id, y.product_id] IN (SELECT items FROM l2)
-         AND [y.product_id, z.product_id] IN (SELECT items FROM l2)
-       GROUP BY 1 HAVING count(*) >= 0.01 * (SELECT n FROM n)),
-sets AS (SELECT * FROM l1 UNION ALL SELECT * FROM l2 UNION ALL SELECT * FROM l3)
-"""
+       HAVING count(*) >= 0.01 * (SELECT n FROM n))"""]
+    for k in range(2, levels + 1):
+        parts.append(f"""l{k} AS (
+  SELECT c.items, count(*) AS freq
+  FROM (SELECT list_append(p.items, s.items[1]) AS items FROM l{k - 1} p JOIN l1 s
+        ON s.items[1] > p.items[len(p.items)]) c
+  JOIN bl ON list_has_all(bl.items, c.items)
+  GROUP BY c.items HAVING count(*) >= 0.01 * (SELECT n FROM n))""")
+    union = " UNION ALL ".join(f"SELECT * FROM l{k}" for k in range(1, levels + 1))
+    return ",\n".join(parts) + f",\nsets AS ({union})"
+
+
+_ITEMSETS_SQL = _itemset_levels_sql()
 
 FREQUENT_ITEMSETS_SQL = f"""
 WITH {_ITEMSETS_SQL}
