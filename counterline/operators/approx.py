@@ -1,7 +1,9 @@
 """Approximate figures that stay cheap over long histories.
 
-* distinct customers per day: HyperLogLog++ sketches (``approx_count_distinct``),
-  merged map-side, relative standard deviation 1%;
+* distinct customers per day: DataSketches HLL sketches (``hll_sketch_agg``),
+  merged map-side; small days are counted exactly by the sketch's list and
+  set modes, large ones with about 0.8% relative error (2^14 buckets). The
+  sketches can also be stored per day and unioned for longer periods;
 * sale-total quantiles: Greenwald-Khanna summaries (``percentile_approx``),
   rank error 1/accuracy of the row count;
 * heavy-hitter products: per-product line counts are aggregated map-side
@@ -19,10 +21,16 @@ from counterline.functions.dates import calendar_day
 QUANTILES = (0.5, 0.9, 0.99)
 
 
-def approx_distinct_customers_daily(headers: DataFrame, rsd: float = 0.01) -> DataFrame:
+def daily_customer_sketches(headers: DataFrame, lg_k: int = 14) -> DataFrame:
+    """One HLL sketch of the registered customers per calendar day."""
     dated = headers.where(F.col("sold_at").isNotNull())
     return dated.groupBy(calendar_day("sold_at").alias("day")).agg(
-        F.approx_count_distinct("customer_id", rsd).cast("bigint").alias("customers"))
+        F.hll_sketch_agg("customer_id", lg_k).alias("sketch"))
+
+
+def approx_distinct_customers_daily(headers: DataFrame, lg_k: int = 14) -> DataFrame:
+    sketches = daily_customer_sketches(headers, lg_k)
+    return sketches.select("day", F.hll_sketch_estimate("sketch").cast("bigint").alias("customers"))
 
 
 def approx_sale_total_quantiles(headers: DataFrame, quantiles: tuple[float, ...] = QUANTILES,
