@@ -148,6 +148,22 @@ def stock_cover_days(products: DataFrame, lines: DataFrame, headers: DataFrame,
                      F.when(rate > 0, F.col("stock").cast("double") / rate).alias("cover_days"))
 
 
+def category_stock_value(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Stock on hand per category, valued at cost and at sale price, for the
+    inventory close. Stock is taken as stored (negative stock lowers the
+    value); products with a NULL or unknown category form one NULL group."""
+    known = F.broadcast(categories.select("category_id", F.col("name").alias("category_name")))
+    df = products.join(known, "category_id", "left").withColumn(
+        "category_id", F.when(F.col("category_name").isNotNull(), F.col("category_id")))
+    return df.groupBy("category_id").agg(
+        F.first("category_name", ignorenulls=True).alias("category_name"),
+        F.count(F.lit(1)).alias("products"),
+        F.sum("stock").alias("units_on_hand"),
+        F.sum(F.col("stock") * F.col("cost_price")).cast("decimal(38,2)").alias("cost_value"),
+        F.sum(F.col("stock") * F.col("sale_price")).cast("decimal(38,2)").alias("sale_value"))
+
+
 __all__ = ["low_stock_report", "low_stock_summary", "lowest_stock", "stock_alerts",
            "decrement_stock", "products_with_stock", "apply_stock_counts",
-           "stock_reconciliation", "stock_cover_days", "stock_ratio", "winning_counts"]
+           "stock_reconciliation", "stock_cover_days", "stock_ratio", "winning_counts",
+           "category_stock_value"]

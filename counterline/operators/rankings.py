@@ -60,25 +60,40 @@ def price_drift_audit(lines: DataFrame, products: DataFrame) -> DataFrame:
         F.col("off_price_lines").cast("bigint"), F.col("lines").cast("bigint"))
 
 
-def monthly_category_revenue(lines: DataFrame, headers: DataFrame, products: DataFrame,
-                             categories: DataFrame) -> DataFrame:
-    """Units, revenue and distinct sales by month of sale and category.
+def category_revenue(lines: DataFrame, headers: DataFrame, products: DataFrame,
+                     categories: DataFrame, grain: str = "month") -> DataFrame:
+    """Units, revenue and distinct sales by period of sale (``month`` or
+    ``day``) and product category.
 
     Lines are summed per (sale, product) before meeting the headers and the
     products, so both joins see at most one row per sale and product.
     """
     per_sale_product = lines.groupBy("sale_id", "product_id").agg(
         F.sum("quantity").alias("units"), F.sum("subtotal").alias("revenue"))
-    months = headers.where(F.col("sold_at").isNotNull()).select(
-        "sale_id", F.trunc(F.col("sold_at").cast("date"), "month").alias("month"))
+    day = F.col("sold_at").cast("date")
+    period = F.trunc(day, "month") if grain == "month" else day
+    periods = headers.where(F.col("sold_at").isNotNull()).select("sale_id", period.alias(grain))
     cats = F.broadcast(categories.select("category_id", F.col("name").alias("category_name")))
     prods = products.select("product_id", "category_id").join(cats, "category_id", "left") \
         .select("product_id", F.when(F.col("category_name").isNotNull(), F.col("category_id"))
                 .alias("category_id"), "category_name")
-    df = per_sale_product.join(months, "sale_id").join(prods, "product_id")
-    return df.groupBy("month", "category_id").agg(
+    df = per_sale_product.join(periods, "sale_id").join(prods, "product_id")
+    return df.groupBy(grain, "category_id").agg(
         F.first("category_name", ignorenulls=True).alias("category_name"),
         F.sum("units").alias("units"), F.sum("revenue").cast("decimal(28,2)").alias("revenue"),
         F.countDistinct("sale_id").alias("sales")).select(
-        "month", "category_id", "category_name", F.col("units").cast("bigint"), "revenue",
+        grain, "category_id", "category_name", F.col("units").cast("bigint"), "revenue",
         F.col("sales").cast("bigint"))
+
+
+def monthly_category_revenue(lines: DataFrame, headers: DataFrame, products: DataFrame,
+                             categories: DataFrame) -> DataFrame:
+    """Units, revenue and distinct sales by calendar month and category."""
+    return category_revenue(lines, headers, products, categories, "month")
+
+
+def daily_category_units(lines: DataFrame, headers: DataFrame, products: DataFrame,
+                         categories: DataFrame) -> DataFrame:
+    """Units, revenue and distinct sales by calendar day and category, the
+    daily series a per-category demand plan starts from."""
+    return category_revenue(lines, headers, products, categories, "day")

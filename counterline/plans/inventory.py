@@ -180,3 +180,18 @@ SELECT p.product_id, p.stock, CAST(coalesce(r.units, 0) AS BIGINT) AS recent_uni
          AS cover_days
 FROM products p LEFT JOIN recent r ON p.product_id = r.product_id
 """
+
+
+def category_stock_value(spark: SparkSession, path: str) -> DataFrame:
+    t = tables(spark, path)
+    return ops.category_stock_value(t.products, t.categories)
+
+
+CATEGORY_STOCK_VALUE_SQL = """
+SELECT c.category_id, any_value(c.name) AS category_name, count(*) AS products,
+       CAST(sum(p.stock) AS BIGINT) AS units_on_hand,
+       CAST(sum(p.stock * p.cost_price) AS DECIMAL(38,2)) AS cost_value,
+       CAST(sum(p.stock * p.sale_price) AS DECIMAL(38,2)) AS sale_value
+FROM products p LEFT JOIN categories c ON c.category_id = p.category_id
+GROUP BY c.category_id
+"""

@@ -90,3 +90,12 @@ LEFT JOIN categories c ON c.category_id = p.category_id
 WHERE h.sold_at IS NOT NULL
 GROUP BY 1, 2
 """
+
+
+def daily_category_units(spark: SparkSession, path: str) -> DataFrame:
+    t = tables(spark, path)
+    return ops.daily_category_units(t.sale_details, t.sale_headers, t.products, t.categories)
+
+
+DAILY_CATEGORY_UNITS_SQL = MONTHLY_CATEGORY_REVENUE_SQL.replace(
+    "CAST(date_trunc('month', h.sold_at) AS DATE) AS month", "CAST(h.sold_at AS DATE) AS day")
