@@ -31,3 +31,37 @@ def exists_flag(keys: DataFrame, key: str, flag: str) -> DataFrame:
     """Distinct ``key`` values of ``keys`` with a constant TRUE ``flag``, for a
     left join that marks whether a reference resolves."""
     return keys.select(key).where(F.col(key).isNotNull()).distinct().withColumn(flag, F.lit(True))
+
+
+# A key is hot when it holds at least this share of the fact rows; at most
+# 1 / HOT_SHARE keys can qualify, which bounds the broadcast list.
+HOT_SHARE = 0.01
+# Number of partitions a hot key's fact rows are spread over.
+HOT_SPREAD = 16
+
+
+def join_spreading_hot_keys(facts: DataFrame, dim: DataFrame, key: str, how: str = "inner",
+                            hot_share: float = HOT_SHARE, spread: int = HOT_SPREAD) -> DataFrame:
+    """``facts`` joined to ``dim`` (unique on ``key``) so that a key holding a
+    large share of the fact rows (one product on a tenth of all sale lines) is
+    spread over ``spread`` partitions instead of one.
+
+    Hot keys are found with one partial aggregate over the key column; there
+    can be at most ``1 / hot_share`` of them, so their list is broadcast. Fact
+    rows of a hot key get a salt from a hash of the row; the matching
+    dimension row is repeated once per salt, so every fact row still meets
+    exactly one copy.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("how must be 'inner' or 'left'")
+    total = facts.agg(F.count(F.lit(1))).scalar()
+    hot = facts.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n")) \
+        .where(F.col("_n") >= total * F.lit(hot_share)).select(key, F.lit(True).alias("_hot"))
+    hot = F.broadcast(hot)
+    salted = facts.join(hot, key, "left").withColumn(
+        "_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64(*facts.columns), F.lit(spread)))
+        .otherwise(F.lit(0))).drop("_hot")
+    copies = dim.join(hot, key, "left").withColumn(
+        "_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(spread - 1)))
+                           .otherwise(F.array(F.lit(0))))).drop("_hot")
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")

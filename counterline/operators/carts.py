@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from counterline.functions.joins import join_spreading_hot_keys
 from counterline.sources.tables import distinct_seq
 
 CART_OPS = ("add", "remove", "set", "clear")
@@ -104,7 +105,7 @@ def judge_cart_adds(events: DataFrame, products: DataFrame) -> DataFrame:
     refused, judged alone against the product's stored stock."""
     adds = distinct_seq(events).where(F.col("op") == "add")
     stock = products.select("product_id", F.col("stock").alias("_stock"))
-    df = adds.join(stock, "product_id", "left")
+    df = join_spreading_hot_keys(adds, stock, "product_id", "left")
     reason = (F.when(F.col("_stock").isNull(), F.lit("unknown_product"))
               .when(F.col("quantity").isNull() | (F.col("quantity") <= 0), F.lit("bad_quantity"))
               .when(F.col("quantity") > F.col("_stock"), F.lit("over_stock")))

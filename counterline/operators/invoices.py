@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from counterline.functions.dates import ntz
-from counterline.functions.joins import exists_flag, left_join_nullable
+from counterline.functions.joins import exists_flag, join_spreading_hot_keys, left_join_nullable
 from counterline.functions.money import to_cents, zero_money
 from counterline.functions.text import WALK_IN_NAME, full_name, or_placeholder
 
@@ -21,7 +21,7 @@ def sale_detail_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
     lines of unknown products drop out."""
     prod = products.select("product_id", "code", F.col("name").alias("product_name"),
                            "description")
-    df = lines.join(prod, "product_id")
+    df = join_spreading_hot_keys(lines, prod, "product_id")
     return df.select("line_id", "sale_id", "product_id", "code", "product_name", "description",
                      "quantity", "unit_price", "subtotal")
 
@@ -120,7 +120,8 @@ def sale_total_mismatches(headers: DataFrame, lines: DataFrame) -> DataFrame:
 
 def orphan_line_audit(lines: DataFrame, products: DataFrame, headers: DataFrame) -> DataFrame:
     """Sale lines pointing at no product or at no sale."""
-    df = lines.join(exists_flag(products, "product_id", "_has_product"), "product_id", "left") \
+    df = join_spreading_hot_keys(lines, exists_flag(products, "product_id", "_has_product"),
+                                 "product_id", "left") \
         .join(exists_flag(headers, "sale_id", "_has_sale"), "sale_id", "left")
     df = df.select("line_id", "sale_id", "product_id", "quantity", "subtotal",
                    F.col("_has_product").isNull().alias("missing_product"),

@@ -49,13 +49,18 @@ def best_sellers(lines: DataFrame, products: DataFrame, categories: DataFrame,
 
 
 def price_drift_audit(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Per known product: range of prices charged against today's price."""
-    known = lines.select("product_id", "unit_price").join(
+    """Per known product: range of prices charged against today's price.
+
+    Lines are first counted per (product, price charged), so the product
+    table meets one row per distinct price instead of every line.
+    """
+    per_price = lines.groupBy("product_id", "unit_price").agg(F.count(F.lit(1)).alias("_n"))
+    known = per_price.join(
         products.select("product_id", F.col("sale_price").alias("current_price")), "product_id")
+    off = F.when(F.col("unit_price") != F.col("current_price"), F.col("_n")).otherwise(F.lit(0))
     return known.groupBy("product_id", "current_price").agg(
         F.min("unit_price").alias("min_price"), F.max("unit_price").alias("max_price"),
-        F.count_if(F.col("unit_price") != F.col("current_price")).alias("off_price_lines"),
-        F.count(F.lit(1)).alias("lines")).select(
+        F.sum(off).alias("off_price_lines"), F.sum("_n").alias("lines")).select(
         "product_id", "min_price", "max_price", "current_price",
         F.col("off_price_lines").cast("bigint"), F.col("lines").cast("bigint"))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from counterline.operators import carts as ops
-from counterline.plans.common import job_output, tables
+from counterline.plans.common import deliver, job_output, tables
 from counterline.sources.writers import write_table
 
 
@@ -113,10 +113,11 @@ def checkout_carts(spark: SparkSession, path: str, out_dir: str | None = None,
     shape so the sale posting job can read them."""
     t = tables(spark, path)
     result = ops.checkout_carts(t.cart_events, t.products)
-    if write_file:
-        write_table(ops.checkout_requests(result, t.cart_events),
-                    job_output(spark, "checkout_carts", out_dir) + "/sale_requests")
-    return result
+    if not write_file:
+        return result
+    return deliver(result, "checkout_carts", lambda rows: write_table(
+        ops.checkout_requests(rows, t.cart_events),
+        job_output(spark, "checkout_carts", out_dir) + "/sale_requests"))
 
 
 CHECKOUT_CARTS_SQL = f"""

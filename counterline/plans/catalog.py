@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from counterline.operators import catalog as ops
-from counterline.plans.common import job_output, tables
+from counterline.plans.common import deliver, job_output, tables
 from counterline.sources.writers import export_json
 
 DEFAULT_PRODUCT_TERM = "Valve"
@@ -71,9 +71,10 @@ def lookup_products(spark: SparkSession, path: str, out_dir: str | None = None,
     JSON records file."""
     t = tables(spark, path)
     result = ops.lookup_products(t.products, t.cart_events)
-    if write_file:
-        export_json(result, job_output(spark, "lookup_products", out_dir))
-    return result
+    if not write_file:
+        return result
+    return deliver(result, "lookup_products",
+                   lambda rows: export_json(rows, job_output(spark, "lookup_products", out_dir)))
 
 
 LOOKUP_PRODUCTS_SQL = """

@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from counterline.functions.numbering import materialize
 from counterline.session import new_output_dir
 from counterline.sources.tables import StoreTables
 
@@ -34,6 +35,15 @@ def job_output(spark: SparkSession, job: str, out_dir: str | None) -> str:
     return new_output_dir(spark, job, out_dir)
 
 
-# SQL fragments shared by the reference queries that default to the latest
+def deliver(result: DataFrame, job: str, write) -> DataFrame:
+    """Computes ``result`` once: its rows are written to the checkpoint
+    folder, ``write`` makes the job's files from them, and the same rows are
+    returned, so neither the files nor the caller recompute the plan."""
+    rows = materialize(result, job)
+    write(rows)
+    return rows
+
+
+# SQL fragment for the DuckDB statements of jobs that default to the latest
 # sale day.
 LATEST_DAY_SQL = "(SELECT max(CAST(sold_at AS DATE)) FROM sale_headers)"

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from counterline.operators import inventory as ops
-from counterline.plans.common import job_output, latest_sale_day, tables
+from counterline.plans.common import deliver, job_output, latest_sale_day, tables
 from counterline.sources.writers import export_json, write_report_csv, write_table
 
 
@@ -19,13 +19,13 @@ def low_stock_report(spark: SparkSession, path: str, out_dir: str | None = None,
     category, stock, minimum, severity) in position order."""
     t = tables(spark, path)
     result = ops.low_stock_report(t.products, t.categories)
-    if write_file:
-        write_report_csv(result, job_output(spark, "low_stock_report", out_dir),
-                         [("code", "Código"), ("product_name", "Producto"),
-                          ("category_name", "Categoría"), ("stock", "Stock Actual"),
-                          ("min_stock", "Stock Mínimo"), ("severity", "Estado")],
-                         [F.col("position").asc()])
-    return result
+    if not write_file:
+        return result
+    return deliver(result, "low_stock_report", lambda rows: write_report_csv(
+        rows, job_output(spark, "low_stock_report", out_dir),
+        [("code", "Código"), ("product_name", "Producto"), ("category_name", "Categoría"),
+         ("stock", "Stock Actual"), ("min_stock", "Stock Mínimo"), ("severity", "Estado")],
+        [F.col("position").asc()]))
 
 
 LOW_STOCK_REPORT_SQL = """
@@ -74,9 +74,10 @@ def stock_alerts_feed(spark: SparkSession, path: str, n: int = 5, out_dir: str |
                       write_file: bool = True) -> DataFrame:
     """The n worst stock ratios, also written as JSON records."""
     result = ops.stock_alerts(tables(spark, path).products, n)
-    if write_file:
-        export_json(result.coalesce(1), job_output(spark, "stock_alerts_feed", out_dir))
-    return result
+    if not write_file:
+        return result
+    return deliver(result, "stock_alerts_feed", lambda rows: export_json(
+        rows.coalesce(1), job_output(spark, "stock_alerts_feed", out_dir)))
 
 
 STOCK_ALERTS_FEED_SQL = """

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from counterline.operators import rankings as ops
-from counterline.plans.common import job_output, tables
+from counterline.plans.common import deliver, job_output, tables
 from counterline.sources.writers import write_report_csv
 
 
@@ -41,14 +41,14 @@ def best_sellers_report(spark: SparkSession, path: str, n: int = 10, out_dir: st
         raise ValueError("n must be positive")
     t = tables(spark, path)
     result = ops.best_sellers(t.sale_details, t.products, t.categories, n)
-    if write_file:
-        write_report_csv(result, job_output(spark, "best_sellers_report", out_dir),
-                         [("position", "Posición"), ("code", "Código"),
-                          ("product_name", "Producto"), ("category_name", "Categoría"),
-                          ("units_sold", "Cantidad Vendida"), ("revenue", "Ingresos Totales"),
-                          ("sale_count", "Número de Ventas")],
-                         [F.col("position").asc()], single_file=True)
-    return result
+    if not write_file:
+        return result
+    return deliver(result, "best_sellers_report", lambda rows: write_report_csv(
+        rows, job_output(spark, "best_sellers_report", out_dir),
+        [("position", "Posición"), ("code", "Código"), ("product_name", "Producto"),
+         ("category_name", "Categoría"), ("units_sold", "Cantidad Vendida"),
+         ("revenue", "Ingresos Totales"), ("sale_count", "Número de Ventas")],
+        [F.col("position").asc()], single_file=True))
 
 
 BEST_SELLERS_REPORT_SQL = f"""

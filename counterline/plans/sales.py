@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from counterline.functions.dates import as_date
 from counterline.operators import sales as ops
-from counterline.plans.common import LATEST_DAY_SQL, job_output, latest_sale_day, tables
+from counterline.plans.common import LATEST_DAY_SQL, deliver, job_output, latest_sale_day, tables
 from counterline.sources.writers import display_timestamp, write_report_csv
 
 def report_order():
@@ -56,14 +56,14 @@ def daily_sales_report(spark: SparkSession, path: str, day: dt.date | str | None
     report (ID, invoice, customer, time, total) with the TOTAL row last."""
     t = tables(spark, path)
     result = ops.daily_sales_report(t.sale_headers, t.customers, _day_or_latest(t, day))
-    if write_file:
-        write_report_csv(result, job_output(spark, "daily_sales_report", out_dir),
-                         [("sale_id", "ID"), ("invoice_number", "Factura"),
-                          (F.when(~F.col("is_total"), F.col("customer_name")), "Cliente"),
-                          (F.when(F.col("is_total"), F.lit("TOTAL"))
-                           .otherwise(_timestamp_text()), "Fecha"), ("total", "Total")],
-                         report_order())
-    return result
+    if not write_file:
+        return result
+    return deliver(result, "daily_sales_report", lambda rows: write_report_csv(
+        rows, job_output(spark, "daily_sales_report", out_dir),
+        [("sale_id", "ID"), ("invoice_number", "Factura"),
+         (F.when(~F.col("is_total"), F.col("customer_name")), "Cliente"),
+         (F.when(F.col("is_total"), F.lit("TOTAL")).otherwise(_timestamp_text()), "Fecha"),
+         ("total", "Total")], report_order()))
 
 
 def _timestamp_text():
@@ -108,14 +108,14 @@ def period_sales_report(spark: SparkSession, path: str, start: dt.date | str | N
     t = tables(spark, path)
     start_d, end_d = _period(t, start, end)
     result = ops.period_sales_report(t.sale_headers, t.customers, start_d, end_d)
-    if write_file:
-        write_report_csv(result, job_output(spark, "period_sales_report", out_dir),
-                         [("invoice_number", "Factura"),
-                          (F.when(~F.col("is_total"), F.col("customer_name")), "Cliente"),
-                          (F.when(F.col("is_total"), F.lit("TOTAL"))
-                           .otherwise(_timestamp_text()), "Fecha"), ("total", "Total")],
-                         report_order())
-    return result
+    if not write_file:
+        return result
+    return deliver(result, "period_sales_report", lambda rows: write_report_csv(
+        rows, job_output(spark, "period_sales_report", out_dir),
+        [("invoice_number", "Factura"),
+         (F.when(~F.col("is_total"), F.col("customer_name")), "Cliente"),
+         (F.when(F.col("is_total"), F.lit("TOTAL")).otherwise(_timestamp_text()), "Fecha"),
+         ("total", "Total")], report_order()))
 
 
 _PERIOD_START_SQL = f"({LATEST_DAY_SQL} - 30)"
