@@ -74,3 +74,26 @@ def lookup_products(products: DataFrame, ids: DataFrame) -> DataFrame:
     df = wanted.join(found, "product_id", "left")
     return df.select("product_id", F.coalesce("found", F.lit(False)).alias("found"), "code",
                      "name", "sale_price", "stock")
+
+
+def _children_per_parent(parents: DataFrame, parent_key: str, children: DataFrame,
+                         child_key: str, label: str) -> DataFrame:
+    counts = children.where(F.col(child_key).isNotNull()).groupBy(child_key) \
+        .agg(F.count(F.lit(1)).alias("children"))
+    df = parents.select(F.col(parent_key).alias("parent_id")).join(
+        counts.withColumnRenamed(child_key, "parent_id"), "parent_id", "left")
+    return df.select(F.lit(label).alias("parent"), "parent_id",
+                     F.coalesce("children", F.lit(0)).cast("bigint").alias("children"))
+
+
+def dependent_counts(products: DataFrame, lines: DataFrame, customers: DataFrame,
+                     headers: DataFrame, categories: DataFrame) -> DataFrame:
+    """How many child rows refer to each parent row: sale lines per product,
+    sales per customer, products per category (0 when none). These counts
+    decide whether a delete is allowed. Children are counted per key before
+    meeting the parents, so a busy product reaches the join as one row."""
+    return _children_per_parent(products, "product_id", lines, "product_id", "product") \
+        .unionByName(_children_per_parent(customers, "customer_id", headers, "customer_id",
+                                          "customer")) \
+        .unionByName(_children_per_parent(categories, "category_id", products, "category_id",
+                                          "category"))

@@ -82,3 +82,24 @@ SELECT i.product_id, p.product_id IS NOT NULL AS found, p.code, p.name, p.sale_p
 FROM (SELECT DISTINCT product_id FROM cart_events WHERE product_id IS NOT NULL) i
 LEFT JOIN products p ON p.product_id = i.product_id
 """
+
+
+def dependent_counts(spark: SparkSession, path: str) -> DataFrame:
+    t = tables(spark, path)
+    return ops.dependent_counts(t.products, t.sale_details, t.customers, t.sale_headers,
+                                t.categories)
+
+
+DEPENDENT_COUNTS_SQL = """
+SELECT 'product' AS parent, p.product_id AS parent_id,
+       (SELECT count(*) FROM sale_details d WHERE d.product_id = p.product_id) AS children
+FROM products p
+UNION ALL
+SELECT 'customer', c.customer_id,
+       (SELECT count(*) FROM sale_headers h WHERE h.customer_id = c.customer_id)
+FROM customers c
+UNION ALL
+SELECT 'category', g.category_id,
+       (SELECT count(*) FROM products p WHERE p.category_id = g.category_id)
+FROM categories g
+"""
