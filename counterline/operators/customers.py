@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from counterline.functions.money import average_cents, zero_money
 from counterline.functions.numbering import top_n, with_position
-from counterline.functions.text import contains_ignore_case, full_name, or_placeholder
+from counterline.functions.text import full_name, or_placeholder
+from counterline.operators.records import rows_containing
 
 CONTACT_FIELDS = ("email", "phone", "tax_id", "address")
 SEARCH_FIELDS = ("first_name", "last_name", "email", "phone", "address", "tax_id")
@@ -98,13 +99,8 @@ def duplicate_customer_emails(customers: DataFrame) -> DataFrame:
 
 def search_rows(customers: DataFrame, term: str) -> DataFrame:
     """Customers where any shown field contains ``term`` ignoring case."""
-    df = customers.select("customer_id", *SEARCH_FIELDS)
-    if not term:
-        return df
-    cond = F.lit(False)
-    for c in SEARCH_FIELDS:
-        cond = cond | contains_ignore_case(c, term)
-    return df.where(cond)
+    return rows_containing(customers.select("customer_id", *SEARCH_FIELDS), term,
+                           list(SEARCH_FIELDS))
 
 
 def customer_cohorts(customers: DataFrame, headers: DataFrame) -> DataFrame:
