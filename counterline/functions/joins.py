@@ -29,7 +29,7 @@ def left_join_nullable(left: DataFrame, right: DataFrame, key: str,
 
 def exists_flag(keys: DataFrame, key: str, flag: str) -> DataFrame:
     """Distinct ``key`` values of ``keys`` with a constant TRUE ``flag``, for a
-    left join that marks whether a reference resolves."""
+    left join that marks whether a foreign key resolves."""
     return keys.select(key).where(F.col(key).isNotNull()).distinct().withColumn(flag, F.lit(True))
 
 

@@ -100,13 +100,13 @@ FROM (SELECT DISTINCT * FROM customer_forms)
 
 def _run_batch(spark: SparkSession, batch: ops.FormBatch, job: str, table: str,
                out_dir: str | None, write_files: bool) -> DataFrame:
-    outcomes = materialize(batch.outcomes, f"{job}-outcomes")
-    if write_files:
-        out = job_output(spark, job, out_dir)
-        write_table(batch.table, f"{out}/{table}")
-        write_table(batch.quarantine, f"{out}/quarantine")
-        write_table(outcomes, f"{out}/outcomes")
-    return outcomes
+    if not write_files:
+        return materialize(batch.outcomes, f"{job}-outcomes")
+    out = job_output(spark, job, out_dir)
+    write_table(batch.outcomes, f"{out}/outcomes")
+    write_table(batch.table, f"{out}/{table}")
+    write_table(batch.quarantine, f"{out}/quarantine")
+    return spark.read.schema(batch.outcomes.schema).parquet(f"{out}/outcomes")
 
 
 def apply_product_forms(spark: SparkSession, path: str, out_dir: str | None = None,

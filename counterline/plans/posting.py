@@ -69,17 +69,17 @@ def post_sale_requests(spark: SparkSession, path: str, out_dir: str | None = Non
     """Post every distinct submission; returns one outcome row per seq."""
     t = tables(spark, path)
     posting = ops.post_sale_requests(t.sale_requests, t.sale_headers, t.sale_details, t.products)
-    outcomes = materialize(posting.outcomes, "posting-outcomes")
-    if write_files:
-        out = job_output(spark, "post_sale_requests", out_dir)
-        write_table(posting.new_headers.withColumn(
-            "sale_month", F.date_format("sold_at", "yyyy-MM")), out + "/sale_headers_added",
-            partition_by=["sale_month"])
-        write_table(posting.new_lines, out + "/sale_details_added")
-        write_table(posting.products, out + "/products")
-        write_table(posting.quarantine, out + "/quarantine")
-        write_table(outcomes, out + "/outcomes")
-    return outcomes
+    if not write_files:
+        return materialize(posting.outcomes, "posting-outcomes")
+    out = job_output(spark, "post_sale_requests", out_dir)
+    write_table(posting.outcomes, out + "/outcomes")
+    write_table(posting.new_headers.withColumn(
+        "sale_month", F.date_format("sold_at", "yyyy-MM")), out + "/sale_headers_added",
+        partition_by=["sale_month"])
+    write_table(posting.new_lines, out + "/sale_details_added")
+    write_table(posting.products, out + "/products")
+    write_table(posting.quarantine, out + "/quarantine")
+    return spark.read.schema(posting.outcomes.schema).parquet(out + "/outcomes")
 
 
 POST_SALE_REQUESTS_SQL = f"""

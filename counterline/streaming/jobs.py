@@ -10,6 +10,7 @@ stops, which is how the equivalence with the batch jobs is checked.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -41,8 +42,13 @@ class Trigger:
         return writer.trigger(processingTime=self.interval)
 
 
+def _query_name(name: str) -> str:
+    """Active query names must be unique; runs of one job may overlap."""
+    return f"{name}_{uuid.uuid4().hex[:8]}"
+
+
 def _start(df: DataFrame, name: str, checkpoint: str, handler, mode: str, trigger: Trigger):
-    writer = df.writeStream.queryName(name).outputMode(mode) \
+    writer = df.writeStream.queryName(_query_name(name)).outputMode(mode) \
         .option("checkpointLocation", checkpoint).foreachBatch(handler)
     return trigger.apply(writer).start()
 
@@ -248,7 +254,7 @@ def run_sale_posting(spark: SparkSession, requests: DataFrame, headers: DataFram
         write_batch(posting.new_headers, f"{out}/sale_headers_added", batch_id)
         write_batch(posting.new_lines, f"{out}/sale_details_added", batch_id)
         write_batch(posting.quarantine, f"{out}/quarantine", batch_id)
-    writer = requests.writeStream.queryName("sale_posting") \
+    writer = requests.writeStream.queryName(_query_name("sale_posting")) \
         .option("checkpointLocation", checkpoint).foreachBatch(handle)
     return trigger.apply(writer).start()
 

@@ -87,3 +87,19 @@ def test_div_half_up_ties_and_zero_count(spark):
                                "total decimal(18,3), n bigint")
     got = [r.a for r in df.select(div_half_up(F.round("total", 2), F.col("n")).alias("a")).collect()]
     assert got == [Decimal("6.13"), Decimal("-2.68"), Decimal("0.01"), None]
+
+
+def test_deep_page_path_equals_top_k_path(spark):
+    import os
+
+    from conftest import data_root
+    from counterline.operators import sales
+    from counterline.sources.tables import read_table
+    folder = os.path.join(data_root(), "odd")
+    headers, people = read_table(spark, folder, "sale_headers"), read_table(spark, folder,
+                                                                            "customers")
+    ledger = sales.sales_ledger(headers, people)
+    for page in (0, 3, 41):
+        deep = sorted(tuple(r) for r in sales.page_rows(ledger, page, 10).collect())
+        early = sorted(tuple(r) for r in sales.ledger_page(headers, people, page, 10).collect())
+        assert deep == early and len(deep) <= 10

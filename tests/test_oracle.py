@@ -1,4 +1,4 @@
-"""Every job that has reference SQL beside it returns the same rows as that
+"""Every job that has a SQL statement of its result beside it returns the same rows as that
 SQL run by DuckDB over the same Parquet tables."""
 
 from __future__ import annotations
