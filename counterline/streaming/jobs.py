@@ -58,14 +58,20 @@ def _start(df: DataFrame, name: str, checkpoint: str, handler, mode: str, trigge
 def daily_totals_stream(sales: DataFrame, lateness: str = DAILY_LATENESS) -> DataFrame:
     """Per calendar day count and revenue of streamed sales. sold_at is the
     event time; state of days older than the lateness behind the latest
-    sale seen is closed by the watermark."""
-    timed = sales.where(F.col("sold_at").isNotNull()) \
-        .withColumn("_event", F.col("sold_at").cast("timestamp"))
+    sale seen is closed by the watermark.
+
+    Watermarks need a zoned timestamp, so sold_at (UTC wall-clock time) is
+    turned into the instant with that UTC reading whatever the session time
+    zone; one-day windows then fall on the sale's calendar days.
+    """
+    zone = sales.sparkSession.conf.get("spark.sql.session.timeZone", "UTC")
+    timed = sales.where(F.col("sold_at").isNotNull()).withColumn(
+        "_event", F.from_utc_timestamp(F.col("sold_at").cast("timestamp"), zone))
     return timed.withWatermark("_event", lateness) \
         .groupBy(F.window("_event", "1 day").alias("_w")) \
         .agg(F.count(F.lit(1)).alias("sale_count"), F.sum("total").alias("revenue")) \
-        .select(F.to_date(F.col("_w.start")).alias("day"), "sale_count",
-                F.col("revenue").cast("decimal(28,2)").alias("revenue"))
+        .select(F.to_date(F.to_utc_timestamp(F.col("_w.start"), zone)).alias("day"),
+                "sale_count", F.col("revenue").cast("decimal(28,2)").alias("revenue"))
 
 
 def run_daily_totals(spark: SparkSession, sales: DataFrame, checkpoint: str, out: str,

@@ -130,3 +130,14 @@ def test_replayed_batch_overwrites_its_output(spark, name):
     write_batch(df, root, 3)
     assert read_batches(spark, root).count() == 5
     assert read_batches(spark, root).agg(F.max("batch_id")).first()[0] == 3
+
+
+def test_daily_totals_do_not_depend_on_session_zone(spark):
+    from counterline.plans import streams
+    spark.conf.set("spark.sql.session.timeZone", "America/Guatemala")
+    try:
+        got = streams.stream_daily_totals(spark, DATA)
+        want = sales.daily_sales_summary(read_table(spark, DATA, "sale_headers")).drop("avg_sale")
+        assert spark_rows(got) == spark_rows(want)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
