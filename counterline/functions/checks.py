@@ -65,5 +65,23 @@ def failures(*checks: tuple[Column, str]) -> Column:
     return F.array_compact(F.array(*(F.when(cond, F.lit(label)) for cond, label in checks)))
 
 
+# Rule kinds for ``rule_failures``; each names the check that fails.
+RULES = {
+    "required": lambda c: is_blank(c),
+    "email": lambda c: ~is_blank(c) & ~valid_email(c),
+    "phone": lambda c: ~is_blank(c) & ~valid_phone(c),
+    "negative": lambda c: is_negative_number(c),
+}
+
+
+def rule_failures(rules: list[tuple[str, str]]) -> Column:
+    """``FIELD:check`` labels of every (field, rule) that fails, in rule order.
+    Rules: ``required`` (non-blank after trimming), ``email`` and ``phone``
+    (format, only when non-blank) and ``negative`` (a number below zero)."""
+    label = {"email": "format", "phone": "format"}
+    return failures(*((RULES[kind](field), f"{field}:{label.get(kind, kind)}")
+                      for field, kind in rules))
+
+
 __all__ = ["is_blank", "trimmed", "parse_money", "parse_integer", "is_negative_number",
-           "valid_email", "valid_phone", "failures"]
+           "valid_email", "valid_phone", "failures", "rule_failures", "RULES"]

@@ -16,8 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from counterline.functions.checks import (failures, is_blank, is_negative_number, parse_integer,
-                                          parse_money, valid_email, valid_phone)
+from counterline.functions.checks import (failures, is_blank, parse_integer, parse_money,
+                                          rule_failures)
 from counterline.functions.numbering import with_position
 from counterline.sources.tables import distinct_seq
 
@@ -42,29 +42,40 @@ def coerce_product_forms(forms: DataFrame) -> DataFrame:
                      bad.alias("bad_fields"))
 
 
+# Field rules of each kind of submission, in the order failures are listed.
+PRODUCT_RULES = [(c, "required") for c in PRODUCT_REQUIRED] + \
+    [(c, "negative") for c in PRICE_FIELDS + STOCK_FIELDS]
+CUSTOMER_RULES = [("first_name", "required"), ("last_name", "required"), ("email", "email"),
+                  ("phone", "phone")]
+CATEGORY_RULES = [("name", "required")]
+
+
+def validate_records(records: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
+    """One row per distinct seq with every failing (field, rule) check and a
+    valid flag."""
+    return distinct_seq(records).select("seq", rule_failures(rules).alias("failures")) \
+        .withColumn("valid", F.size("failures") == 0)
+
+
 def validate_product_records(forms: DataFrame) -> DataFrame:
     """Every failing check of each create or update: required fields in
     field order, then negative numbers in field order."""
-    df = distinct_seq(forms).where(F.col("action").isin("create", "update"))
-    checks = [(is_blank(c), f"{c}:required") for c in PRODUCT_REQUIRED] + \
-             [(is_negative_number(c), f"{c}:negative") for c in PRICE_FIELDS + STOCK_FIELDS]
-    return df.select("seq", failures(*checks).alias("failures")) \
-        .withColumn("valid", F.size("failures") == 0)
+    return validate_records(forms.where(F.col("action").isin("create", "update")), PRODUCT_RULES)
 
 
 def customer_record_checks() -> Column:
-    return failures(
-        (is_blank("first_name"), "first_name:required"),
-        (is_blank("last_name"), "last_name:required"),
-        (~is_blank("email") & ~valid_email("email"), "email:format"),
-        (~is_blank("phone") & ~valid_phone("phone"), "phone:format"))
+    return rule_failures(CUSTOMER_RULES)
 
 
 def validate_customer_records(forms: DataFrame) -> DataFrame:
     """Every failing check of each customer submission, in check order."""
-    df = distinct_seq(forms)
-    return df.select("seq", customer_record_checks().alias("failures")) \
-        .withColumn("valid", F.size("failures") == 0)
+    return validate_records(forms, CUSTOMER_RULES)
+
+
+def validate_category_records(forms: DataFrame) -> DataFrame:
+    """Every failing check of each category create or update."""
+    return validate_records(forms.where(F.col("action").isin("create", "update")),
+                            CATEGORY_RULES)
 
 
 @dataclass
