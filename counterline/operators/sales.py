@@ -60,6 +60,11 @@ def page_rows(ledger: DataFrame, page: int = 0, size: int = 25) -> DataFrame:
     return ledger.where((F.col("position") > lo) & (F.col("position") <= lo + size))
 
 
+# Pages ending within this many rows are cut from a per-partition top-k;
+# deeper pages number the whole ledger instead of gathering that many rows.
+TOP_K_PAGE_ROWS = 100_000
+
+
 def ledger_page(headers: DataFrame, customers: DataFrame, page: int = 0,
                 size: int = 25) -> DataFrame:
     """One page of the sales list. Early pages take the first rows with a
@@ -67,7 +72,7 @@ def ledger_page(headers: DataFrame, customers: DataFrame, page: int = 0,
     if page < 0 or size <= 0:
         raise ValueError("page must be >= 0 and size > 0")
     last = (page + 1) * size
-    if last <= 100_000:
+    if last <= TOP_K_PAGE_ROWS:
         first = top_n(headers, ledger_order(), last)
         df = with_customer_name(first, customers)
         df = page_rows(df, page, size)

@@ -157,17 +157,14 @@ def current_stock_alerts(spark: SparkSession, out: str) -> DataFrame | None:
 _CART_OUT = T.StructType([
     T.StructField("cart_id", T.LongType()), T.StructField("product_id", T.LongType()),
     T.StructField("entry_seq", T.LongType()), T.StructField("quantity", T.LongType()),
-    T.StructField("unit_cents", T.LongType())])
+    T.StructField("unit_cents", T.LongType()), T.StructField("empty", T.BooleanType())])
 _CART_STATE = T.StructType([
     T.StructField("last_seq", T.LongType()),
     T.StructField("products", T.ArrayType(T.LongType())),
     T.StructField("entries", T.ArrayType(T.LongType())),
     T.StructField("quantities", T.ArrayType(T.LongType())),
     T.StructField("cents", T.ArrayType(T.LongType()))])
-_EMPTY_MARK = -1
-
-
-def _cart_replayer(empty_mark: int, columns: list[str]):
+def _cart_replayer(columns: list[str]):
     """The per-cart state function, built as a closure so that it travels to
     the Python workers by value."""
 
@@ -202,8 +199,8 @@ def _cart_replayer(empty_mark: int, columns: list[str]):
         if last_seq is not None:
             state.update((last_seq, list(items), [v[0] for v in items.values()],
                           [v[1] for v in items.values()], [v[2] for v in items.values()]))
-        rows = [(cart_id, p, v[0], v[1], v[2]) for p, v in items.items()] or \
-            [(cart_id, empty_mark, None, None, None)]
+        rows = [(cart_id, p, v[0], v[1], v[2], False) for p, v in items.items()] or \
+            [(cart_id, None, None, None, None, True)]
         yield pd.DataFrame(rows, columns=columns)
 
     return _replay_cart
@@ -213,10 +210,10 @@ def run_cart_replay(spark: SparkSession, events: DataFrame, checkpoint: str, out
                     trigger: Trigger = Trigger()):
     """Per-cart state holds the cart's current lines and the last applied
     seq; each micro-batch emits the full current contents of every cart it
-    touched (an empty cart as a marker row)."""
+    touched (an empty cart as one row flagged ``empty``)."""
     prepared = events.select("cart_id", "seq", "op", "product_id", "quantity",
                              (F.col("unit_price") * 100).cast("bigint").alias("unit_cents"))
-    replay = _cart_replayer(_EMPTY_MARK, [f.name for f in _CART_OUT])
+    replay = _cart_replayer([f.name for f in _CART_OUT])
     carts = prepared.groupBy("cart_id").applyInPandasWithState(
         replay, _CART_OUT, _CART_STATE, "update", GroupStateTimeout.NoTimeout)
 
@@ -229,8 +226,7 @@ def current_carts(spark: SparkSession, out: str) -> DataFrame | None:
     df = read_batches(spark, out)
     if df is None:
         return None
-    latest = latest_per_key(df.withColumn("_touch", F.col("batch_id")), ["cart_id"]) \
-        .where(F.col("product_id") != _EMPTY_MARK)
+    latest = latest_per_key(df, ["cart_id"]).where(~F.col("empty"))
     w = Window.partitionBy("cart_id").orderBy("entry_seq")
     unit_price = (F.col("unit_cents").cast("decimal(20,0)") / 100).cast("decimal(18,2)")
     return latest.select(
