@@ -57,9 +57,9 @@ def with_position(df: DataFrame, order: list[Column], partition_by: tuple[str, .
     group = ["_part", *partition_by]
     blocks = tagged.groupBy(*group).agg(F.min("_rid").alias("_first"),
                                         F.count(F.lit(1)).alias("_rows"))
-    earlier = Window.partitionBy(*partition_by).orderBy("_part") \
-        .rowsBetween(Window.unboundedPreceding, -1) if partition_by else \
-        Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    by_part = Window.partitionBy(*partition_by).orderBy("_part") if partition_by \
+        else Window.orderBy("_part")
+    earlier = by_part.rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.select(*group, "_first",
                            F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
     if partition_by:
