@@ -36,12 +36,13 @@ def valid_add() -> Column:
 
 def _final_lines(events: DataFrame, add_filter: Column) -> DataFrame:
     """Final (cart, product) lines with entry seq, quantity and price."""
-    ev = events.select("cart_id", "seq", "op", "product_id", "quantity", "unit_price")
+    ev = events.withColumn("_add", add_filter) \
+        .select("cart_id", "seq", "op", "product_id", "quantity", "unit_price", "_add")
     clears = ev.where(F.col("op") == "clear").groupBy("cart_id").agg(F.max("seq").alias("_c"))
     removes = ev.where((F.col("op") == "remove") & F.col("product_id").isNotNull()) \
         .groupBy(*CART_KEY).agg(F.max("seq").alias("_r"))
-    moves = ev.where(add_filter | ((F.col("op") == "set") & F.col("product_id").isNotNull()
-                                   & F.col("quantity").isNotNull()))
+    moves = ev.where(F.col("_add") | ((F.col("op") == "set") & F.col("product_id").isNotNull()
+                                      & F.col("quantity").isNotNull())).drop("_add")
     moves = moves.join(clears, "cart_id", "left").join(removes, CART_KEY, "left")
     reset = F.greatest("_c", "_r")
     moves = moves.where(reset.isNull() | (F.col("seq") > reset)).drop("_c", "_r")
@@ -130,10 +131,12 @@ def price_cart_lines(events: DataFrame, products: DataFrame) -> DataFrame:
 def checkout_carts(events: DataFrame, products: DataFrame) -> DataFrame:
     """One sale request per cart that ends non-empty, replaying only the adds
     that pass the stock check."""
-    judged = judge_cart_adds(events, products).where(F.col("reason").isNull()).drop("reason")
-    others = distinct_seq(events).where(F.col("op") != "add")
-    kept = judged.select(*others.columns).unionByName(others)
-    lines = _cart_line_columns(_number_in_cart(_final_lines(kept, valid_add()), "entry_seq"))
+    stock = products.select("product_id", F.col("stock").alias("_stock"))
+    ev = join_spreading_hot_keys(distinct_seq(events), stock, "product_id", "left")
+    # An add counts only when the stock check would accept it on its own.
+    accepted = valid_add() & F.col("_stock").isNotNull() & (F.col("quantity") <= F.col("_stock"))
+    lines = _cart_line_columns(_number_in_cart(_final_lines(ev, F.coalesce(accepted, F.lit(False))),
+                                               "entry_seq"))
     item = F.struct("position", "product_id", "quantity", "unit_price", "subtotal")
     carts = lines.groupBy("cart_id").agg(
         F.sort_array(F.collect_list(item)).alias("_items"),
