@@ -14,7 +14,7 @@ from counterline.sources.writers import export_json, write_report_csv, write_tab
 
 
 def low_stock_report(spark: SparkSession, path: str, out_dir: str | None = None,
-                     write_file: bool = True) -> DataFrame:
+                     write_file: bool = True, single_file: bool = False) -> DataFrame:
     """Low-stock list; also written as the CSV report (code, product,
     category, stock, minimum, severity) in position order."""
     t = tables(spark, path)
@@ -25,7 +25,7 @@ def low_stock_report(spark: SparkSession, path: str, out_dir: str | None = None,
         rows, job_output(spark, "low_stock_report", out_dir),
         [("code", "Código"), ("product_name", "Producto"), ("category_name", "Categoría"),
          ("stock", "Stock Actual"), ("min_stock", "Stock Mínimo"), ("severity", "Estado")],
-        [F.col("position").asc()]))
+        [F.col("position").asc()], single_file=single_file))
 
 
 LOW_STOCK_REPORT_SQL = """

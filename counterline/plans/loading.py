@@ -14,7 +14,7 @@ from counterline.sources.schemas import NOT_NULL, PRIMARY_KEYS, SCHEMAS, STORED_
 from counterline.sources.tables import table_path
 from counterline.sources.writers import (export_csv as write_csv_export, export_json as
                                          write_json_export, read_exported_csv, read_exported_json,
-                                         write_table)
+                                         write_store_tables, write_table)
 
 
 class SchemaMismatch(ValueError):
@@ -70,11 +70,7 @@ def load_store_tables(spark: SparkSession, path: str, out_dir: str | None = None
         judged = materialize(judge_table(t.get(name), name), f"judged-{name}")
         if out:
             valid = judged.where(F.col("reason").isNull()).drop("reason")
-            if name == "sale_headers":
-                write_table(valid.withColumn("sale_month", F.date_format("sold_at", "yyyy-MM")),
-                            f"{out}/{name}", partition_by=["sale_month"])
-            else:
-                write_table(valid, f"{out}/{name}")
+            write_store_tables({name: valid}, out)
             rejected = judged.where(F.col("reason").isNotNull()).select(
                 F.lit(name).alias("table_name"), "reason",
                 F.to_json(F.struct(*[c for c in judged.columns if c != "reason"]),

@@ -51,9 +51,11 @@ def _day_or_latest(t, day) -> dt.date:
 
 
 def daily_sales_report(spark: SparkSession, path: str, day: dt.date | str | None = None,
-                       out_dir: str | None = None, write_file: bool = True) -> DataFrame:
+                       out_dir: str | None = None, write_file: bool = True,
+                       single_file: bool = False) -> DataFrame:
     """One day's sales with a TOTAL row; also written as the daily CSV
-    report (ID, invoice, customer, time, total) with the TOTAL row last."""
+    report (ID, invoice, customer, time, total) with the TOTAL row last.
+    The report is written as sorted part files, or as one file on request."""
     t = tables(spark, path)
     result = ops.daily_sales_report(t.sale_headers, t.customers, _day_or_latest(t, day))
     if not write_file:
@@ -63,7 +65,7 @@ def daily_sales_report(spark: SparkSession, path: str, day: dt.date | str | None
         [("sale_id", "ID"), ("invoice_number", "Factura"),
          (F.when(~F.col("is_total"), F.col("customer_name")), "Cliente"),
          (F.when(F.col("is_total"), F.lit("TOTAL")).otherwise(_timestamp_text()), "Fecha"),
-         ("total", "Total")], report_order()))
+         ("total", "Total")], report_order(), single_file=single_file))
 
 
 def _timestamp_text():
@@ -102,7 +104,7 @@ def _period(t, start, end) -> tuple[dt.date, dt.date]:
 
 def period_sales_report(spark: SparkSession, path: str, start: dt.date | str | None = None,
                         end: dt.date | str | None = None, out_dir: str | None = None,
-                        write_file: bool = True) -> DataFrame:
+                        write_file: bool = True, single_file: bool = False) -> DataFrame:
     """Sales of an inclusive date range with a TOTAL row; also written as the
     period CSV report. A start after the end is refused before any work."""
     t = tables(spark, path)
@@ -115,7 +117,7 @@ def period_sales_report(spark: SparkSession, path: str, start: dt.date | str | N
         [("invoice_number", "Factura"),
          (F.when(~F.col("is_total"), F.col("customer_name")), "Cliente"),
          (F.when(F.col("is_total"), F.lit("TOTAL")).otherwise(_timestamp_text()), "Fecha"),
-         ("total", "Total")], report_order()))
+         ("total", "Total")], report_order(), single_file=single_file))
 
 
 _PERIOD_START_SQL = f"({LATEST_DAY_SQL} - 30)"

@@ -134,3 +134,18 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return path
+
+
+def write_store_tables(frames: dict[str, DataFrame], root: str) -> str:
+    """Persist a set of store tables under a new folder ``root`` as
+    ``<root>/<name>.parquet``; sale_headers is partitioned by the month of
+    sale (``sale_month``, yyyy-MM) so date-bounded reports prune whole
+    months."""
+    for name, df in frames.items():
+        target = f"{root.rstrip('/')}/{name}.parquet"
+        if name == "sale_headers":
+            write_table(df.withColumn("sale_month", F.date_format("sold_at", "yyyy-MM")), target,
+                        partition_by=["sale_month"])
+        else:
+            write_table(df, target)
+    return root
