@@ -234,3 +234,22 @@ def formatted_sales_ledger(headers: DataFrame, customers: DataFrame,
         F.coalesce(time_of_day("sold_at"), F.lit("N/A")).alias("time_of_day"),
         F.concat(F.lit(currency), F.col("total").cast("string")).alias("total_text"),
         F.initcap(F.trim("status")).alias("status_text"))
+
+
+# Status of a voided sale, compared after trimming and lower-casing.
+VOIDED = "anulada"
+
+
+def voided_sales_by_staff(headers: DataFrame, staff: DataFrame) -> DataFrame:
+    """Per user_id on the sales: all sales, voided sales and their amount,
+    and the voided share, for loss control at the counter. Status variants
+    in case and outer spaces count as the same status."""
+    voided = F.lower(F.trim(F.col("status"))) == F.lit(VOIDED)
+    per_user = headers.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("sales"), F.count_if(voided).alias("voided_sales"),
+        F.sum(F.when(voided, F.col("total"))).alias("voided_amount"))
+    df = per_user.join(F.broadcast(staff.select("user_id", "name")), "user_id", "left")
+    return df.select(
+        "user_id", "name", F.col("sales").cast("bigint"), F.col("voided_sales").cast("bigint"),
+        F.coalesce("voided_amount", zero_money()).cast("decimal(28,2)").alias("voided_amount"),
+        (F.col("voided_sales") / F.col("sales")).alias("voided_share"))

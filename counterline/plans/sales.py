@@ -237,3 +237,20 @@ FROM (SELECT user_id, count(*) AS sale_count, CAST(sum(total) AS DECIMAL(28,2))
       FROM sale_headers GROUP BY user_id) h
 LEFT JOIN staff s ON s.user_id = h.user_id
 """
+
+
+def voided_sales_by_staff(spark: SparkSession, path: str) -> DataFrame:
+    t = tables(spark, path)
+    return ops.voided_sales_by_staff(t.sale_headers, t.staff)
+
+
+VOIDED_SALES_BY_STAFF_SQL = """
+SELECT h.user_id, s.name, h.sales, h.voided_sales, h.voided_amount,
+       h.voided_sales / h.sales AS voided_share
+FROM (SELECT user_id, count(*) AS sales,
+             count(*) FILTER (WHERE lower(trim(status)) = 'anulada') AS voided_sales,
+             CAST(coalesce(sum(total) FILTER (WHERE lower(trim(status)) = 'anulada'), 0)
+                  AS DECIMAL(28,2)) AS voided_amount
+      FROM sale_headers GROUP BY user_id) h
+LEFT JOIN staff s ON s.user_id = h.user_id
+"""
