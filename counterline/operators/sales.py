@@ -162,10 +162,12 @@ def dashboard_kpis(headers: DataFrame, products: DataFrame, customers: DataFrame
     is a global aggregate; the product and customer figures enter the day's
     aggregate as scalar subqueries, each computed once."""
     today = headers.where(on_days("sold_at", day, day))
+    stock = products.agg(F.struct(F.count(F.lit(1)).alias("products"),
+                                  F.count_if(is_low_stock()).alias("low"))).scalar()
     row = today.agg(F.count(F.lit(1)).alias("sales_today"),
                     F.sum("total").alias("revenue_today")).select(
-        "*", products.agg(F.count(F.lit(1))).scalar().alias("product_count"),
-        products.agg(F.count_if(is_low_stock())).scalar().alias("low_stock_count"),
+        "*", stock.getField("products").alias("product_count"),
+        stock.getField("low").alias("low_stock_count"),
         customers.agg(F.count(F.lit(1))).scalar().alias("customer_count"))
     return row.select(
         F.lit(day).alias("day"), F.col("sales_today").cast("bigint"),
