@@ -7,6 +7,8 @@ import os
 import random
 from decimal import Decimal
 
+import pytest
+
 from counterline.operators import carts
 from counterline.sources import schemas as S
 from conftest import data_root
@@ -61,8 +63,9 @@ def _as_dict(df):
             for r in df.collect()}
 
 
-def test_replay_matches_sequential_model(spark):
-    events = _made_up_events(600, 5)
+@pytest.mark.parametrize("seed", [5, 11, 23, 42])
+def test_replay_matches_sequential_model(spark, seed):
+    events = _made_up_events(600, seed)
     df = spark.createDataFrame(events, S.CART_EVENTS)
     assert _as_dict(carts.replay_cart_events(df)) == sequential_replay(events)
 
@@ -97,3 +100,27 @@ def test_validate_adds_is_per_add(spark):
     got = {r.seq: r.reason for r in carts.validate_cart_adds(events, products).collect()}
     assert got == {1: None, 2: None, 3: "over_stock", 4: "over_stock", 5: "unknown_product",
                    6: "bad_quantity"}
+
+
+def test_checkout_matches_sequential_model(spark):
+    t = dt.datetime(2025, 1, 1)
+    stock = {1: 3, 2: 0, 3: 10}
+    products = spark.createDataFrame(
+        [(p, f"C{p}", "x", None, Decimal("1"), Decimal("2"), s, 1, None, t)
+         for p, s in stock.items()], S.PRODUCTS)
+    events = _made_up_events(500, 7)
+    # An add counts only when the product exists and its quantity fits the stock.
+    kept = [e for e in events if e[2] != "add" or
+            (e[3] in stock and e[4] is not None and 0 < e[4] <= stock[e[3]])]
+    lines = sequential_replay(kept)
+    want = {}
+    for (cart, pid), (pos, qty, price, sub) in lines.items():
+        want.setdefault(cart, []).append((pos, pid, qty, price, sub))
+    got = carts.checkout_carts(spark.createDataFrame(events, S.CART_EVENTS), products).collect()
+    assert {r.cart_id for r in got} == set(want)
+    for r in got:
+        items = sorted(want[r.cart_id])
+        assert [(i.product_id, i.quantity, i.unit_price, i.subtotal) for i in r["items"]] == \
+            [(pid, qty, price, sub) for _, pid, qty, price, sub in items]
+        assert r.item_count == len(items) and r.unit_count == sum(i[2] for i in items)
+        assert r.total == sum(i[4] for i in items)
