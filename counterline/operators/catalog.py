@@ -11,9 +11,10 @@ from counterline.functions.text import NO_DESCRIPTION, contains_ignore_case, or_
 
 
 def category_names(categories: DataFrame) -> DataFrame:
-    """category_id -> category_name. The category list is a small, fixed-size
-    table, so joins against it are broadcast."""
-    return F.broadcast(categories.select("category_id", F.col("name").alias("category_name")))
+    """category_id -> category_name. The planner broadcasts the category
+    list when its size allows (it is small in practice) and shuffles it
+    otherwise; no broadcast is forced."""
+    return categories.select("category_id", F.col("name").alias("category_name"))
 
 
 def with_category_name(df: DataFrame, categories: DataFrame) -> DataFrame:

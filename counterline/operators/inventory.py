@@ -152,7 +152,7 @@ def category_stock_value(products: DataFrame, categories: DataFrame) -> DataFram
     """Stock on hand per category, valued at cost and at sale price, for the
     inventory close. Stock is taken as stored (negative stock lowers the
     value); products with a NULL or unknown category form one NULL group."""
-    known = F.broadcast(categories.select("category_id", F.col("name").alias("category_name")))
+    known = categories.select("category_id", F.col("name").alias("category_name"))
     df = products.join(known, "category_id", "left").withColumn(
         "category_id", F.when(F.col("category_name").isNotNull(), F.col("category_id")))
     return df.groupBy("category_id").agg(

@@ -78,7 +78,7 @@ def category_revenue(lines: DataFrame, headers: DataFrame, products: DataFrame,
     day = F.col("sold_at").cast("date")
     period = F.trunc(day, "month") if grain == "month" else day
     periods = headers.where(F.col("sold_at").isNotNull()).select("sale_id", period.alias(grain))
-    cats = F.broadcast(categories.select("category_id", F.col("name").alias("category_name")))
+    cats = categories.select("category_id", F.col("name").alias("category_name"))
     prods = products.select("product_id", "category_id").join(cats, "category_id", "left") \
         .select("product_id", F.when(F.col("category_name").isNotNull(), F.col("category_id"))
                 .alias("category_id"), "category_name")

@@ -210,11 +210,11 @@ def hourly_sales_profile(headers: DataFrame) -> DataFrame:
 
 def staff_sales_summary(headers: DataFrame, staff: DataFrame) -> DataFrame:
     """Per user_id on the sales: staff name, count, revenue, first and last
-    sale. Staff is a small fixed table and is broadcast."""
+    sale. Sales are aggregated per user before meeting the staff table."""
     per_user = headers.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("sale_count"), F.sum("total").alias("revenue"),
         F.min("sold_at").alias("first_sale"), F.max("sold_at").alias("last_sale"))
-    df = per_user.join(F.broadcast(staff.select("user_id", "name")), "user_id", "left")
+    df = per_user.join(staff.select("user_id", "name"), "user_id", "left")
     return df.select("user_id", "name", "sale_count", "revenue", "first_sale", "last_sale")
 
 
@@ -250,7 +250,7 @@ def voided_sales_by_staff(headers: DataFrame, staff: DataFrame) -> DataFrame:
     per_user = headers.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("sales"), F.count_if(voided).alias("voided_sales"),
         F.sum(F.when(voided, F.col("total"))).alias("voided_amount"))
-    df = per_user.join(F.broadcast(staff.select("user_id", "name")), "user_id", "left")
+    df = per_user.join(staff.select("user_id", "name"), "user_id", "left")
     return df.select(
         "user_id", "name", F.col("sales").cast("bigint"), F.col("voided_sales").cast("bigint"),
         F.coalesce("voided_amount", zero_money()).cast("decimal(28,2)").alias("voided_amount"),
