@@ -98,6 +98,19 @@ FROM (SELECT DISTINCT * FROM customer_forms)
 """
 
 
+def validate_category_records(spark: SparkSession, path: str) -> DataFrame:
+    return ops.validate_category_records(tables(spark, path).category_forms)
+
+
+_CATEGORY_FAILURES_SQL = _failures_sql([(_blank_sql("name"), "name:required")])
+
+VALIDATE_CATEGORY_RECORDS_SQL = f"""
+SELECT seq, CAST({_CATEGORY_FAILURES_SQL} AS VARCHAR[]) AS failures,
+       len({_CATEGORY_FAILURES_SQL}) = 0 AS valid
+FROM (SELECT DISTINCT * FROM category_forms) WHERE action IN ('create', 'update')
+"""
+
+
 def _run_batch(spark: SparkSession, batch: ops.FormBatch, job: str, table: str,
                out_dir: str | None, write_files: bool) -> DataFrame:
     if not write_files:
