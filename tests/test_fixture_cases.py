@@ -8,7 +8,9 @@ from decimal import Decimal as D
 
 import pytest
 
+from conftest import sf_dir
 from counterline.operators import catalog, customers, inventory, invoices, rankings, sales
+from counterline.plans import sales as sales_jobs
 from counterline.sources import schemas as S
 
 T0 = dt.datetime(2024, 1, 1)
@@ -176,3 +178,9 @@ def test_invoice_document_for_walk_in(store):
                                      store["customers"]).where("sale_id = 3").first()
     assert doc.customer_name == "Cliente General" and doc.tax_id == "N/A"
     assert [line.line_id for line in doc.lines] == [6] and doc.lines[0].description == ""
+
+
+def test_period_jobs_refuse_reversed_dates_before_any_work(spark):
+    for job in (sales_jobs.period_sales_report, sales_jobs.period_summary):
+        with pytest.raises(ValueError):
+            job(spark, sf_dir("sf0.001"), start="2026-06-30", end="2026-06-01")
