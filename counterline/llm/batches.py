@@ -31,3 +31,16 @@ def map_batches(rows: DataFrame, start: Callable[[], Callable[[pa.RecordBatch],
                     schema=arrow_schema)
 
     return rows.mapInArrow(run, schema)
+
+
+def keep_rows(rows: DataFrame, start: Callable[[], Callable[[pa.RecordBatch], list[bool]]]
+              ) -> DataFrame:
+    """The rows, with all their columns, for which a function of each Arrow
+    batch is true. Nothing is joined or shuffled."""
+    def run(batches):
+        step = start()
+        for batch in batches:
+            if batch.num_rows:
+                yield batch.filter(pa.array(step(batch), pa.bool_()))
+
+    return rows.mapInArrow(run, rows.schema)

@@ -12,11 +12,11 @@ import math
 import re
 
 import ahocorasick
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from counterline.functions.numbering import materialize
-from counterline.llm.batches import map_batches
+from counterline.llm.batches import keep_rows, map_batches
 
 # Bytes outside words become spaces, A-Z become a-z. Words are made of digits,
 # ASCII letters and everything beyond ASCII, so UTF-8 bytes pass unchanged and
@@ -104,6 +104,19 @@ def character_spans(text: bytes, ranges: list[list[int]]) -> list[dict]:
     return spans
 
 
+def shared_automata(benchmark: DataFrame, window: int, max_bytes: int) -> list:
+    """The benchmark's automaton as a broadcast value. Its size is checked: a
+    benchmark above ``max_bytes`` gives several automata of about that size."""
+    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"),
+                             F.col("text").cast("binary").alias("text"))
+    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(1, math.ceil(total / max_bytes))
+    part_of = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
+    broadcast = benchmark.sparkSession.sparkContext.broadcast
+    return [broadcast(build_automaton([tuple(r) for r in items.where(part_of == part).collect()],
+                                      window)) for part in range(parts)]
+
+
 def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window: int = 10,
                             max_benchmark_bytes: int = 32_000_000) -> DataFrame:
     """Per document: its words, how many lie inside a benchmark window, the
@@ -115,24 +128,14 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window:
     one item; an item without an id marks words but is not listed. Each
     document row, repeated or not, gives one row.
 
-    The automaton is sent to every executor, so its size is checked: a
-    benchmark above ``max_benchmark_bytes`` is dealt into parts of about that
-    size, and the documents are scanned once per part.
+    A benchmark too large for one automaton is searched part by part, with one
+    scan of the documents for each.
     """
-    spark = documents.sparkSession
-    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"),
-                             F.col("text").cast("binary").alias("text"))
-    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = max(1, math.ceil(total / max_benchmark_bytes))
-    part_of: Column = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
-
     rows = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"),
                             F.col("text").cast("binary").alias("text"))
-    for part in range(parts):
-        held = items if parts == 1 else items.where(part_of == part)
-        shared = spark.sparkContext.broadcast(
-            build_automaton([tuple(r) for r in held.collect()], window))
-        last = part == parts - 1
+    automata = shared_automata(benchmark, window, max_benchmark_bytes)
+    for shared in automata:
+        last = shared is automata[-1]
 
         def start(shared=shared, last=last):
             automaton = shared.value
@@ -160,3 +163,17 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window:
         if not last:
             rows = materialize(rows, "benchmark-part")
     return rows
+
+
+def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 10,
+                      max_benchmark_bytes: int = 32_000_000) -> DataFrame:
+    """The documents, with all their columns, that hold no benchmark window.
+    Null and empty texts stay."""
+    for shared in shared_automata(benchmark, window, max_benchmark_bytes):
+        def start(shared=shared):
+            automaton = shared.value
+            return lambda batch: [not scan(automaton, words_of((text or "").encode()))[0]
+                                  for text in batch.column("text").to_pylist()]
+
+        documents = keep_rows(documents, start)
+    return documents

@@ -8,8 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from counterline.llm import (decontamination, language_id, line_dedup, mixing, token_files,
-                             toxicity)
+from counterline.llm import (chat_format, decontamination, html_text, language_id, line_dedup,
+                             mixing, near_duplicates, token_files, top_k, toxicity)
 from counterline.session import new_output_dir
 from counterline.sources.tables import table_path
 
@@ -76,3 +76,36 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language_id.train_languages(documents.where(~in_fold(4, 2)))
     return language_id.identify_languages(documents, model).select(
         "doc_id", in_fold(4, 2).alias("held_out"), "lang_pred", "score")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    return html_text.extract_main_text(read(spark, folder, "pages")).withColumn(
+        "n_chars", F.length("text").cast("bigint"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five highest inner products of every fiftieth vector with all others."""
+    return top_k.top_inner_products(read(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate group of every document, at a similarity of 0.85."""
+    groups = near_duplicates.near_duplicate_groups(read(spark, folder, "documents"), percent=85)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def formatted_conversations(conversations: DataFrame) -> DataFrame:
+    """Writes conversations as training windows and returns, read back from
+    the files, digests of every conversation's turns and of its targets."""
+    spark = conversations.sparkSession
+    out = new_output_dir(spark, "chat-windows")
+    chat_format.chat_windows(conversations).write.parquet(out)
+    turns = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"],
+                                                                F.lit("\n"))), "")
+    targets = F.array_join("targets", "")
+    return chat_format.read_windows(spark.read.parquet(out)).select(
+        "conv_id", F.size("turns").cast("bigint").alias("n_turns"),
+        F.sha2(turns.cast("binary"), 256).alias("turns_sha256"),
+        F.length(targets).cast("bigint").alias("loss_chars"),
+        F.sha2(targets.cast("binary"), 256).alias("loss_sha256"), "formatted_chars")

@@ -252,3 +252,12 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
             .select("doc_id", "n_shingles",
                     F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
                     .alias("component_id")))
+
+
+def drop_near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
+    """The documents, with all their columns, without those that have a near
+    duplicate of smaller doc_id in their group. Rows that share a doc_id are one
+    document and stay or go together."""
+    surplus = near_duplicate_groups(documents, percent).where("component_id < doc_id")
+    return documents.join(surplus.select("doc_id").distinct(), "doc_id", "left_anti").select(
+        *documents.columns)

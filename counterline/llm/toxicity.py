@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from counterline.llm.batches import map_batches
+from counterline.llm.batches import keep_rows, map_batches
 
 # Interchangeable mentions of people. The first word of a group is neutral, so
 # swapping also compares a mention with none.
@@ -201,27 +201,46 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, max_per_class: int =
     return ToxicityModel(features, weights, float(bias))
 
 
+def scorer(model: ToxicityModel, spark):
+    """Builds, in a task, the function from texts to scores."""
+    shared = spark.sparkContext.broadcast((model.features, model.weights, model.bias))
+
+    def start():
+        features, weights, bias = shared.value
+        seen: dict[str, tuple] = {}
+
+        def score(text: str | None) -> float:
+            known = known_features(set(WORD.findall((text or "").lower())), features, seen)
+            total = bias + float(weights[sorted(known)].sum()) if known else bias
+            return 1 / (1 + math.exp(-max(-30.0, min(30.0, total))))
+        return score
+
+    return start
+
+
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """doc_id and score (0 to 1) of every document, from its whole text.
 
     Null and empty texts have no features and get the model's base score; each
     row, repeated or not, gives one row. Other columns are ignored.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(
-        (model.features, model.weights, model.bias))
+    ready = scorer(model, documents.sparkSession)
 
     def start():
-        features, weights, bias = shared.value
-        seen: dict[str, tuple] = {}
-
-        def step(batch):
-            scores = []
-            for text in batch.column("text").to_pylist():
-                known = known_features(set(WORD.findall((text or "").lower())), features, seen)
-                total = bias + float(weights[sorted(known)].sum()) if known else bias
-                scores.append(1 / (1 + math.exp(-max(-30.0, min(30.0, total)))))
-            return {"doc_id": batch.column("doc_id"), "score": scores}
-        return step
+        score = ready()
+        return lambda batch: {"doc_id": batch.column("doc_id"),
+                              "score": [score(t) for t in batch.column("text").to_pylist()]}
 
     return map_batches(documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text"),
                        start, "doc_id bigint, score double")
+
+
+def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
+    """The documents, with all their columns, that score below ``threshold``."""
+    ready = scorer(model, documents.sparkSession)
+
+    def start():
+        score = ready()
+        return lambda batch: [score(t) < threshold for t in batch.column("text").to_pylist()]
+
+    return keep_rows(documents, start)
