@@ -7,9 +7,10 @@ long text needs one round instead of one per coordinate, and two texts agree
 in each coordinate with the probability of their Jaccard similarity.
 
 Texts that agree in a whole band are candidates. They are never paired all with
-all: each band's group is compared with its most typical member first, links
-found are merged into components, and only members of a group that are still
-in different components are compared with each other.
+all: each band's group is compared with its most typical member first, and the
+links found are merged into components. Members of a group that are then still
+apart are held against each other by longer sketches, in blocks, and only pairs
+that may reach the similarity are verified.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from counterline.functions.numbering import materialize
 from counterline.llm.batches import map_batches
 
 BANDS, ROWS = 26, 5
+LONG = 512                       # coordinates of the sketches that sort out the rest
+BLOCK = 1000                     # members of a group that one comparison holds twice at most
 WHITE = np.zeros(256, bool)
 WHITE[[32, 9, 10, 11, 12, 13]] = True
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -37,7 +40,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * ODD)
-TURNS = np.arange(1, 2 * BANDS * ROWS + 1, dtype=np.uint64) * ODD
+TURNS = np.arange(1, 2 * LONG + 1, dtype=np.uint64) * ODD
 
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -119,20 +122,100 @@ def describe(documents: DataFrame) -> DataFrame:
                        "doc_id bigint, n_shingles bigint, set_id binary, bands array<bigint>")
 
 
-def full_sets(documents: DataFrame, ids: DataFrame) -> DataFrame:
-    """(node, shingles): the whole shingle sets of the documents in ``ids``."""
+def from_texts(documents: DataFrame, ids: DataFrame, kind: str) -> DataFrame:
+    """(node, data) for the documents in ``ids``: the whole shingle set, or the
+    low bytes of a long sketch."""
     def start():
         tables = powers(1 << 17)
 
-        def step(batch):
-            return {"node": batch.column("node"),
-                    "shingles": [shingles(t, tables).tobytes()
-                                 for t in batch.column("text").to_pylist()]}
-        return step
+        def data(text):
+            values = shingles(text, tables)
+            return (values if kind == "set" else sketch(values, LONG).astype(np.uint8)).tobytes()
+
+        return lambda batch: {"node": batch.column("node"),
+                              "data": [data(t) for t in batch.column("text").to_pylist()]}
 
     rows = documents.select(F.col("doc_id").cast("bigint").alias("node"),
                             F.col("text").cast("binary").alias("text")).join(ids, "node", "left_semi")
-    return map_batches(rows, start, "node bigint, shingles binary")
+    return map_batches(rows, start, "node bigint, data binary")
+
+
+def groups_of(batches, keys: list[str]):
+    """Arrow tables of the rows with equal keys, from batches sorted by them."""
+    held = []
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        if not table.num_rows:
+            continue
+        values = [table.column(k).to_numpy() for k in keys]
+        cuts = np.flatnonzero(np.any([v[1:] != v[:-1] for v in values], axis=0)) + 1
+        bounds = [0, *cuts.tolist(), table.num_rows]
+        if held and any(held[-1].column(k)[0].as_py() != v[0] for k, v in zip(keys, values)):
+            yield pa.concat_tables(held)
+            held = []
+        for begin, end in zip(bounds, bounds[1:]):
+            if begin:
+                yield pa.concat_tables(held)
+                held = []
+            held.append(table.slice(begin, end - begin))
+    if held:
+        yield pa.concat_tables(held)
+
+
+def still_close(placed: DataFrame, described: DataFrame, documents: DataFrame,
+                percent: int) -> DataFrame:
+    """(a, b) in different components of a band whose long sketches allow the
+    similarity; a pair comes from the first band it shares.
+
+    A pair at the similarity agrees in fewer coordinates than asked for with a
+    probability of 3e-6. Large groups are compared block by block.
+    """
+    share = percent / 100
+    needed = LONG * share - 4.5 * (LONG * share * (1 - share)) ** 0.5
+    apart = placed.groupBy("band").agg(F.min("component").alias("low"),
+                                       F.max("component").alias("high")).where("low < high")
+    rows = placed.join(apart.select("band"), "band")
+    prints = materialize(
+        from_texts(documents, rows.select("node").distinct(), "sketch")
+        .join(described.select(F.col("doc_id").alias("node"), "bands"), "node")
+        .dropDuplicates(["node"]), "long-sketches")
+    blocks = F.ceil(F.col("members") / BLOCK)
+    rows = (rows.join(prints, "node")
+            .withColumn("own", F.pmod(F.xxhash64("node"), blocks))
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)))
+            .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
+            .select("band", "low", "high", "own", "node", "n_shingles", "component", "bands", "data"))
+    keys = ["band", "low", "high"]
+
+    def run(batches):
+        for group in groups_of(batches, keys):
+            component, own, node, size = (group.column(c).to_numpy() for c in
+                                          ("component", "own", "node", "n_shingles"))
+            if (component == component[0]).all():
+                continue
+            marks = np.frombuffer(b"".join(group.column("data").to_pylist()), np.uint8).reshape(
+                -1, LONG)
+            bands = np.array(group.column("bands").to_pylist(), np.int64)
+            band, across = group.column("band")[0].as_py(), \
+                group.column("low")[0].as_py() != group.column("high")[0].as_py()
+            a, b = [], []
+            for i in range(len(node) - 1):
+                rest = slice(i + 1, None)
+                near = (component[rest] != component[i]) & (
+                    100 * np.minimum(size[rest], size[i]) >= percent * np.maximum(size[rest], size[i]))
+                if across:
+                    near &= own[rest] != own[i]
+                near = np.flatnonzero(near) + i + 1
+                near = near[(marks[near] == marks[i]).sum(1) >= needed]
+                common = bands[near] == bands[i]
+                near = near[bands[i][common.argmax(1)] == band] if len(near) else near
+                a += np.minimum(node[near], node[i]).tolist()
+                b += np.maximum(node[near], node[i]).tolist()
+            if a:
+                yield pa.RecordBatch.from_pydict({"a": pa.array(a, pa.int64()),
+                                                  "b": pa.array(b, pa.int64())})
+
+    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, "a bigint, b bigint")
 
 
 def verified(pairs: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
@@ -140,9 +223,9 @@ def verified(pairs: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
     pairs = pairs.select("a", "b")
     ids = pairs.select(F.col("a").alias("node")).unionByName(
         pairs.select(F.col("b").alias("node"))).distinct()
-    sets = materialize(full_sets(documents, ids), "shingle-sets")
-    both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a")), "a")
-            .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b")), "b"))
+    sets = materialize(from_texts(documents, ids, "set"), "shingle-sets")
+    both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("data").alias("of_a")), "a")
+            .join(sets.select(F.col("node").alias("b"), F.col("data").alias("of_b")), "b"))
 
     def start():
         def alike(a: bytes, b: bytes) -> bool:
@@ -229,21 +312,12 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
         "centre-pairs")
     links = verified(first, documents, percent)
 
-    # What is still apart within a band is compared directly.
     merged = components(links)
     placed = materialize(
         bands.join(merged, "node", "left")
-        .select("band", "node", "n_shingles", F.coalesce("component", "node").alias("component")),
-        "placed-bands")
-    split = placed.groupBy("band").agg(F.min("component").alias("low"),
-                                       F.max("component").alias("high")).where("low < high")
-    left = placed.join(split.select("band"), "band")
-    a = left.select("band", F.col("node").alias("a"), F.col("n_shingles").alias("n_a"),
-                    F.col("component").alias("of_a"))
-    b = left.select("band", F.col("node").alias("b"), F.col("n_shingles").alias("n_b"),
-                    F.col("component").alias("of_b"))
-    rest = ordered(a.join(b, "band").where("of_a < of_b")).join(first, ["a", "b"], "left_anti")
-    links = links.unionByName(verified(materialize(rest, "rest-pairs"), documents, percent))
+        .withColumn("component", F.coalesce("component", "node")), "placed-bands")
+    rest = materialize(still_close(placed, rows, documents, percent), "rest-pairs")
+    links = links.unionByName(verified(rest, documents, percent))
 
     merged = components(links)
     names = sets.join(merged, "node", "left").select(
