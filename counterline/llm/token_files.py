@@ -9,6 +9,7 @@ a few pages.
 
 from __future__ import annotations
 
+import struct
 import zlib
 
 import numpy as np
@@ -29,41 +30,54 @@ WRITER_OPTIONS = {
 }
 
 
-def encoder(tokenizer_file: str, end_id: int, known: dict[str, tuple[int, ...]]):
-    """Function from texts to lists of ids, each closed by ``end_id``.
+def byte_letters() -> dict[int, str]:
+    """The printable character by which byte-level vocabularies write a byte:
+    itself for the printable ones of Latin-1, then U+0100 onwards in order."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = (b for b in range(256) if b not in printable)
+    return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
 
-    For tokenizers that ignore case, drop white space and never join letters
-    with what follows them: the pieces between single spaces are then encoded
-    apart and remembered in ``known``, so each word is encoded once.
+
+def encoder(tokenizer_file: str, end_id: int, known: dict[str, bytes]):
+    """Function from a text to its ids, closed by ``end_id``, as packed 32-bit integers.
+
+    For byte-level tokenizers that ignore case, drop white space and never join
+    letters with what follows them: the pieces between single spaces are then
+    encoded apart and remembered in ``known``, so each word is encoded once.
+    Words of Latin letters alone need no normalising or splitting and go to the
+    tokenizer's model directly.
     """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
-
-    def stem_and_mark(piece: str) -> tuple[str, str]:
-        """A word at a clause end shares the ids of the bare word."""
-        word = piece.lower() if piece.isascii() else piece
-        return (word[:-1], word[-1]) if word[-1:] in (",", ".") and word[-2:-1].isalpha() \
+    model, letters = tokenizer.model, byte_letters()
+    packed = lambda ids: struct.pack(f"<{len(ids)}i", *ids)
+    end = packed([end_id])
+
+    def ids_of(word: str) -> bytes:
+        if word.isalpha() and max(word) < "\u0250":
+            if not word.isascii():
+                word = word.encode().decode("latin-1").translate(letters)
+            return packed([token.id for token in model.tokenize(word)])
+        return packed(tokenizer.encode(word, add_special_tokens=False).ids)
+
+    def learn(piece: str) -> bytes:
+        """A word at a clause end shares the ids of the bare word in lower case."""
+        latin = max(piece, default="") < "\u0250"
+        word = piece.lower() if latin else piece
+        word, mark = (word[:-1], word[-1]) if word[-1:] in (",", ".") and word[-2:-1].isalpha() \
             else (word, "")
+        for part in (word, mark):
+            if part not in known:
+                known[part] = ids_of(part)
+        ids = known[piece] = known[word] + known[mark] if mark else known[word]
+        return ids
 
-    def learn(pieces: set[str]) -> None:
-        split = {piece: stem_and_mark(piece) for piece in pieces}
-        words = list({w for pair in split.values() for w in pair if w not in known})
-        known.update(zip(words, (tuple(e.ids) for e in tokenizer.encode_batch_fast(
-            words, add_special_tokens=False))))
-        known.update((piece, known[stem] + known[mark]) for piece, (stem, mark) in split.items())
-
-    def encode(texts: list[str | None]) -> list[list[int]]:
+    def encode(text: str | None) -> bytes:
         if len(known) > 600_000:
             known.clear()
-        split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        learn({piece for pieces in split for piece in pieces if piece not in known})
-        ids = []
-        for pieces in split:
-            row = [i for piece in pieces for i in known[piece]]
-            row.append(end_id)
-            ids.append(row)
-        return ids
+        return b"".join([known.get(piece) or learn(piece)
+                         for piece in (text or "").replace("\n", " ").split(" ")]) + end
 
     return encode
 
@@ -85,14 +99,13 @@ def write_token_files(documents: DataFrame, tokenizer_file: str, out: str, end_i
         encode = encoder(tokenizer_file, end_id, words.value)
 
         def step(batch):
-            parts = []
-            texts = batch.column("text")
-            for at in range(0, len(texts), 256):          # bounds the Python lists held at once
-                parts += [np.array(row, np.int32) for row in encode(texts[at:at + 256].to_pylist())]
-            sizes = np.fromiter(map(len, parts), np.int32, len(parts))
+            parts = [encode(text.as_py()) for text in batch.column("text")]
+            sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
             offsets = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
-            tokens = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(parts)))
-            return {"doc_id": batch.column("doc_id"), "n_tokens": pa.array(sizes), "tokens": tokens}
+            tokens = pa.ListArray.from_arrays(pa.array(offsets),
+                                              pa.array(np.frombuffer(b"".join(parts), "<i4")))
+            return {"doc_id": batch.column("doc_id"), "n_tokens": pa.array(sizes).cast(pa.int32()),
+                    "tokens": tokens}
         return step
 
     # The text's hash spreads an id that is repeated very often over many files.
