@@ -60,26 +60,14 @@ def page_rows(ledger: DataFrame, page: int = 0, size: int = 25) -> DataFrame:
     return ledger.where((F.col("position") > lo) & (F.col("position") <= lo + size))
 
 
-# Pages ending within this many rows are cut from a per-partition top-k;
-# deeper pages number the whole ledger instead of gathering that many rows.
-TOP_K_PAGE_ROWS = 100_000
-
-
 def ledger_page(headers: DataFrame, customers: DataFrame, page: int = 0,
                 size: int = 25) -> DataFrame:
-    """One page of the sales list. Early pages take the first rows with a
-    per-partition top-k, deep pages number the whole ledger."""
-    if page < 0 or size <= 0:
-        raise ValueError("page must be >= 0 and size > 0")
-    last = (page + 1) * size
-    if last <= TOP_K_PAGE_ROWS:
-        first = top_n(headers, ledger_order(), last)
-        df = with_customer_name(first, customers)
-        df = page_rows(df, page, size)
-    else:
-        df = page_rows(sales_ledger(headers, customers), page, size)
-    return df.select("position", "sale_id", "sold_at", "customer_name", "total", "status",
-                     "invoice_number")
+    """One page of the sales list, early or deep. The sales are numbered
+    first, without customers; only the page's rows meet the customer table."""
+    columns = ["sale_id", "customer_id", "sold_at", "total", "status", "invoice_number"]
+    df = page_rows(with_position(headers.select(*columns), ledger_order()), page, size)
+    return with_customer_name(df, customers).select(
+        "position", "sale_id", "sold_at", "customer_name", "total", "status", "invoice_number")
 
 
 def _report_with_total(rows: DataFrame, columns: list[str]) -> DataFrame:
