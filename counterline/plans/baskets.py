@@ -38,32 +38,23 @@ def frequent_itemsets(spark: SparkSession, path: str,
     return ops.frequent_itemsets(t.sale_details, t.products, min_support)
 
 
-MAX_SQL_LEVEL = 8
-
-
-def _itemset_levels_sql(levels: int = MAX_SQL_LEVEL) -> str:
-    """Frequent sets grown level by level, Apriori style: a set of k items is
-    a frequent set of k - 1 items extended by a larger frequent item, kept
-    when enough baskets hold all its items. Sets up to ``levels`` items."""
-    parts = [f"""{_BASKETS_SQL},
+# Frequent sets grown Apriori style: a set is a smaller frequent set extended
+# by a larger frequent item, kept when enough baskets hold all its items.
+_ITEMSETS_SQL = f"""{_BASKETS_SQL},
 bl AS (SELECT sale_id, list(product_id) AS items FROM b GROUP BY sale_id),
 l1 AS (SELECT [product_id] AS items, count(*) AS freq FROM b GROUP BY product_id
-       HAVING count(*) >= 0.01 * (SELECT n FROM n))"""]
-    for k in range(2, levels + 1):
-        parts.append(f"""l{k} AS (
+       HAVING count(*) >= 0.01 * (SELECT n FROM n)),
+sets AS (
+  SELECT items, freq FROM l1
+  UNION ALL
   SELECT c.items, count(*) AS freq
-  FROM (SELECT list_append(p.items, s.items[1]) AS items FROM l{k - 1} p JOIN l1 s
+  FROM (SELECT list_append(p.items, s.items[1]) AS items FROM sets p JOIN l1 s
         ON s.items[1] > p.items[len(p.items)]) c
   JOIN bl ON list_has_all(bl.items, c.items)
-  GROUP BY c.items HAVING count(*) >= 0.01 * (SELECT n FROM n))""")
-    union = " UNION ALL ".join(f"SELECT * FROM l{k}" for k in range(1, levels + 1))
-    return ",\n".join(parts) + f",\nsets AS ({union})"
-
-
-_ITEMSETS_SQL = _itemset_levels_sql()
+  GROUP BY c.items HAVING count(*) >= 0.01 * (SELECT n FROM n))"""
 
 FREQUENT_ITEMSETS_SQL = f"""
-WITH {_ITEMSETS_SQL}
+WITH RECURSIVE {_ITEMSETS_SQL}
 SELECT items, freq, freq / (SELECT n FROM n) AS support FROM sets
 """
 
@@ -75,7 +66,7 @@ def association_rules(spark: SparkSession, path: str, min_support: float = ops.M
 
 
 ASSOCIATION_RULES_SQL = f"""
-WITH {_ITEMSETS_SQL},
+WITH RECURSIVE {_ITEMSETS_SQL},
 rules AS (
   SELECT list_filter(s.items, lambda x: x <> c.item) AS antecedent, c.item AS consequent,
          s.freq AS freq
