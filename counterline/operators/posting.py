@@ -21,12 +21,13 @@ from counterline.sources.tables import distinct_seq
 COMPLETED = "completada"
 
 # Numbers are read as their JSON text and converted exactly afterwards, so
-# float noise such as 151.82999999999998 rounds half up as written.
+# float noise such as 151.82999999999998 rounds half up as written. Items stay
+# JSON text at first: one malformed item must not empty the list.
 _RAW_ITEM = T.StructType([T.StructField(n, T.StringType()) for n in
                           ("id", "cantidad", "precio", "subtotal")])
 _RAW_PAYLOAD = T.StructType([
     T.StructField("cliente_id", T.StringType()),
-    T.StructField("items", T.ArrayType(_RAW_ITEM)),
+    T.StructField("items", T.ArrayType(T.StringType())),
     T.StructField("total", T.StringType()),
     T.StructField("numero_factura", T.StringType()),
 ])
@@ -43,17 +44,36 @@ def _money_text(c: Column) -> Column:
     return F.round(c.try_cast("decimal(38,18)"), 2).cast("decimal(18,2)")
 
 
+def _whole_number(c: Column) -> Column:
+    """An integer, also when written with a zero fraction (2.0)."""
+    number = c.try_cast("decimal(38,10)")
+    return F.when(number == F.floor(number), number.try_cast("bigint"))
+
+
+def _is_one_object(payload: Column) -> Column:
+    """Whether the whole text is one JSON object. The parsers stop at the end
+    of the first value, so the text is also read as the only element of an
+    array and of an object: what follows the value breaks one of the two."""
+    return (F.json_object_keys(payload).isNotNull()
+            & F.coalesce(F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1,
+                         F.lit(False))
+            & F.json_object_keys(F.concat(F.lit('{"p":'), payload, F.lit("}"))).isNotNull())
+
+
 def parse_sale_requests(requests: DataFrame) -> DataFrame:
     """Typed requests, one per distinct seq, with the first reason that
     stops a request from being posted (NULL when it can be)."""
     req = distinct_seq(requests)
     keys = F.json_object_keys(F.col("payload"))
     raw = F.from_json(F.col("payload"), _RAW_PAYLOAD)
-    df = req.select("seq", "user_id", "received_at", keys.alias("_keys"), raw.alias("_p"))
-    is_object = F.col("_keys").isNotNull()
-    items = F.transform(F.coalesce(F.col("_p.items"), F.array()), lambda x: F.struct(
-        x["id"].try_cast("bigint").alias("product_id"),
-        x["cantidad"].try_cast("bigint").alias("quantity"),
+    df = req.select("seq", "user_id", "received_at", keys.alias("_keys"), raw.alias("_p"),
+                    _is_one_object(F.col("payload")).alias("_one"))
+    is_object = F.col("_one")
+    raw_items = F.transform(F.coalesce(F.col("_p.items"), F.array()),
+                            lambda x: F.from_json(x, _RAW_ITEM))
+    items = F.transform(raw_items, lambda x: F.struct(
+        _whole_number(x["id"]).alias("product_id"),
+        _whole_number(x["cantidad"]).alias("quantity"),
         _money_text(x["precio"]).alias("unit_price"),
         _money_text(x["subtotal"]).alias("subtotal")))
     has_total = F.array_contains(F.col("_keys"), "total")
