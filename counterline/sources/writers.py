@@ -85,23 +85,18 @@ def export_csv(df: DataFrame, path: str) -> str:
     non-NULL value quoted, NULL as an empty unquoted field and empty text as
     a quoted empty field.
 
-    Fields are encoded by Spark expressions; each partition's text then gets
-    its header line in front (one string column passes through Arrow), and
-    the lines are written as plain text.
+    The header stands in front of each partition's first row, whose
+    monotonically increasing id has no row part. A table without rows gives a
+    file with the header alone.
     """
     header = ",".join('"' + c.replace('"', '""') + '"' for c in df.columns)
-    lines = df.select(F.concat_ws(",", *(_csv_field(df, c) for c in df.columns)).alias("value"))
-
-    def with_header(batches):
-        import pandas as pd
-        first = True
-        for batch in batches:
-            if first:
-                batch = pd.concat([pd.DataFrame({"value": [header]}), batch], ignore_index=True)
-                first = False
-            yield batch
-
-    lines.mapInPandas(with_header, "value string").write.text(path)
+    line = F.concat_ws(",", *(_csv_field(df, c) for c in df.columns))
+    first = F.monotonically_increasing_id() % (1 << 33) == 0
+    df.select(F.when(first, F.concat(F.lit(header + "\n"), line)).otherwise(line).alias("value")) \
+        .write.text(path)
+    spark = df.sparkSession
+    if spark.read.text(path).isEmpty():
+        spark.range(1).select(F.lit(header).alias("value")).write.mode("append").text(path)
     return path
 
 
