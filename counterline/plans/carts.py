@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from counterline.operators import carts as ops
 from counterline.plans.common import deliver, job_output, tables
+from counterline.sources.tables import table_path
 from counterline.sources.writers import write_table
 
 
@@ -117,7 +118,7 @@ def checkout_carts(spark: SparkSession, path: str, out_dir: str | None = None,
         return result
     return deliver(result, "checkout_carts", lambda rows: write_table(
         ops.checkout_requests(rows, t.cart_events),
-        job_output(spark, "checkout_carts", out_dir) + "/sale_requests"))
+        table_path(job_output(spark, "checkout_carts", out_dir), "sale_requests")))
 
 
 CHECKOUT_CARTS_SQL = f"""

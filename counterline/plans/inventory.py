@@ -95,10 +95,11 @@ def decrement_stock(spark: SparkSession, path: str, out_dir: str | None = None,
     table with the reduced stock."""
     t = tables(spark, path)
     result = ops.decrement_stock(t.products, t.sale_details)
-    if write_file:
-        write_table(ops.products_with_stock(t.products, result, "stock_after"),
-                    job_output(spark, "decrement_stock", out_dir) + "/products")
-    return result
+    if not write_file:
+        return result
+    return deliver(result, "decrement_stock", lambda rows: write_table(
+        ops.products_with_stock(t.products, rows, "stock_after"),
+        job_output(spark, "decrement_stock", out_dir) + "/products"))
 
 
 DECREMENT_STOCK_SQL = """
@@ -116,11 +117,12 @@ def apply_stock_counts(spark: SparkSession, path: str, out_dir: str | None = Non
     the new products table and the quarantine of refused counts."""
     t = tables(spark, path)
     result, refused = ops.apply_stock_counts(t.products, t.stock_counts)
-    if write_files:
-        out = job_output(spark, "apply_stock_counts", out_dir)
-        write_table(ops.products_with_stock(t.products, result, "stock"), out + "/products")
-        write_table(refused, out + "/quarantine")
-    return result
+    if not write_files:
+        return result
+    out = job_output(spark, "apply_stock_counts", out_dir)
+    write_table(refused, out + "/quarantine")
+    return deliver(result, "apply_stock_counts", lambda rows: write_table(
+        ops.products_with_stock(t.products, rows, "stock"), out + "/products"))
 
 
 _WINNING_COUNTS_SQL = """

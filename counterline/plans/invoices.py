@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from counterline.operators import invoices as ops
-from counterline.plans.common import job_output, latest_sale_time, tables
+from counterline.plans.common import deliver, job_output, latest_sale_time, tables
 from counterline.sources.writers import write_table
 
 
@@ -86,10 +86,11 @@ def recompute_sale_totals(spark: SparkSession, path: str, out_dir: str | None =
     sale_headers table."""
     t = tables(spark, path)
     result = ops.recompute_sale_totals(t.sale_headers, t.sale_details)
-    if write_file:
-        write_table(ops.headers_with_totals(t.sale_headers, result),
-                    job_output(spark, "recompute_sale_totals", out_dir) + "/sale_headers")
-    return result
+    if not write_file:
+        return result
+    return deliver(result, "recompute_sale_totals", lambda rows: write_table(
+        ops.headers_with_totals(t.sale_headers, rows),
+        job_output(spark, "recompute_sale_totals", out_dir) + "/sale_headers"))
 
 
 RECOMPUTE_SALE_TOTALS_SQL = """
