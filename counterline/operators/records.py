@@ -32,24 +32,39 @@ def coerce_records(raw: DataFrame, schema: T.StructType) -> tuple[DataFrame, Dat
     return rows, refused
 
 
-def insert_missing(table: DataFrame, rows: DataFrame, key: str,
-                   seq: str = "seq") -> tuple[DataFrame, DataFrame]:
-    """Adds ``rows`` whose ``key`` is not in ``table``: stored rows win, then
-    the first new row per key in ``seq`` order. Rows with a NULL key never
-    collide and are all added. Returns (new table, refused rows).
+def judge_missing(table: DataFrame, rows: DataFrame, key: str, required: tuple[str, ...] = (),
+                  seq: str = "seq") -> DataFrame:
+    """Adds ``reason`` to the rows of a repeatable load: 'missing_value' when a
+    ``required`` column is NULL, 'duplicate_key' when ``key`` is stored already
+    or an accepted row with lower ``seq`` has it, NULL when the row is to be
+    inserted. NULL keys never collide; a refused row claims no key.
 
     The first row per key comes from an aggregate (min seq per key) joined
     back, so a key repeated by many new rows is never sorted in one task.
     """
-    stored = table.select(F.col(key).alias("_stored_key")).distinct()
-    fresh = rows.join(stored, rows[key] == stored["_stored_key"], "left_anti")
-    firsts = fresh.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(seq).alias("_first"))
-    marked = fresh.join(firsts, key, "left")
-    keep = F.col(key).isNull() | (F.col(seq) == F.col("_first"))
-    added = marked.where(keep).drop("_first")
-    refused = rows.join(added.select(seq), seq, "left_anti")
-    new_table = table.unionByName(added.select(*table.columns))
-    return new_table, refused
+    missing = F.lit(False)
+    for column in required:
+        missing = missing | F.col(column).isNull()
+    stored = table.select(F.col(key).alias("_key")).where("_key is not null").distinct() \
+        .withColumn("_stored", F.lit(True))
+    firsts = rows.where(~missing & F.col(key).isNotNull()).groupBy(F.col(key).alias("_key")) \
+        .agg(F.min(seq).alias("_first"))
+    taken = firsts.join(stored, "_key", "left")
+    # Rows without a key have nothing to meet and stay out of the join.
+    marked = rows.where(F.col(key).isNotNull()).join(taken, F.col(key) == F.col("_key"), "left") \
+        .drop("_key").unionByName(rows.where(F.col(key).isNull()), allowMissingColumns=True)
+    duplicate = F.col("_stored").isNotNull() | (F.col(seq) > F.col("_first"))
+    return marked.withColumn("reason", F.when(missing, "missing_value").when(
+        duplicate, "duplicate_key")).drop("_stored", "_first")
+
+
+def insert_missing(table: DataFrame, rows: DataFrame, key: str, required: tuple[str, ...] = (),
+                   seq: str = "seq") -> tuple[DataFrame, DataFrame]:
+    """The table with the rows that :func:`judge_missing` accepts, and the
+    refused rows with their reason."""
+    judged = judge_missing(table, rows, key, required, seq)
+    added = judged.where("reason is null")
+    return table.unionByName(added.select(*table.columns)), judged.where("reason is not null")
 
 
 def rows_containing(df: DataFrame, term: str, columns: list[str]) -> DataFrame:

@@ -4,10 +4,16 @@ duplicate emails, search and cohorts."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from counterline.functions.numbering import materialize, with_position
+from counterline.functions.text import is_blank
 from counterline.operators import customers as ops
+from counterline.operators.records import judge_missing
 from counterline.plans.sales import _avg_sql
-from counterline.plans.common import tables
+from counterline.plans.common import job_output, tables
+from counterline.sources.tables import distinct_seq, table_path
+from counterline.sources.writers import write_table
 
 DEFAULT_CUSTOMER_TERM = "MEL"
 
@@ -141,3 +147,45 @@ SELECT f.cohort,
 FROM m JOIN f ON m.customer_id = f.customer_id JOIN sizes s ON s.cohort = f.cohort
 GROUP BY 1, 2
 """
+
+
+def insert_missing_customers(spark: SparkSession, path: str,
+                             out_dir: str | None = None) -> DataFrame:
+    """Loads the customers submitted for creation that are not stored yet; the
+    load can be repeated. Returns one row per submission with the id it got or
+    the reason it was skipped; also writes the new customers table and the
+    skipped rows."""
+    t = tables(spark, path)
+    forms = distinct_seq(t.customer_forms.where("action = 'create'").drop("customer_id")) \
+        .withColumn("email", F.when(~is_blank("email"), F.col("email")))
+    judged = materialize(judge_missing(t.customers, forms, "email", ("first_name", "last_name")),
+                         "customer-load")
+    last = t.customers.agg(F.coalesce(F.max("customer_id"), F.lit(0))).scalar()
+    numbers = with_position(judged.where("reason is null").select("seq"), [F.col("seq").asc()]) \
+        .select("seq", (last + F.col("position")).alias("customer_id"))
+    reason = F.when(F.col("reason") == "missing_value", "missing_name") \
+        .when(F.col("reason") == "duplicate_key", "duplicate_email")
+    loaded = materialize(judged.join(numbers, "seq", "left").withColumn("reason", reason)
+                         .withColumn("registered_at", F.col("submitted_at")), "customer-load")
+    out = job_output(spark, "insert_missing_customers", out_dir)
+    write_table(t.customers.unionByName(loaded.where("reason is null").select(*t.customers.columns)),
+                table_path(out, "customers"))
+    write_table(loaded.where("reason is not null"), f"{out}/skipped")
+    return loaded.select("seq", F.col("reason").isNull().alias("inserted"), "reason", "customer_id")
+
+
+INSERT_MISSING_CUSTOMERS_SQL = """
+WITH f AS (SELECT DISTINCT seq, first_name, last_name,
+                  CASE WHEN trim(email) <> '' THEN email END AS email
+           FROM customer_forms WHERE action = 'create'),
+judged AS (
+  SELECT seq, CASE WHEN first_name IS NULL OR last_name IS NULL THEN 'missing_name'
+    WHEN email IN (SELECT email FROM customers WHERE email IS NOT NULL)
+      OR seq > min(CASE WHEN first_name IS NOT NULL AND last_name IS NOT NULL THEN seq END)
+               OVER (PARTITION BY email) AND email IS NOT NULL THEN 'duplicate_email' END AS reason
+  FROM f)
+SELECT seq, reason IS NULL AS inserted, reason,
+       CASE WHEN reason IS NULL THEN (SELECT max(customer_id) FROM customers)
+         + row_number() OVER (PARTITION BY reason IS NULL ORDER BY seq) END AS customer_id
+FROM judged
+"""

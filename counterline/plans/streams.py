@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from counterline.plans.common import job_output, tables
 from counterline.session import checkpoint_root, new_output_dir
+from counterline.sources.tables import table_path
+from counterline.sources.writers import write_table
 from counterline.streaming import jobs
 from counterline.streaming.sources import stream_table
 
@@ -102,10 +104,13 @@ def stream_replay_cart_events(spark: SparkSession, path: str,
 
 def stream_post_sale_requests(spark: SparkSession, path: str,
                               out_dir: str | None = None) -> DataFrame:
+    """Posts submissions as they arrive; also writes the products table with the
+    stock that the posted sales leave."""
     t = tables(spark, path)
     ckpt, out = _folders(spark, "stream_post_sale_requests", out_dir)
     _finish(jobs.run_sale_posting(spark, stream_table(spark, path, "sale_requests"),
                                   t.sale_headers, t.sale_details, t.products, out, ckpt))
+    write_table(jobs.posted_products(spark, out, t.products), table_path(out, "products"))
     result = jobs.posted_outcomes(spark, out)
     return result if result is not None else spark.createDataFrame(
         [], "seq bigint, outcome string, reason string, sale_id bigint, invoice_number string, "

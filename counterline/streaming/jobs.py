@@ -23,7 +23,8 @@ from counterline.operators import posting as posting_ops
 from counterline.operators.catalog import with_category_name
 from counterline.operators.inventory import stock_alerts
 from counterline.operators.rankings import best_seller_order
-from counterline.streaming.sources import latest_batch, latest_per_key, read_batches, write_batch
+from counterline.streaming.sources import (batch_path, latest_batch, latest_per_key, read_batches,
+                                            write_batch)
 
 ALERT_REFRESH = "5 minutes"
 DAILY_LATENESS = "35 days"
@@ -256,6 +257,9 @@ def run_sale_posting(spark: SparkSession, requests: DataFrame, headers: DataFram
         write_batch(posting.new_headers, f"{out}/sale_headers_added", batch_id)
         write_batch(posting.new_lines, f"{out}/sale_details_added", batch_id)
         write_batch(posting.quarantine, f"{out}/quarantine", batch_id)
+        sold = spark.read.parquet(batch_path(f"{out}/sale_details_added", batch_id)) \
+            .groupBy("product_id").agg(F.sum("quantity").alias("sold"))
+        write_batch(sold, f"{out}/stock_changes", batch_id)
     writer = requests.writeStream.queryName(_query_name("sale_posting")) \
         .option("checkpointLocation", checkpoint).foreachBatch(handle)
     return trigger.apply(writer).start()
@@ -267,11 +271,11 @@ def posted_outcomes(spark: SparkSession, out: str) -> DataFrame | None:
 
 
 def posted_products(spark: SparkSession, out: str, products: DataFrame) -> DataFrame:
-    """Products with stock reduced by every line the stream appended."""
-    added = read_batches(spark, f"{out}/sale_details_added")
-    if added is None:
+    """Products with stock reduced by what every batch has sold."""
+    changes = read_batches(spark, f"{out}/stock_changes")
+    if changes is None:
         return products
-    sold = added.groupBy("product_id").agg(F.sum("quantity").alias("_sold"))
+    sold = changes.groupBy("product_id").agg(F.sum("sold").cast("bigint").alias("_sold"))
     cols = [(F.col("stock") - F.coalesce("_sold", F.lit(0))).alias("stock") if c == "stock"
             else F.col(c) for c in products.columns]
     return products.join(sold, "product_id", "left").select(*cols)

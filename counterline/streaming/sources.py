@@ -46,7 +46,11 @@ def read_batches(spark: SparkSession, out: str, before: int | None = None) -> Da
     no batch has been written), optionally only batches before ``before``."""
     try:
         df = spark.read.parquet(out)
-    except AnalysisException:
+    except AnalysisException as error:
+        # Only a folder without any batch means "none yet"; one that cannot be
+        # read must stop the stream, or it would start its numbers again.
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
     df = df.withColumn("batch_id", F.col("batch_id").cast("bigint"))
     if before is not None:

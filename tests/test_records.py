@@ -32,6 +32,17 @@ def test_insert_missing_keeps_stored_rows_and_first_new_row(spark):
     assert sorted(r.seq for r in refused.collect()) == [4, 5]
 
 
+def test_rows_breaking_not_null_are_refused_and_claim_nothing(spark):
+    table = spark.createDataFrame([(1, "a@x", "old")], "id bigint, email string, name string")
+    rows = spark.createDataFrame([(1, 2, "b@x", None), (2, 3, "b@x", "n"), (3, 4, "a@x", None),
+                                  (4, 5, "b@x", "late")],
+                                 "seq bigint, id bigint, email string, name string")
+    new, refused = insert_missing(table, rows, "email", required=("name",))
+    assert sorted(r.name for r in new.collect()) == ["n", "old"]
+    assert {r.seq: r.reason for r in refused.collect()} == {
+        1: "missing_value", 3: "missing_value", 4: "duplicate_key"}
+
+
 def test_rows_containing_any_field(spark):
     df = spark.createDataFrame([(1, "Ana", None), (2, "Luis", "ANA@x"), (3, "Eva", "e@x")],
                                "id bigint, name string, email string")
