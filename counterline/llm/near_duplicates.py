@@ -26,6 +26,7 @@ from counterline.llm.batches import map_batches
 BANDS, ROWS = 26, 5
 LONG = 512                       # coordinates of the sketches that sort out the rest
 BLOCK = 1000                     # members of a group that one comparison holds twice at most
+FILTER_BITS = 1 << 26            # 8 MB, the most that one filter of ids broadcasts
 WHITE = np.zeros(256, bool)
 WHITE[[32, 9, 10, 11, 12, 13]] = True
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -122,6 +123,25 @@ def describe(documents: DataFrame) -> DataFrame:
                        "doc_id bigint, n_shingles bigint, set_id binary, bands array<bigint>")
 
 
+def maybe_listed(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """``rows`` with a boolean ``listed``: true for every node in ``ids``, and
+    for a few others.
+
+    The ids set bits of a map of fixed size, which all tasks get. So rows are
+    sorted out where they are read, and only listed ones need a join by node.
+    """
+    place = F.pmod(F.xxhash64("node"), F.lit(FILTER_BITS)) + 1
+    maps = ids.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    position = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("bits", F.floor(position / 8).cast("int") + 1, F.lit(1))), 16, 10)
+    return (rows.withColumn("bucket", F.bitmap_bucket_number(place))
+            .join(F.broadcast(maps), "bucket", "left")
+            .withColumn("listed", F.coalesce(F.getbit(byte.cast("int"), (position % 8).cast("int")) == 1,
+                                             F.lit(False)))
+            .drop("bucket", "bits"))
+
+
 def from_texts(documents: DataFrame, ids: DataFrame, kind: str) -> DataFrame:
     """(node, data) for the documents in ``ids``: the whole shingle set, or the
     low bytes of a long sketch."""
@@ -136,7 +156,8 @@ def from_texts(documents: DataFrame, ids: DataFrame, kind: str) -> DataFrame:
                               "data": [data(t) for t in batch.column("text").to_pylist()]}
 
     rows = documents.select(F.col("doc_id").cast("bigint").alias("node"),
-                            F.col("text").cast("binary").alias("text")).join(ids, "node", "left_semi")
+                            F.col("text").cast("binary").alias("text"))
+    rows = maybe_listed(rows, ids).where("listed").drop("listed").join(ids, "node", "left_semi")
     return map_batches(rows, start, "node bigint, data binary")
 
 
@@ -332,6 +353,10 @@ def drop_near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     """The documents, with all their columns, without those that have a near
     duplicate of smaller doc_id in their group. Rows that share a doc_id are one
     document and stay or go together."""
-    surplus = near_duplicate_groups(documents, percent).where("component_id < doc_id")
-    return documents.join(surplus.select("doc_id").distinct(), "doc_id", "left_anti").select(
-        *documents.columns)
+    surplus = materialize(
+        near_duplicate_groups(documents, percent).where("component_id < doc_id")
+        .select(F.col("doc_id").alias("node")).distinct(), "surplus-documents")
+    rows = maybe_listed(documents.select(F.col("doc_id").cast("bigint").alias("node"),
+                                         F.struct("*").alias("row")), surplus)
+    kept = rows.where("listed").join(surplus, "node", "left_anti")
+    return rows.where("not listed").select("row.*").unionByName(kept.select("row.*"))
