@@ -201,7 +201,7 @@ def _cart_replayer(columns: list[str]):
             state.update((last_seq, list(items), [v[0] for v in items.values()],
                           [v[1] for v in items.values()], [v[2] for v in items.values()]))
         rows = [(cart_id, p, v[0], v[1], v[2], False) for p, v in items.items()] or \
-            [(cart_id, None, None, None, None, True)]
+            [(cart_id, 0, 0, 0, 0, True)]
         yield pd.DataFrame(rows, columns=columns)
 
     return _replay_cart
@@ -212,8 +212,11 @@ def run_cart_replay(spark: SparkSession, events: DataFrame, checkpoint: str, out
     """Per-cart state holds the cart's current lines and the last applied
     seq; each micro-batch emits the full current contents of every cart it
     touched (an empty cart as one row flagged ``empty``)."""
-    prepared = events.select("cart_id", "seq", "op", "product_id", "quantity",
-                             (F.col("unit_price") * 100).cast("bigint").alias("unit_cents"))
+    # As text, since pandas turns whole numbers beside NULLs into doubles.
+    prepared = events.select("cart_id", "seq", "op", F.col("product_id").cast("string"),
+                             F.col("quantity").cast("string"),
+                             (F.col("unit_price") * 100).cast("bigint").cast("string")
+                             .alias("unit_cents"))
     replay = _cart_replayer([f.name for f in _CART_OUT])
     carts = prepared.groupBy("cart_id").applyInPandasWithState(
         replay, _CART_OUT, _CART_STATE, "update", GroupStateTimeout.NoTimeout)

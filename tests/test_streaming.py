@@ -105,6 +105,22 @@ def test_cart_replay_equal_batch(spark):
     assert spark_rows(jobs.current_carts(spark, out)) == spark_rows(want)
 
 
+def test_cart_replay_keeps_large_ids_beside_missing_ones(spark):
+    root = tempfile.mkdtemp(prefix="large-ids-")
+    large = (1 << 53) + 1
+    spark.sql(f"""SELECT * FROM VALUES
+        (1L, 1L, 'add', {large}L, 2L, 1.50BD), (1L, 2L, 'add', NULL, 1L, 1.00BD),
+        (1L, 3L, 'set', {large}L, {large}L, NULL), (2L, 4L, 'clear', NULL, NULL, NULL)
+        AS t(cart_id, seq, op, product_id, quantity, unit_price)""").coalesce(1).write.parquet(
+        os.path.join(root, "events"))
+    schema = spark.read.parquet(os.path.join(root, "events")).schema
+    stream = spark.readStream.schema(schema).parquet(os.path.join(root, "events"))
+    jobs.run_cart_replay(spark, stream, os.path.join(root, "state"),
+                         os.path.join(root, "out")).awaitTermination()
+    got = jobs.current_carts(spark, os.path.join(root, "out"))
+    assert got.select("cart_id", "product_id", "quantity").collect() == [(1, large, large)]
+
+
 def test_sale_posting_equal_batch(spark):
     headers = read_table(spark, DATA, "sale_headers")
     lines = read_table(spark, DATA, "sale_details")
