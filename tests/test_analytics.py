@@ -141,7 +141,7 @@ def test_recommendations_hit_held_out_purchases_better_than_chance(spark):
     train = headers.where(F.col("sale_id") <= split)
     test = headers.where(F.col("sale_id") > split)
     recs = analytics.product_recommendations(t["sale_details"], train, t["customers"],
-                                             t["products"], k=10, max_iter=8)
+                                             t["products"], k=10)
     bought = analytics.purchase_strength(t["sale_details"], test, t["customers"], t["products"]) \
         .select("customer_id", "product_id")
     users = recs.select("customer_id").distinct().join(bought.select("customer_id").distinct(),
