@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from counterline.functions.joins import left_join_nullable
 from counterline.functions.money import average_cents, zero_money
 from counterline.functions.numbering import top_n, with_position
 from counterline.functions.text import full_name, or_placeholder
@@ -84,19 +85,60 @@ def top_customers(customers: DataFrame, headers: DataFrame, n: int = 10) -> Data
                      F.col("amount").cast("decimal(28,2)"))
 
 
+def with_email_key(customers: DataFrame) -> DataFrame:
+    """Customers that have an email, with it in lower case and trimmed."""
+    return customers.withColumn("email_key", F.lower(F.regexp_replace(
+        F.col("email"), r"^\s+|\s+$", ""))) \
+        .where(F.col("email_key").isNotNull() & (F.col("email_key") != ""))
+
+
 def duplicate_customer_emails(customers: DataFrame) -> DataFrame:
     """Emails shared by two or more customers once outer whitespace and case
     are ignored."""
-    keyed = customers.select("customer_id", F.lower(F.regexp_replace(
-        F.col("email"), r"^\s+|\s+$", "")).alias("email_key")) \
-        .where(F.col("email_key").isNotNull() & (F.col("email_key") != ""))
-    groups = keyed.groupBy("email_key").agg(
+    groups = with_email_key(customers).groupBy("email_key").agg(
         F.count(F.lit(1)).alias("holders"),
         F.sort_array(F.collect_list("customer_id")).alias("customer_ids"))
     return groups.where(F.col("holders") >= 2).select("email_key", "customer_ids",
                                                       F.col("holders").cast("bigint"))
 
 
+MERGED_FIELDS = ("phone", "address", "tax_id")
+
+
+def shared_email_groups(customers: DataFrame) -> DataFrame:
+    """Per shared email: the lowest customer_id, and for each contact field the
+    value of the lowest id that has one."""
+    first_known = [F.min_by(c, F.when(F.col(c) != "", F.col("customer_id"))).alias(f"known_{c}")
+                   for c in MERGED_FIELDS]
+    return with_email_key(customers).groupBy("email_key").agg(
+        F.min("customer_id").alias("merged_into"), F.count(F.lit(1)).alias("holders"),
+        *first_known).where("holders > 1").drop("holders")
+
+
+def merged_away(customers: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each customer that gives way to another one of the same email."""
+    return with_email_key(customers).select("customer_id", "email_key").join(
+        groups.select("email_key", "merged_into"), "email_key") \
+        .where("customer_id > merged_into").select("customer_id", "merged_into")
+
+
+def customers_after_merge(customers: DataFrame, groups: DataFrame, merged: DataFrame) -> DataFrame:
+    """The customers that stay; blank contact fields are filled from their group."""
+    known = groups.drop("email_key").withColumnRenamed("merged_into", "customer_id")
+    return customers.join(merged.select("customer_id"), "customer_id", "left_anti") \
+        .join(known, "customer_id", "left").select(*[
+            F.when(F.coalesce(F.col(c), F.lit("")) == "", F.coalesce(f"known_{c}", c))
+            .otherwise(F.col(c)).alias(c) if c in MERGED_FIELDS else F.col(c)
+            for c in customers.columns])
+
+
+def sales_after_merge(headers: DataFrame, merged: DataFrame) -> DataFrame:
+    """sale_headers with merged customers' sales under the customer that stays."""
+    return left_join_nullable(headers, merged, "customer_id", "sale_id").select(*[
+        F.coalesce("merged_into", c).alias(c) if c == "customer_id" else F.col(c)
+        for c in headers.columns])
+
+
 def search_rows(customers: DataFrame, term: str) -> DataFrame:
     """Customers where any shown field contains ``term`` ignoring case."""
     return rows_containing(customers.select("customer_id", *SEARCH_FIELDS), term,

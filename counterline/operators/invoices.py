@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from counterline.functions.dates import ntz
 from counterline.functions.joins import exists_flag, join_spreading_hot_keys, left_join_nullable
 from counterline.functions.money import to_cents, zero_money
+from counterline.functions.numbering import with_position
 from counterline.functions.text import WALK_IN_NAME, full_name, or_placeholder
 
 TAX_RATE = 0.12
@@ -129,6 +130,26 @@ def orphan_line_audit(lines: DataFrame, products: DataFrame, headers: DataFrame)
     return df.where(F.col("missing_product") | F.col("missing_sale"))
 
 
+def invoice_number_gaps(headers: DataFrame) -> DataFrame:
+    """The runs of numbers missing within each invoice series.
+
+    ``SERIES-digits`` counts, other invoice numbers do not. Every number is
+    joined to the next one of its series by position, so a series that holds
+    most invoices is still spread over all tasks.
+    """
+    parts = F.split("invoice_number", "-", -1)
+    numbers = headers.where(F.col("invoice_number").rlike(r"\A[^-]*-[0-9]{1,18}\z")).select(
+        parts.getItem(0).alias("series"), parts.getItem(1).cast("bigint").alias("number")).distinct()
+    placed = with_position(numbers, [F.col("number").asc()], ("series",)) \
+        .select("series", "number", "position")
+    following = placed.select("series", (F.col("position") - 1).alias("position"),
+                              F.col("number").alias("next"))
+    gaps = placed.join(following, ["series", "position"]).where("next > number + 1")
+    return gaps.select("series", (F.col("number") + 1).alias("first_missing"),
+                       (F.col("next") - 1).alias("last_missing"),
+                       (F.col("next") - F.col("number") - 1).alias("missing_count"))
+
+
 _INTEGER_TEXT = r"^\s*[+-]?[0-9]+(_[0-9]+)*\s*$"
 
 

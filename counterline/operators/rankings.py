@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from counterline.functions.money import div_half_up
-from counterline.functions.numbering import top_n
+from counterline.functions.numbering import top_n, with_position
 from counterline.operators.catalog import with_category_name
 
+RUN = 100_000       # positions per partial sum of a running total
+
+
 def best_seller_order():
     """Best sellers: most units first, ties by product_id."""
     return [F.col("units_sold").desc(), F.col("product_id").asc()]
@@ -65,6 +68,35 @@ def price_drift_audit(lines: DataFrame, products: DataFrame) -> DataFrame:
         F.col("off_price_lines").cast("bigint"), F.col("lines").cast("bigint"))
 
 
+def product_abc_classes(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Every product's revenue, profit at today's cost and class: A for those
+    that bring the first 80% of revenue, B up to 95%, C for the rest.
+
+    The revenue ahead of a product is the total of the earlier runs of
+    positions plus a running total inside its own, so no task sorts the catalog.
+    """
+    totals = lines.groupBy("product_id").agg(F.sum("quantity").alias("units"),
+                                             F.sum("subtotal").alias("revenue"))
+    sold = products.select("product_id", "cost_price").join(totals, "product_id", "left").select(
+        "product_id", "cost_price", F.coalesce("units", F.lit(0)).cast("bigint").alias("units"),
+        F.coalesce("revenue", F.lit(0)).cast("decimal(28,2)").alias("revenue"))
+    placed = with_position(sold, [F.col("revenue").desc(), F.col("product_id").asc()]) \
+        .withColumn("run", F.floor((F.col("position") - 1) / RUN))
+    earlier = Window.orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
+    runs = placed.groupBy("run").agg(F.sum("revenue").alias("run_revenue")).select(
+        "run", F.coalesce(F.sum("run_revenue").over(earlier), F.lit(0)).alias("before"))
+    inside = Window.partitionBy("run").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
+    ahead = (F.col("before") + F.coalesce(F.sum("revenue").over(inside), F.lit(0))) \
+        .cast("decimal(34,2)")
+    total = placed.where("revenue > 0").agg(F.sum("revenue").cast("decimal(34,2)")).scalar()
+    label = F.when(F.col("revenue") <= 0, "C").when(ahead * 100 < total * 80, "A") \
+        .when(ahead * 100 < total * 95, "B").otherwise("C")
+    profit = F.col("revenue") - F.col("units").cast("decimal(19,0)") * F.col("cost_price")
+    return placed.join(runs, "run").select(
+        "position", "product_id", "units", "revenue",
+        profit.cast("decimal(38,2)").alias("gross_profit"), label.alias("class"))
+
+
 def category_revenue(lines: DataFrame, headers: DataFrame, products: DataFrame,
                      categories: DataFrame, grain: str = "month") -> DataFrame:
     """Units, revenue and distinct sales by period of sale (``month`` or

@@ -149,6 +149,32 @@ GROUP BY 1, 2
 """
 
 
+def merge_duplicate_customers(spark: SparkSession, path: str,
+                              out_dir: str | None = None) -> DataFrame:
+    """Merges customers who share an email into the one with the lowest id.
+    Returns who was merged into whom and how many sales moved; also writes the
+    new customers and sale_headers tables."""
+    t = tables(spark, path)
+    groups = materialize(ops.shared_email_groups(t.customers), "shared-emails")
+    merged = materialize(ops.merged_away(t.customers, groups), "merged-customers")
+    out = job_output(spark, "merge_duplicate_customers", out_dir)
+    write_table(ops.customers_after_merge(t.customers, groups, merged), table_path(out, "customers"))
+    write_table(ops.sales_after_merge(t.sale_headers, merged), table_path(out, "sale_headers"))
+    sales = t.sale_headers.groupBy("customer_id").agg(F.count(F.lit(1)).alias("sales"))
+    return merged.join(sales, "customer_id", "left").select(
+        "customer_id", "merged_into", F.coalesce("sales", F.lit(0)).alias("sales_moved"))
+
+
+MERGE_DUPLICATE_CUSTOMERS_SQL = """
+WITH k AS (SELECT customer_id, min(customer_id) OVER (
+                    PARTITION BY lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g'))) AS merged_into
+           FROM customers WHERE regexp_replace(email, '^\\s+|\\s+$', '', 'g') <> '')
+SELECT customer_id, merged_into,
+       (SELECT count(*) FROM sale_headers h WHERE h.customer_id = k.customer_id) AS sales_moved
+FROM k WHERE customer_id > merged_into
+"""
+
+
 def insert_missing_customers(spark: SparkSession, path: str,
                              out_dir: str | None = None) -> DataFrame:
     """Loads the customers submitted for creation that are not stored yet; the

@@ -135,6 +135,22 @@ WHERE p.product_id IS NULL OR h.sale_id IS NULL
 """
 
 
+def invoice_number_gaps(spark: SparkSession, path: str) -> DataFrame:
+    """Missing invoice numbers per series, which an inspector asks to explain."""
+    return ops.invoice_number_gaps(tables(spark, path).sale_headers)
+
+
+INVOICE_NUMBER_GAPS_SQL = """
+WITH n AS (SELECT DISTINCT split_part(invoice_number, '-', 1) AS series,
+                  TRY_CAST(split_part(invoice_number, '-', 2) AS BIGINT) AS number
+           FROM sale_headers WHERE regexp_full_match(invoice_number, '[^-]*-[0-9]{1,18}')),
+g AS (SELECT series, number, lead(number) OVER (PARTITION BY series ORDER BY number) AS next FROM n)
+SELECT series, number + 1 AS first_missing, next - 1 AS last_missing,
+       next - number - 1 AS missing_count
+FROM g WHERE next > number + 1
+"""
+
+
 def assign_invoice_numbers(spark: SparkSession, path: str, n: int = 1,
                            as_of: dt.datetime | None = None) -> DataFrame:
     """Next invoice numbers; ``as_of`` defaults to the latest sale time (it

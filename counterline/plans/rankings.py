@@ -74,6 +74,31 @@ GROUP BY d.product_id
 """
 
 
+def product_abc_classes(spark: SparkSession, path: str) -> DataFrame:
+    """Products classed by their share of revenue, to plan buying and counting."""
+    t = tables(spark, path)
+    return ops.product_abc_classes(t.sale_details, t.products)
+
+
+PRODUCT_ABC_CLASSES_SQL = """
+WITH s AS (SELECT product_id, sum(quantity) AS units, sum(subtotal) AS revenue
+           FROM sale_details GROUP BY product_id),
+p AS (SELECT p.product_id, p.cost_price, CAST(coalesce(s.units, 0) AS BIGINT) AS units,
+             CAST(coalesce(s.revenue, 0) AS DECIMAL(28,2)) AS revenue
+      FROM products p LEFT JOIN s ON s.product_id = p.product_id),
+r AS (SELECT *, row_number() OVER w AS position,
+             coalesce(sum(revenue) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+               AS ahead,
+             (SELECT sum(revenue) FROM p WHERE revenue > 0) AS total
+      FROM p WINDOW w AS (ORDER BY revenue DESC, product_id))
+SELECT position, product_id, units, revenue,
+       CAST(revenue - units * cost_price AS DECIMAL(38,2)) AS gross_profit,
+       CASE WHEN revenue <= 0 THEN 'C' WHEN ahead * 100 < total * 80 THEN 'A'
+            WHEN ahead * 100 < total * 95 THEN 'B' ELSE 'C' END AS class
+FROM r
+"""
+
+
 def monthly_category_revenue(spark: SparkSession, path: str) -> DataFrame:
     t = tables(spark, path)
     return ops.monthly_category_revenue(t.sale_details, t.sale_headers, t.products, t.categories)
