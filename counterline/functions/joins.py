@@ -42,15 +42,15 @@ HOT_SPREAD = 16
 
 def join_spreading_hot_keys(facts: DataFrame, dim: DataFrame, key: str, how: str = "inner",
                             hot_share: float = HOT_SHARE, spread: int = HOT_SPREAD) -> DataFrame:
-    """``facts`` joined to ``dim`` (unique on ``key``) so that a key holding a
+    """``facts`` joined to ``dim`` so that a key holding a
     large share of the fact rows (one product on a tenth of all sale lines) is
     spread over ``spread`` partitions instead of one.
 
     Hot keys are found with one partial aggregate over the key column; there
     can be at most ``1 / hot_share`` of them, so their list is broadcast. Fact
     rows of a hot key get a salt from a hash of the row; the matching
-    dimension row is repeated once per salt, so every fact row still meets
-    exactly one copy.
+    dimension rows are repeated once per salt, so every fact row still meets
+    exactly one copy of each.
     """
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")

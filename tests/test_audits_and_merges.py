@@ -3,6 +3,7 @@ recommendations must give."""
 
 from __future__ import annotations
 
+import math
 from decimal import Decimal
 
 from counterline.operators import analytics, customers, invoices, rankings
@@ -65,3 +66,22 @@ def test_recommendations_reach_every_customer_and_keep_large_ids(spark):
     got = _rows(analytics.product_recommendations(lines, headers, people, products, k=2)
                 .select("customer_id", "rank", "product_id"))
     assert got == [(c, r, big + r) for c in (7, big, big + 1) for r in (1, 2)]
+
+
+def test_recommendations_sum_every_link_of_a_widely_sold_product(spark):
+    """Product 0 is sold with each of 60 others; 60 is its weakest link, yet
+    the best one for a customer who also bought product 61."""
+    sales = [{0, p} for p in range(1, 61) for _ in range(6 if p < 60 else 5)] + [{60, 61}] * 5
+    sales += [{0}, {61}]                                              # customer 7 buys these two
+    headers = spark.createDataFrame([(s, 7 if s >= len(sales) - 2 else None)
+                                     for s in range(len(sales))], "sale_id bigint, customer_id bigint")
+    lines = spark.createDataFrame([(s, p, 1) for s, items in enumerate(sales) for p in items],
+                                  "sale_id bigint, product_id bigint, quantity bigint")
+    got = analytics.product_recommendations(
+        lines, headers, spark.createDataFrame([(7,)], "customer_id bigint"),
+        spark.range(62).withColumnRenamed("id", "product_id"), k=62).where("score > 0").collect()
+    of_0, of_61 = sum(0 in s for s in sales), sum(61 in s for s in sales)
+    want = {p: math.log(2) * 6 / of_0 for p in range(1, 60)}
+    want[60] = math.log(2) * (5 / of_0 + 5 / of_61)
+    assert {r.product_id: r.score for r in got} == {p: round(x, 9) for p, x in want.items()}
+    assert min(got, key=lambda r: r["rank"]).product_id == 60
