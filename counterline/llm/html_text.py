@@ -8,8 +8,8 @@ outside an article every shared line is deleted.
 
 from __future__ import annotations
 
-import re
 from html.parser import HTMLParser
+from itertools import groupby
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -23,13 +23,15 @@ BLOCKS = frozenset("""address article aside blockquote body caption dd details d
 # Elements whose content is no text of the page.
 HIDDEN = frozenset("""button canvas datalist head iframe noscript object script select style svg
     template textarea title""".split())
-# Elements, and words in class, id or role, that mark what surrounds an article.
+# Elements, and whole names in class, id or role, that mark what surrounds an article.
 SURROUNDINGS = frozenset("nav footer aside form dialog menu".split())
 SURROUNDING_NAMES = frozenset("""ad ads advert advertisement advertising adverts alert banner
     breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies disqus footer gdpr
     masthead menu modal nav navbar navigation newsletter notice pagination popup promo promoted
-    related replies search share sharing sidebar social sponsor sponsored subscribe
-    toolbar""".split())
+    related replies search share sharing sidebar social sponsor sponsored subscribe toolbar
+    comment-list cookie-banner cookie-notice main-menu main-nav page-footer related-articles
+    related-posts share-buttons site-footer site-header site-nav social-links
+    social-share""".split())
 VOID = frozenset("""area base br col embed hr img input link meta param source track
     wbr""".split())
 
@@ -37,27 +39,37 @@ VOID = frozenset("""area base br col embed hr img input link meta param source t
 class Line(NamedTuple):
     text: str
     article: int              # which article it stands in, 0 for none
+    within: tuple[int, ...]   # the elements around it that are marked as surroundings
+    block: int                # a marked element can split a block into several lines
 
 
 class PageLines(HTMLParser):
-    """Collects the blocks of text outside surroundings and hidden elements."""
+    """Collects the blocks of text outside hidden elements."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
         self.parts: list[str] = []
-        self.open: list[tuple[str, bool]] = []       # elements that matter, and whether they hide
-        self.hiding = self.articles = self.article = self.depth = 0
+        self.open: list[tuple[str, bool, bool]] = []     # elements that matter: hidden, marked
+        self.within: tuple[int, ...] = ()
+        self.hiding = self.marked = self.blocks = self.articles = self.article = self.depth = 0
 
-    def end_block(self):
+    def end_line(self):
         text = " ".join("".join(self.parts).split())
         self.parts.clear()
         if text:
-            self.lines.append(Line(text, self.article))
+            self.lines.append(Line(text, self.article, self.within, self.blocks))
+
+    def end_block(self):
+        self.end_line()
+        self.blocks += 1
 
     def close_last(self):
-        tag, hides = self.open.pop()
+        tag, hides, marks = self.open.pop()
         self.hiding -= hides
+        if marks:
+            self.end_line()
+            self.within = self.within[:-1]
         if tag == "article":
             self.depth -= 1
             if not self.depth:
@@ -72,9 +84,10 @@ class PageLines(HTMLParser):
                 self.close_last()
         if tag in VOID:
             return
-        names = {word for key, value in attrs if value and key in ("class", "id", "role")
-                 for word in re.split(r"[^a-z]+", value.lower())} if attrs else ()
-        hides = tag in HIDDEN or tag in SURROUNDINGS or (tag == "header" and not self.depth) or \
+        names = {name for key, value in attrs if value and key in ("class", "id", "role")
+                 for name in value.lower().split()} if attrs else ()
+        hides = tag in HIDDEN
+        marks = tag in SURROUNDINGS or (tag == "header" and not self.depth) or \
             (bool(names) and tag not in ("html", "body", "article", "main")
              and not SURROUNDING_NAMES.isdisjoint(names))
         if tag == "article":
@@ -82,8 +95,12 @@ class PageLines(HTMLParser):
             if self.depth == 1:
                 self.articles += 1
                 self.article = self.articles
-        if hides or (tag in BLOCKS and tag != "p"):
-            self.open.append((tag, hides))
+        if marks:
+            self.end_line()
+            self.marked += 1
+            self.within += (self.marked,)
+        if hides or marks or (tag in BLOCKS and tag != "p"):
+            self.open.append((tag, hides, marks))
             self.hiding += hides
 
     def handle_endtag(self, tag):
@@ -136,10 +153,36 @@ def common_lines(a: list[str], b: list[str]) -> set[int]:
     return found
 
 
+def without_surroundings(lines: list[Line], shared: set[int]) -> set[int]:
+    """Positions of the lines outside surroundings.
+
+    A mark alone hides nothing that holds most of the text the neighbour does not
+    share: a form or layout element around an article is no surrounding. Where
+    there are article elements, only their text is weighed, so a long footer
+    does not outweigh a short article."""
+    main = [i for i, x in enumerate(lines) if x.article] or range(len(lines))
+    weighed = [i for i in main if i not in shared] or main
+    held: dict[int, int] = {}
+    for i in weighed:
+        for element in lines[i].within:
+            held[element] = held.get(element, 0) + len(lines[i].text)
+    half = sum(len(lines[i].text) for i in weighed) / 2
+    return {i for i, x in enumerate(lines) if all(held.get(e, 0) > half for e in x.within)}
+
+
+def joined(lines: list[Line]) -> str:
+    """The lines' text, blocks parted by an empty line."""
+    return "\n\n".join(" ".join(x.text for x in block)
+                       for _, block in groupby(lines, key=lambda x: x.block))
+
+
 def main_text(lines: list[Line], neighbour: list[Line]) -> str:
     """The article's lines; without an article element, the lines that the
     neighbour does not share (all of them if it shares everything)."""
     shared = common_lines([x.text for x in lines], [x.text for x in neighbour])
+    visible = without_surroundings(lines, shared)
+    shared = {n for n, i in enumerate(sorted(visible)) if i in shared}
+    lines = [lines[i] for i in sorted(visible)]
     if any(x.article for x in lines):
         own: dict[int, list[int]] = {}
         for i, x in enumerate(lines):
@@ -148,9 +191,8 @@ def main_text(lines: list[Line], neighbour: list[Line]) -> str:
                 size[0] += len(x.text) * (i not in shared)
                 size[1] += len(x.text)
         chosen = max(own, key=lambda article: (own[article], -article))
-        return "\n\n".join(x.text for x in lines if x.article == chosen)
-    return "\n\n".join([x.text for i, x in enumerate(lines) if i not in shared]
-                       or [x.text for x in lines])
+        return joined([x for x in lines if x.article == chosen])
+    return joined([x for i, x in enumerate(lines) if i not in shared] or lines)
 
 
 def shared_prefix(a: str, b: str) -> int:

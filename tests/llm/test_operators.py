@@ -196,6 +196,19 @@ def test_main_text_is_the_article(spark):
     assert found == {1: "Tést\n\nOne two\n\nThree", 2: "Body 1", 3: "Body 2", 4: "", 5: "a"}
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='layout with-sidebar'>{}</div>", "<div class='sidebar'>{}</div>", "<form>{}</form>",
+    "<form><nav>Menu</nav><div class='ad'>Buy</div>{}</form>"])
+@pytest.mark.parametrize("body", ["<article><p>Long story</p></article>", "<p>Long story</p>"])
+def test_layout_around_the_text_hides_nothing(page, body):
+    assert html_text.main_text(html_text.lines_of(page.format(body)), []) == "Long story"
+
+
+def test_marked_words_leave_their_block_whole():
+    page = html_text.lines_of("<article><p>One <span class='ad'>buy</span> two<p>Three</article>")
+    assert html_text.main_text(page, []) == "One two\n\nThree"
+
+
 def test_toxicity_ignores_who_is_mentioned(spark):
     rng = random.Random(2)
     rows, labels = [], []
