@@ -2,8 +2,8 @@
 
 Pages are sorted by host and path, so a page stands next to the one with the
 nearest URL. The longest common subsequence of their text lines is the site's
-template. What a page does not share shows which part holds its article, and
-outside an article every shared line is deleted.
+template. What a page does not share shows which parts hold its text, and
+outside an article element every shared line is deleted.
 """
 
 from __future__ import annotations
@@ -177,22 +177,30 @@ def joined(lines: list[Line]) -> str:
 
 
 def main_text(lines: list[Line], neighbour: list[Line]) -> str:
-    """The article's lines; without an article element, the lines that the
-    neighbour does not share (all of them if it shares everything)."""
+    """The parts of the page that the neighbour does not share.
+
+    An article element stays whole if most of its text is not shared, so a story
+    split over several is kept and repeated teasers are not. Of the text outside
+    them, the lines that are not shared stay if they are longer than the articles
+    together, or if there is no article element. Where nothing is left by this,
+    all articles stay, or else the whole page."""
     shared = common_lines([x.text for x in lines], [x.text for x in neighbour])
     visible = without_surroundings(lines, shared)
-    shared = {n for n, i in enumerate(sorted(visible)) if i in shared}
-    lines = [lines[i] for i in sorted(visible)]
-    if any(x.article for x in lines):
-        own: dict[int, list[int]] = {}
-        for i, x in enumerate(lines):
-            if x.article:
-                size = own.setdefault(x.article, [0, 0])
-                size[0] += len(x.text) * (i not in shared)
-                size[1] += len(x.text)
-        chosen = max(own, key=lambda article: (own[article], -article))
-        return joined([x for x in lines if x.article == chosen])
-    return joined([x for i, x in enumerate(lines) if i not in shared] or lines)
+    own: dict[int, int] = {}                         # text not shared, by article
+    size: dict[int, int] = {}
+    for i in visible:
+        x = lines[i]
+        own[x.article] = own.get(x.article, 0) + len(x.text) * (i not in shared)
+        size[x.article] = size.get(x.article, 0) + len(x.text)
+    articles = size.keys() - {0}
+    stay = {a for a in articles if 2 * own[a] > size[a]}
+    most = sum(own[a] for a in stay) or sum(size[a] for a in articles)
+    # Without a neighbour nothing tells a template from text outside the articles.
+    outside = not articles or (bool(neighbour) and own.get(0, 0) > most)
+    stay = stay if stay or outside else articles
+    return joined([x for i, x in enumerate(lines) if i in visible and
+                   (x.article in stay or (outside and not x.article and i not in shared))]
+                  or [lines[i] for i in sorted(visible)])
 
 
 def shared_prefix(a: str, b: str) -> int:

@@ -204,6 +204,18 @@ def test_layout_around_the_text_hides_nothing(page, body):
     assert html_text.main_text(html_text.lines_of(page.format(body)), []) == "Long story"
 
 
+def test_what_the_neighbour_shares_decides_which_parts_stay():
+    teaser = "<article><p>Read our offers of the week, all of them</article>"
+    def text(page, neighbour):
+        return html_text.main_text(*map(html_text.lines_of, (page, neighbour)))
+    other = f"<p>Site line</p><article><p>Something else</article>{teaser}"
+    split = f"<p>Site line</p><article><p>Part one</article><article><p>Part two</article>{teaser}"
+    assert text(split, other) == "Part one\n\nPart two"
+    outside = f"<p>Site line</p><p>A story that stands outside of any article</p>{teaser}"
+    assert text(outside, other) == "A story that stands outside of any article"
+    assert text(other, other) == "Something else\n\nRead our offers of the week, all of them"
+
+
 def test_marked_words_leave_their_block_whole():
     page = html_text.lines_of("<article><p>One <span class='ad'>buy</span> two<p>Three</article>")
     assert html_text.main_text(page, []) == "One two\n\nThree"
