@@ -207,6 +207,32 @@ def shared_prefix(a: str, b: str) -> int:
     return next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
 
 
+def in_url_order(rows: DataFrame, order: list[str]) -> DataFrame:
+    """The rows in ranges of ``order``, one to a partition and sorted, each with
+    copies of the last row before it and the first after it.
+
+    Adds _range and _copy (whether the row belongs to another range). Where the
+    ranges begin and end is found from the sort columns alone; ``order`` holds no
+    nulls."""
+    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    key = F.struct(*order)
+    ends = (rows.select(*order).repartitionByRange(n, *order)
+            .select(key.alias("key"), F.spark_partition_id().alias("part"))
+            .groupBy("part").agg(F.min("key").alias("first"), F.max("key").alias("last")))
+    # One row per range.
+    ranges = ends.agg(F.array_sort(F.collect_list(F.struct("first", "last")))).scalar()
+    steps = F.array(*(F.lit(1 << i) for i in reversed(range(n.bit_length()))))
+    at = F.aggregate(steps, F.lit(0), lambda found, step: F.when(
+        F.get("_ranges", found + step)["first"] <= key, found + step).otherwise(found))
+    own = F.col("_own")
+    before = F.when((own > 0) & (F.get("_ranges", own)["first"] == key), own - 1)
+    after = F.when((own < F.size("_ranges") - 1) & (F.get("_ranges", own)["last"] == key), own + 1)
+    return (rows.withColumn("_ranges", ranges).withColumn("_own", at)
+            .withColumn("_range", F.explode(F.array_compact(F.array(own, before, after))))
+            .withColumn("_copy", F.col("_range") != own).drop("_ranges", "_own")
+            .repartitionById(n, "_range").sortWithinPartitions("_range", *order))
+
+
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """page_id, url and text of every page, blocks joined by an empty line.
 
@@ -215,16 +241,16 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     gives one row; other columns are ignored.
 
     Rows are dealt by ranges of host, path and id, so a host with most of the
-    pages is spread over many tasks; at the border of a range a page's nearest
-    URL is looked for on one side only.
+    pages is spread over many tasks; a range also gets the pages next to it, so
+    its borders do not change the result.
     """
-    n = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     place = r"^[A-Za-z][A-Za-z0-9+.\-]*://([^/?#]*)([^?#]*)"
-    order = ["_host", "_path", "page_id"]
-    rows = (pages.select(F.col("page_id").cast("bigint").alias("page_id"), "url", "html",
-                         F.lower(F.regexp_extract("url", place, 1)).alias("_host"),
-                         F.regexp_extract("url", place, 2).alias("_path"))
-            .repartitionByRange(n, *order).sortWithinPartitions(*order))
+    part = lambda i: F.coalesce(F.regexp_extract("url", place, i), F.lit(""))
+    page_id = F.col("page_id").cast("bigint")
+    rows = in_url_order(
+        pages.select(page_id.alias("page_id"), "url", "html", F.lower(part(1)).alias("_host"),
+                     part(2).alias("_path"), F.coalesce(page_id, F.lit(-1)).alias("_id")),
+        ["_host", "_path", "_id"])
 
     def run(batches):
         def parsed():
@@ -235,16 +261,16 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
         def closest(page, others):
             near = [o for o in others if o and o[0]["_host"] and o[0]["_host"] == page[0]["_host"]]
-            return max(near, key=lambda o: shared_prefix(o[0]["_path"] or "", page[0]["_path"] or ""),
+            return max(near, key=lambda o: shared_prefix(o[0]["_path"], page[0]["_path"]),
                        default=(None, []))[1]
 
         def texts():
             before = page = None
             for after in parsed():
-                if page:
+                if page and not page[0]["_copy"]:
                     yield page[0], main_text(page[1], closest(page, (before, after)))
                 before, page = page, after
-            if page:
+            if page and not page[0]["_copy"]:
                 yield page[0], main_text(page[1], closest(page, (before,)))
 
         def batch_of(found):

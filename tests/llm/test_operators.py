@@ -187,12 +187,8 @@ def test_main_text_is_the_article(spark):
     plain = "<div>Site line</div><p>Body {}</p><div>Other site line</div>"
     rows = [(1, "http://a.example/x/1", page), (2, "http://b.example/p/1", plain.format(1)),
             (3, "http://b.example/p/2", plain.format(2)), (4, None, None), (5, "no url", "<p>a")]
-    table = spark.createDataFrame(rows, "page_id bigint, url string, html string").coalesce(1)
-    spark.conf.set("spark.sql.shuffle.partitions", "1")               # all URLs in one range
-    try:
-        found = {r.page_id: r.text for r in html_text.extract_main_text(table).collect()}
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    table = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    found = {r.page_id: r.text for r in html_text.extract_main_text(table).collect()}
     assert found == {1: "Tést\n\nOne two\n\nThree", 2: "Body 1", 3: "Body 2", 4: "", 5: "a"}
 
 
@@ -204,6 +200,23 @@ def test_layout_around_the_text_hides_nothing(page, body):
     assert html_text.main_text(html_text.lines_of(page.format(body)), []) == "Long story"
 
 
+def test_ranges_of_pages_do_not_change_their_text(spark):
+    page = "<div>Site line</div><p>Body {0}</p><p>Pair {1}</p>"
+    rows = [(i % 37, f"http://a.example/{i % 37 // 2}/{i % 37}", page.format(i % 37, i % 37 // 4))
+            for i in range(40)] + [(None, None, "<p>a"), (None, "http://a.example/1/2", None)]
+    table = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    found = []
+    try:
+        for ranges in (1, 8, 60):
+            spark.conf.set("spark.sql.shuffle.partitions", ranges)
+            found.append(sorted(map(str, html_text.extract_main_text(table).collect())))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", 8)
+    assert len(found[0]) == len(rows) and found[0] == found[1] == found[2]
+    # Three pages are there twice; a page shares all its lines with its copy.
+    assert sum("Site line" in text for text in found[0]) == 6
+
+
 def test_what_the_neighbour_shares_decides_which_parts_stay():
     teaser = "<article><p>Read our offers of the week, all of them</article>"
     def text(page, neighbour):
