@@ -119,8 +119,8 @@ class BitSlices:
             weight += 1
         return out
 
-    def candidates(self, queries: np.ndarray, k: int) -> np.ndarray:
-        """(query, row) pairs that hold every query's k best rows."""
+    def candidates(self, queries: np.ndarray, k: np.ndarray) -> np.ndarray:
+        """(query, row) pairs that hold every query's best rows, as many as its ``k``."""
         digits = self.scores(queries)
         count = lambda rows: np.bitwise_count(rows).sum(1)
         sure = np.zeros((len(queries), len(self.rows)), np.uint64)
@@ -147,7 +147,9 @@ class BitSlices:
 
 def best_rows(ids, vectors, query_ids, queries, k: int, dropped: int):
     """(query_id, vec_id, score) of each query's k best other rows in a block."""
-    query, row = BitSlices(vectors, dropped).candidates(queries, k + 1).T
+    in_order = np.sort(ids)
+    own = np.searchsorted(in_order, query_ids, "right") - np.searchsorted(in_order, query_ids)
+    query, row = BitSlices(vectors, dropped).candidates(queries, k + own).T
     other = query_ids[query] != ids[row]
     query, row = query[other], row[other]
     score = np.einsum("ij,ij->i", queries[query].astype(np.int64), vectors[row].astype(np.int64))
@@ -168,14 +170,16 @@ def top_inner_products(vectors: DataFrame, is_query, k: int = 5, scale: int = 25
     condition ``is_query`` on vec_id. Components become floor(scale * x).
     Vectors that are null, empty or hold null or non-finite components take no
     part, nor do rows without an id; vectors of different length are never
-    compared. Rows repeating an id are never matched with each other.
+    compared. Rows repeating an id are never matched with each other; as a query
+    they count once, with the shortest and then smallest of their vectors.
 
     Every block of queries meets every block of rows once, in a task that
     holds one of each.
     """
     rows = materialize(quantised(vectors, scale), "quantised-vectors")
     index = in_blocks(rows, block_rows)
-    queries = in_blocks(rows.where(is_query), block_queries)
+    asked = rows.where(is_query).groupBy("vec_id").agg(F.min(F.struct("dim", "vector")).alias("v"))
+    queries = in_blocks(asked.select("vec_id", "v.*"), block_queries)
     row_blocks, query_blocks = (b.agg(F.max("block")).first()[0] for b in (index, queries))
     if query_blocks is None:
         row_blocks = query_blocks = 0

@@ -180,6 +180,16 @@ def test_top_k_matches_brute_force(spark):
     assert top_k.top_inner_products(table.where("false"), "true").count() == 0
 
 
+def test_top_k_with_repeated_query_ids(spark):
+    vectors = np.random.default_rng(6).integers(-9, 9, (40, 4)).astype(float)
+    vectors[0] = 20.0                                                 # its copies are its best matches
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(0, vectors[0].tolist())] * 9
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    best = sorted((-int(65536 * vectors[0] @ vectors[i]), i) for i in range(1, 40))[:5]
+    assert sorted(map(tuple, top_k.top_inner_products(table, "vec_id = 0").collect())) == [
+        (0, n + 1, i, -s) for n, (s, i) in enumerate(best)]
+
+
 def test_main_text_is_the_article(spark):
     page = ("<nav><li>Menu</nav><div class='ad'>Buy</div><article><h1>T&eacute;st</h1><p>One<br>two"
             "<p>Three <script>x='</p>'</script><div class='comments'><p>Nice</div></article>"
