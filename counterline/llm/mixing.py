@@ -116,25 +116,13 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), sh
 def mixed_documents(documents: DataFrame, **options) -> DataFrame:
     """The mix itself: the columns of ``documents``, one row per copy taken.
 
-    A document taken in part gives the leading words that fit, with the white
-    space between them unchanged. If there is an n_chars column it follows.
+    Documents stay whole: the one at the edge of a source's budget is taken or left
+    out, whichever ends nearer the target.
     """
     plan = (mix_sources(documents, **options).where("taken > 0")
-            .groupBy("doc_id", "text_hash").agg(F.max("size").alias("_size"),
-                                                F.max("taken").alias("_taken")))
+            .groupBy("doc_id", "text_hash")
+            .agg(F.round(F.max("taken") / F.max("size")).cast("int").alias("_copies")))
     rows = (documents.withColumn("_hash", F.xxhash64("text")).alias("d")
             .join(plan.alias("p"), F.expr("d.doc_id <=> p.doc_id and d._hash = p.text_hash"))
-            .select("d.*", "_size", "_taken"))
-    whole = F.floor(F.col("_taken") / F.col("_size")).cast("int")
-    part = (F.col("_taken") % F.col("_size")).cast("int")
-    words = F.concat(F.array_repeat(F.col("_size").cast("int"), whole),
-                     F.when(part > 0, F.array(part)).otherwise(F.array().cast("array<int>")))
-    # Each piece is a word with the white space before it.
-    pieces = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
-    cut = F.array_join(F.slice(pieces, F.lit(1), F.col("keep")), "")
-    rows = (rows.withColumn("keep", F.explode(words))
-            .withColumn("text", F.when(F.col("keep") < F.col("_size"), cut)
-                        .otherwise(F.col("text"))))
-    if "n_chars" in documents.columns:
-        rows = rows.withColumn("n_chars", F.length("text").cast("bigint"))
+            .select("d.*", F.explode(F.array_repeat(F.lit(0), F.col("_copies")))))
     return rows.select(*documents.columns)

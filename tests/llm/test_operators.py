@@ -97,8 +97,10 @@ def test_mix_reaches_targets_and_repeats(spark):
         assert abs(sum(used) - target) <= 1
     mixed = mixing.mixed_documents(rows)
     assert mixed.columns == rows.columns
-    assert mixed.where("source = 'a'").selectExpr(
-        "sum(size(split(trim(text), ' ')))").first()[0] == sum(taken[max(taken)])
+    assert mixed.join(rows, ["doc_id", "text"], "left_anti").count() == 0      # all texts are whole
+    got = mixed.where("source = 'a'").selectExpr("sum(size(split(trim(text), ' ')))").first()[0]
+    (edge,) = [size for _, size, *_, used, _ in first if size and used % size] or [0]
+    assert abs(got - sum(taken[max(taken)])) <= edge / 2
     assert mixing.mix_sources(rows.where("false")).count() == 0
 
 
