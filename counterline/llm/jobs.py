@@ -70,11 +70,12 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
-    """Language of every document; a quarter of the documents is held out of
-    training so that accuracy can be measured on it."""
+    """Language of every document with letters, however far from the known ones;
+    a quarter of the documents is held out of training so that accuracy can be
+    measured on it."""
     documents = read(spark, folder, "documents")
     model = language_id.train_languages(documents.where(~in_fold(4, 2)))
-    return language_id.identify_languages(documents, model).select(
+    return language_id.identify_languages(documents, model, reject_below=0.0).select(
         "doc_id", in_fold(4, 2).alias("held_out"), "lang_pred", "score")
 
 

@@ -27,6 +27,7 @@ class LanguageModel:
     languages: list[str]          # of each centroid
     centroids: np.ndarray         # one row per centroid, length 1
     idf: np.ndarray
+    limits: np.ndarray            # of each centroid: cosines below it are too far for its language
 
 
 def letter_table() -> np.ndarray:
@@ -115,32 +116,38 @@ def train_languages(documents: DataFrame, per_language: int = 1500,
         rows = np.array([unit_vector(np.frombuffer(c, "<f4"), idf)
                          for c in group.column("counts").to_pylist()])
         centres = cluster(rows, min(centroids, len(rows)))
+        # Texts are closer to centroids made from them, so one half measures the other's.
+        half, other = rows[::2], rows[1::2]
+        near = other @ cluster(half, min(centroids, len(half))).T
+        least = float(np.quantile(near.max(1), 0.01)) if len(other) else 0.0
         return pa.Table.from_pydict({
             "lang": [key[0].as_py()] * len(centres),
-            "centroid": [c.astype("<f4").tobytes() for c in centres]})
+            "centroid": [c.astype("<f4").tobytes() for c in centres],
+            "least": [least] * len(centres)})
 
     rows = sorted(vectors.groupBy("lang").applyInArrow(
-        centres, "lang string, centroid binary").collect(), key=tuple)
+        centres, "lang string, centroid binary, least double").collect(), key=tuple)
     return LanguageModel([r["lang"] for r in rows],
                          np.array([np.frombuffer(r["centroid"], "<f4") for r in rows]).reshape(
-                             len(rows), BINS), idf)
+                             len(rows), BINS), idf, np.array([r["least"] for r in rows]))
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel,
-                       reject_below: float = 0.0) -> DataFrame:
+                       reject_below: float | None = None) -> DataFrame:
     """doc_id, lang_pred and score of every document, from its whole text.
 
     The score is the cosine to the nearest centroid, 0 to 1. A null text, a
     text without letters and one whose score is below ``reject_below`` get
-    ``und``. Each row, repeated or not, gives one row; other columns are
+    ``und``; by default the limit is what 99% of a language's training texts
+    reach, and 0 rejects no text with letters. Each row, repeated or not, gives one row; other columns are
     ignored. A model without languages calls everything ``und``.
     """
     shared = documents.sparkSession.sparkContext.broadcast(
-        (model.languages, model.centroids, model.idf))
+        (model.languages, model.centroids, model.idf, model.limits))
 
     def start():
         letters = letter_table()
-        languages, centroids, idf = shared.value
+        languages, centroids, idf, limits = shared.value
         columns = np.ascontiguousarray(centroids.T)
 
         def judge(text):
@@ -150,7 +157,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel,
             near = unit_vector(counts, idf) @ columns
             best = int(np.argmax(near))
             score = float(min(1.0, max(0.0, near[best])))
-            return (languages[best] if score >= reject_below else UNKNOWN), score
+            least = limits[best] if reject_below is None else reject_below
+            return (languages[best] if score >= least else UNKNOWN), score
 
         def step(batch):
             found = [judge(text) for text in batch.column("text").to_pylist()]

@@ -277,10 +277,14 @@ def test_languages_on_held_out_texts(spark):
     model = language_id.train_languages(table, per_language=50, centroids=3)
     texts = [make("aeioulmn"), make("krtszgéü"), None, "", "12 .!", "щ"]
     found = [r.lang_pred for r in language_id.identify_languages(
-        documents(spark, texts), model).orderBy("doc_id").collect()]
+        documents(spark, texts), model, reject_below=0.0).orderBy("doc_id").collect()]
     assert found[:5] == ["xx", "yy", "und", "und", "und"] and found[5] in ("xx", "yy")
     strict = language_id.identify_languages(documents(spark, ["щщщ"]), model, reject_below=0.5)
     assert strict.first().lang_pred == "und"
+    far = language_id.identify_languages(
+        documents(spark, ["щщщ"] + [make("aeioulmn") for _ in range(20)]), model)
+    found = [r.lang_pred for r in far.orderBy("doc_id").collect()]
+    assert found[0] == "und" and found[1:].count("xx") >= 15
 
 
 @pytest.mark.parametrize("a,b,n", [("abcbdab", "bdcaba", 4), ("", "a", 0), ("aaaa", "aa", 2)])
