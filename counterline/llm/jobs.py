@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from counterline.llm import (chat_format, decontamination, html_text, language_id, line_dedup,
-                             mixing, near_duplicates, token_files, top_k, toxicity)
+                             merkle, mixing, near_duplicates, quality_rules, spelling_variants,
+                             token_files, top_k, toxicity)
 from counterline.session import new_output_dir
 from counterline.sources.tables import table_path
 
@@ -110,3 +111,22 @@ def formatted_conversations(conversations: DataFrame) -> DataFrame:
         F.sha2(turns.cast("binary"), 256).alias("turns_sha256"),
         F.length(targets).cast("bigint").alias("loss_chars"),
         F.sha2(targets.cast("binary"), 256).alias("loss_sha256"), "formatted_chars")
+
+
+def verified_documents(leaves: DataFrame) -> DataFrame:
+    """Manifest of the documents, and whether what was received of each of them
+    (digest ``received``) still leads to the manifest's root."""
+    folded = merkle.fold_proof(F.col("received"), F.col("proof"))
+    return merkle.merkle_manifest(leaves).select(
+        "doc_id", "leaf", "subroot", "root", merkle.proof_digest(F.col("proof")).alias("proof_sha256"),
+        folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts behind the quality rules and their verdict on every document."""
+    return quality_rules.judge_quality(read(spark, folder, "documents")).drop("n_lines")
+
+
+def word_forms(documents: DataFrame) -> DataFrame:
+    """Frequent words of the documents with the form each is a variant of."""
+    return spelling_variants.spelling_variants(documents, min_letters=5, min_count=3, times=2)
