@@ -10,21 +10,30 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
+def slices(batch: pa.RecordBatch, max_bytes: int | None):
+    """The batch in runs of rows of about ``max_bytes``, at least one row each."""
+    rows = batch.num_rows
+    if max_bytes and batch.nbytes > max_bytes:
+        rows = max(1, rows * max_bytes // batch.nbytes)
+    return (batch.slice(i, rows) for i in range(0, batch.num_rows, rows or 1))
+
+
 def map_batches(rows: DataFrame, start: Callable[[], Callable[[pa.RecordBatch], dict]],
-                schema: str) -> DataFrame:
+                schema: str, max_bytes: int | None = None) -> DataFrame:
     """Apply a function to each Arrow batch of ``rows``.
 
     ``start`` runs once per task and returns the function, which maps a batch
     to a dict of columns (lists or Arrow arrays) of ``schema``. Tasks keep no
     state that a rerun would miss, so lost executors cost only their tasks.
+    ``max_bytes`` cuts batches, where results take much memory beside them.
     """
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches):
         step = start()
         for batch in batches:
-            if batch.num_rows:
-                columns = step(batch)
+            for part in slices(batch, max_bytes):
+                columns = step(part)
                 yield pa.RecordBatch.from_arrays(
                     [column if isinstance(column, pa.Array) else pa.array(column, field.type)
                      for field, column in ((f, columns[f.name]) for f in arrow_schema)],

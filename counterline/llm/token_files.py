@@ -9,6 +9,7 @@ a few pages.
 
 from __future__ import annotations
 
+import json
 import struct
 import zlib
 
@@ -38,44 +39,70 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
-def encoder(tokenizer_file: str, end_id: int, known: dict[str, bytes]):
+# Normalising and splitting under which the pieces between spaces can be encoded
+# apart: lower case, any white space dropped, letters never joined with marks.
+WORD_BY_WORD = (
+    {"type": "Sequence", "normalizers": [
+        {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+        {"type": "Lowercase"}]},
+    {"type": "Sequence", "pretokenizers": [
+        {"type": "Split", "behavior": "Removed", "invert": True, "pattern": {
+            "Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}},
+        {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]},
+)
+KNOWN_WORDS = 200_000      # of up to LONG_WORD characters: about 50 MB
+LONG_WORD = 40
+
+
+def encodes_word_by_word(tokenizer) -> bool:
+    """Whether a tokenizer's own settings are those of ``WORD_BY_WORD``."""
+    parts = (tokenizer.normalizer, tokenizer.pre_tokenizer)
+    added = tokenizer.get_added_tokens_decoder().values()
+    return all(part and json.loads(part.__getstate__()) == wanted
+               for part, wanted in zip(parts, WORD_BY_WORD)) \
+        and not any(token.lstrip or token.rstrip or " " in token.content for token in added)
+
+
+def encoder(tokenizer_file: str, end_id: int):
     """Function from a text to its ids, closed by ``end_id``, as packed 32-bit integers.
 
-    For byte-level tokenizers that ignore case, drop white space and never join
-    letters with what follows them: the pieces between single spaces are then
-    encoded apart and remembered in ``known``, so each word is encoded once.
-    Words of Latin letters alone need no normalising or splitting and go to the
-    tokenizer's model directly.
+    Where the tokenizer works word by word, the words of a task are remembered
+    with their ids. Those of Latin letters alone need no normalising or
+    splitting and go to the tokenizer's model directly.
     """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    model, letters = tokenizer.model, byte_letters()
     packed = lambda ids: struct.pack(f"<{len(ids)}i", *ids)
-    end = packed([end_id])
+    whole = lambda text: packed(tokenizer.encode(text, add_special_tokens=False).ids)
+    end, marks = packed([end_id]), {"": b"", ",": whole(","), ".": whole(".")}
+    if not encodes_word_by_word(tokenizer):
+        return lambda text: whole(text or "") + end
+
+    model, letters, known = tokenizer.model, byte_letters(), {}
 
-    def ids_of(word: str) -> bytes:
-        if word.isalpha() and max(word) < "\u0250":
-            if not word.isascii():
-                word = word.encode().decode("latin-1").translate(letters)
-            return packed([token.id for token in model.tokenize(word)])
-        return packed(tokenizer.encode(word, add_special_tokens=False).ids)
+    def plain(word: str) -> bytes:
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(letters)
+        return packed([token.id for token in model.tokenize(word)])
 
     def learn(piece: str) -> bytes:
-        """A word at a clause end shares the ids of the bare word in lower case."""
-        latin = max(piece, default="") < "\u0250"
-        word = piece.lower() if latin else piece
-        word, mark = (word[:-1], word[-1]) if word[-1:] in (",", ".") and word[-2:-1].isalpha() \
-            else (word, "")
-        for part in (word, mark):
-            if part not in known:
-                known[part] = ids_of(part)
-        ids = known[piece] = known[word] + known[mark] if mark else known[word]
+        """Frequent words come early, so the first ones are remembered."""
+        word, mark = (piece[:-1], piece[-1]) if piece[-1:] in (",", ".") else (piece, "")
+        lower = word.lower()
+        room = len(known) < KNOWN_WORDS and len(piece) <= LONG_WORD
+        if not (word.isalpha() and lower.isalpha() and max(word) < "\u0250"):
+            ids = whole(piece)
+        else:
+            bare = known.get(lower) or plain(lower)
+            if room:
+                known[lower] = bare
+            ids = bare + marks[mark] if mark else bare
+        if room:
+            known[piece] = ids
         return ids
 
     def encode(text: str | None) -> bytes:
-        if len(known) > 600_000:
-            known.clear()
         return b"".join([known.get(piece) or learn(piece)
                          for piece in (text or "").replace("\n", " ").split(" ")]) + end
 
@@ -91,12 +118,8 @@ def write_token_files(documents: DataFrame, tokenizer_file: str, out: str, end_i
     """
     n = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
-    # Every worker process has its own copy of a broadcast value, which lasts
-    # from task to task; here it is the store of words encoded so far.
-    words = documents.sparkSession.sparkContext.broadcast({})
-
     def start():
-        encode = encoder(tokenizer_file, end_id, words.value)
+        encode = encoder(tokenizer_file, end_id)
 
         def step(batch):
             parts = [encode(text.as_py()) for text in batch.column("text")]
@@ -113,7 +136,7 @@ def write_token_files(documents: DataFrame, tokenizer_file: str, out: str, end_i
     rows = (documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text",
                              F.xxhash64("text").alias("_hash"))
             .repartitionByRange(n, *order).sortWithinPartitions(*order))
-    (map_batches(rows, start, "doc_id bigint, n_tokens int, tokens array<int>")
+    (map_batches(rows, start, "doc_id bigint, n_tokens int, tokens array<int>", max_bytes=1 << 20)
      .write.options(**WRITER_OPTIONS).parquet(out))
 
 

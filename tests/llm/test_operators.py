@@ -290,3 +290,23 @@ def test_languages_on_held_out_texts(spark):
 @pytest.mark.parametrize("a,b,n", [("abcbdab", "bdcaba", 4), ("", "a", 0), ("aaaa", "aa", 2)])
 def test_common_lines(a, b, n):
     assert len(html_text.common_lines(list(a), list(b))) == n
+
+
+def test_token_encoder_equals_the_tokenizer(tmp_path):
+    """Pieces made up of letters, marks and control strings in odd orders."""
+    from tokenizers import Tokenizer
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer, rng = Tokenizer.from_file(file), random.Random(9)
+    assert token_files.encodes_word_by_word(tokenizer)
+    pieces = [*"abZİıж,.'sé ß\n\t́Σς<|>Ω1ª", "<|endoftext|>", "<|ENDOFTEXT|>", "'LL", "x" * 50]
+    texts = ["жİ,", None, ""] + ["".join(rng.choices(pieces, k=rng.randrange(1, 9))) for _ in range(5000)]
+    encode = token_files.encoder(file, 2)
+    ids = lambda text: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
+    assert all(encode(text) == struct.pack(f"<{len(ids(text))}i", *ids(text)) for text in texts)
+
+    from tokenizers import normalizers     # another kind of tokenizer takes whole texts
+    tokenizer.normalizer = normalizers.NFC()
+    tokenizer.save(other := str(tmp_path / "other.json"))
+    assert not token_files.encodes_word_by_word(tokenizer)
+    encode = token_files.encoder(other, 2)
+    assert all(encode(text) == struct.pack(f"<{len(ids(text))}i", *ids(text)) for text in texts[:500])
