@@ -128,9 +128,10 @@ def price_cart_lines(events: DataFrame, products: DataFrame) -> DataFrame:
     return _cart_line_columns(priced)
 
 
-def checkout_carts(events: DataFrame, products: DataFrame) -> DataFrame:
+def checkout_carts(events: DataFrame, carts: DataFrame, products: DataFrame) -> DataFrame:
     """One sale request per cart that ends non-empty, replaying only the adds
-    that pass the stock check."""
+    that pass the stock check. Cashier, customer and invoice number come from
+    the cart's form (NULL without one), seq and time from its last action."""
     stock = products.select("product_id", F.col("stock").alias("_stock"))
     ev = join_spreading_hot_keys(distinct_seq(events), stock, "product_id", "left")
     # An add counts only when the stock check would accept it on its own.
@@ -138,7 +139,7 @@ def checkout_carts(events: DataFrame, products: DataFrame) -> DataFrame:
     lines = _cart_line_columns(_number_in_cart(_final_lines(ev, F.coalesce(accepted, F.lit(False))),
                                                "entry_seq"))
     item = F.struct("position", "product_id", "quantity", "unit_price", "subtotal")
-    carts = lines.groupBy("cart_id").agg(
+    filled = lines.groupBy("cart_id").agg(
         F.sort_array(F.collect_list(item)).alias("_items"),
         F.count(F.lit(1)).cast("int").alias("item_count"),
         F.sum("quantity").cast("bigint").alias("unit_count"),
@@ -146,25 +147,27 @@ def checkout_carts(events: DataFrame, products: DataFrame) -> DataFrame:
     items = F.transform("_items", lambda x: F.struct(
         x["product_id"].alias("product_id"), x["quantity"].alias("quantity"),
         x["unit_price"].alias("unit_price"), x["subtotal"].alias("subtotal")))
-    return carts.select("cart_id", items.alias("items"), "item_count", "unit_count",
-                        F.round("_total", 2).cast("decimal(38,2)").alias("total"))
+    last = events.groupBy("cart_id").agg(F.max("seq").alias("seq"),
+                                         F.max_by("event_at", "seq").alias("received_at"))
+    return filled.join(last, "cart_id").join(carts, "cart_id", "left").select(
+        "cart_id", "seq", "received_at", "user_id", "customer_id", "invoice_number",
+        items.alias("items"), "item_count", "unit_count",
+        F.round("_total", 2).cast("decimal(38,2)").alias("total"))
 
 
-def checkout_requests(checkouts: DataFrame, events: DataFrame) -> DataFrame:
-    """Checkouts in the raw sale submission shape (seq, user_id, received_at,
-    JSON payload), one per cart, received at the cart's last action."""
-    last_at = distinct_seq(events).groupBy("cart_id").agg(F.max("event_at").alias("received_at"))
+def checkout_requests(checkouts: DataFrame) -> DataFrame:
+    """Checkouts with a cashier in the raw sale submission shape (seq, user_id,
+    received_at, JSON payload)."""
     payload = F.to_json(F.struct(
-        F.lit(None).cast("string").alias("cliente_id"),
+        F.col("customer_id").cast("string").alias("cliente_id"),
         F.transform("items", lambda x: F.struct(
             x["product_id"].alias("id"), x["quantity"].alias("cantidad"),
             x["unit_price"].alias("precio"), x["subtotal"].cast("decimal(18,2)").alias("subtotal")))
         .alias("items"),
         F.col("total").cast("decimal(18,2)").alias("total"),
-        F.lit(None).cast("string").alias("numero_factura")), {"ignoreNullFields": "false"})
-    return checkouts.join(last_at, "cart_id").select(
-        F.col("cart_id").alias("seq"), F.lit(0).cast("bigint").alias("user_id"), "received_at",
-        payload.alias("payload"))
+        F.col("invoice_number").alias("numero_factura")), {"ignoreNullFields": "false"})
+    return checkouts.where(F.col("user_id").isNotNull()).select(
+        "seq", "user_id", "received_at", payload.alias("payload"))
 
 
 def cart_activity_summary(events: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from counterline.functions.checks import (failures, is_blank, parse_integer, parse_money,
                                           rule_failures)
-from counterline.functions.numbering import with_position
+from counterline.functions.numbering import materialize, with_position
 from counterline.sources.tables import distinct_seq
 
 PRICE_FIELDS = ("cost_price", "sale_price")
@@ -92,7 +92,12 @@ def _known_flag(df: DataFrame, stored: DataFrame, key: str) -> DataFrame:
 
 
 def _in_use_flag(df: DataFrame, children: DataFrame, child_key: str, key: str) -> DataFrame:
-    used = children.select(F.col(child_key).alias("_uid")).where(F.col("_uid").isNotNull()) \
+    """Marks rows whose record is to be deleted although ``children`` refer to
+    it. The few ids in question filter the children as they are scanned, so
+    the rest of them is never shuffled."""
+    asked = df.where((F.col("action") == "delete") & F.col(key).isNotNull()) \
+        .select(F.col(key).alias("_uid")).distinct()
+    used = children.select(F.col(child_key).alias("_uid")).join(asked, "_uid", "left_semi") \
         .distinct().withColumn("_in_use", F.lit(True))
     return df.join(used, df[key] == used["_uid"], "left").drop("_uid")
 
@@ -125,6 +130,8 @@ def _number_creates(judged: DataFrame, stored: DataFrame, key: str) -> DataFrame
 
 def _finish(judged: DataFrame, stored: DataFrame, key: str, update_cols: list[str],
             create_cols: dict[str, Column]) -> FormBatch:
+    # The outcomes, the new table and the quarantine are all made from it.
+    judged = materialize(judged, "judged-forms")
     numbered = _number_creates(judged, stored, key)
     judged = judged.join(numbered, "seq", "left")
     outcomes = judged.select(

@@ -63,10 +63,14 @@ def _is_one_object(payload: Column) -> Column:
 def parse_sale_requests(requests: DataFrame) -> DataFrame:
     """Typed requests, one per distinct seq, with the first reason that
     stops a request from being posted (NULL when it can be)."""
-    req = distinct_seq(requests)
+    return parse_payloads(distinct_seq(requests)).drop("payload")
+
+
+def parse_payloads(requests: DataFrame) -> DataFrame:
+    """The same for every row as it comes, with its payload. Works on streams."""
     keys = F.json_object_keys(F.col("payload"))
     raw = F.from_json(F.col("payload"), _RAW_PAYLOAD)
-    df = req.select("seq", "user_id", "received_at", keys.alias("_keys"), raw.alias("_p"),
+    df = requests.select("seq", "user_id", "received_at", "payload", keys.alias("_keys"), raw.alias("_p"),
                     _is_one_object(F.col("payload")).alias("_one"))
     is_object = F.col("_one")
     raw_items = F.transform(F.coalesce(F.col("_p.items"), F.array()),
@@ -79,7 +83,7 @@ def parse_sale_requests(requests: DataFrame) -> DataFrame:
     has_total = F.array_contains(F.col("_keys"), "total")
     total = F.when(~has_total, F.lit(0).cast("decimal(18,2)")).otherwise(_money_text(F.col("_p.total")))
     df = df.select(
-        "seq", "user_id", "received_at",
+        "seq", "user_id", "received_at", "payload",
         F.when(is_object, F.col("_p.cliente_id").try_cast("bigint")).alias("customer_id"),
         F.when(is_object, F.col("_p.numero_factura")).alias("invoice_number"),
         F.when(is_object, total).alias("total"),
@@ -124,35 +128,76 @@ def judge_requests(parsed: DataFrame, stored_invoices: DataFrame) -> DataFrame:
         .drop("_stored", "_first")
 
 
-def post_sale_requests(requests: DataFrame, headers: DataFrame, lines: DataFrame,
-                       products: DataFrame) -> Posting:
-    """Post a batch of raw submissions against the stored tables."""
-    judged = materialize(judge_requests(parse_sale_requests(requests), headers), "judged-requests")
+@dataclass
+class LastIds:
+    """Highest sale_id and line_id in use, as one-row columns or numbers."""
+    sale_id: Column
+    line_id: Column
+
+    @classmethod
+    def stored(cls, headers: DataFrame, lines: DataFrame) -> LastIds:
+        return cls(headers.agg(F.coalesce(F.max("sale_id"), F.lit(0))).scalar(),
+                   lines.agg(F.coalesce(F.max("line_id"), F.lit(0))).scalar())
+
+
+def record_sales(judged: DataFrame, last: LastIds, products: DataFrame) -> Posting:
+    """Turns judged requests (seq, user_id, received_at, customer_id,
+    invoice_number, total, items, reason and any further columns) into
+    outcomes, new rows and changed products; those refused are the quarantine.
+
+    ``judged`` is read several times, so it should be stored."""
     accepted = judged.where(F.col("reason").isNull())
-    base_sale = headers.agg(F.coalesce(F.max("sale_id"), F.lit(0))).scalar()
     numbered = with_position(accepted.select("seq"), [F.col("seq").asc()], name="_rank") \
-        .select("seq", (base_sale + F.col("_rank")).alias("sale_id"))
+        .select("seq", (last.sale_id + F.col("_rank")).alias("sale_id"))
     outcomes = judged.join(numbered, "seq", "left").select(
         "seq", F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
         .alias("outcome"), "reason", "sale_id", "invoice_number",
         F.when(F.col("reason").isNull(), F.size("items")).cast("int").alias("line_count"),
-        F.when(F.col("reason").isNull(), F.col("total")).alias("total"))
+        F.when(F.col("reason").isNull(), F.col("total").cast("decimal(18,2)")).alias("total"))
 
     posted = accepted.join(numbered, "seq")
     new_headers = posted.select(
-        "sale_id", "customer_id", "user_id", F.col("received_at").alias("sold_at"), "total",
+        "sale_id", "customer_id", "user_id", F.col("received_at").alias("sold_at"),
+        F.col("total").cast("decimal(18,2)").alias("total"),
         F.lit(COMPLETED).alias("status"), "invoice_number")
     items = posted.select("sale_id", F.posexplode("items").alias("_pos", "item"))
-    base_line = lines.agg(F.coalesce(F.max("line_id"), F.lit(0))).scalar()
     items = with_position(items, [F.col("sale_id").asc(), F.col("_pos").asc()], name="_rank")
     new_lines = items.select(
-        (base_line + F.col("_rank")).alias("line_id"), "sale_id",
+        (last.line_id + F.col("_rank")).alias("line_id"), "sale_id",
         F.col("item.product_id").alias("product_id"), F.col("item.quantity").alias("quantity"),
-        F.col("item.unit_price").alias("unit_price"), F.col("item.subtotal").alias("subtotal"))
+        F.col("item.unit_price").alias("unit_price"),
+        F.col("item.subtotal").cast("decimal(18,2)").alias("subtotal"))
     sold = new_lines.groupBy("product_id").agg(F.sum("quantity").alias("_sold"))
     cols = [(F.col("stock") - F.coalesce("_sold", F.lit(0))).alias("stock") if c == "stock"
             else F.col(c) for c in products.columns]
     new_products = products.join(sold, "product_id", "left").select(*cols)
-    quarantine = distinct_seq(requests).join(
-        judged.where(F.col("reason").isNotNull()).select("seq", "reason"), "seq")
-    return Posting(outcomes, new_headers, new_lines, new_products, quarantine)
+    return Posting(outcomes, new_headers, new_lines, new_products,
+                   judged.where(F.col("reason").isNotNull()))
+
+
+def post_sale_requests(requests: DataFrame, headers: DataFrame, lines: DataFrame,
+                       products: DataFrame) -> Posting:
+    """Post a batch of raw submissions against the stored tables."""
+    return post_judged(requests, judge_requests(parse_sale_requests(requests), headers),
+                       LastIds.stored(headers, lines), products)
+
+
+def post_judged(requests: DataFrame, judged: DataFrame, last: LastIds,
+                products: DataFrame) -> Posting:
+    """Post submissions whose acceptance is decided; the quarantine holds the
+    refused ones as received."""
+    posting = record_sales(materialize(judged, "judged-requests"), last, products)
+    posting.quarantine = distinct_seq(requests).join(posting.quarantine.select("seq", "reason"), "seq")
+    return posting
+
+
+def post_checkouts(checkouts: DataFrame, headers: DataFrame, lines: DataFrame,
+                   products: DataFrame) -> Posting:
+    """Post cart checkouts directly, in the order of their last action. A cart
+    without a form has no cashier and is refused; stock is not checked again."""
+    known = checkouts.withColumn("reason", F.when(F.col("user_id").isNull(), F.lit("no_user")))
+    judged = materialize(judge_requests(known, headers), "judged-checkouts")
+    posting = record_sales(judged, LastIds.stored(headers, lines), products)
+    posting.outcomes = posting.outcomes.join(judged.select("cart_id", "seq"), "seq") \
+        .select("cart_id", *posting.outcomes.columns)
+    return posting

@@ -76,3 +76,29 @@ def rows_containing(df: DataFrame, term: str, columns: list[str]) -> DataFrame:
     for c in columns:
         cond = cond | contains_ignore_case(F.col(c).cast("string"), term)
     return df.where(cond)
+
+
+def table_changes(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """One row that compares two versions of a table by ``key``: rows_before,
+    added, changed, removed, rows_after. NULL and empty text count as equal.
+    Only keys and 64-bit digests of the rows are shuffled."""
+    columns = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in before.columns if c != key]
+    version = lambda rows, old: rows.select(F.col(key).alias("key"), F.lit(old).alias("old"),
+                                            F.xxhash64(*columns).alias("digest"))
+    old, new = F.col("old"), ~F.col("old")
+    rows = version(before, True).unionAll(version(after, False)).groupBy("key").agg(
+        F.count_if(old).alias("before"), F.count_if(new).alias("after"),
+        F.max(F.when(old, F.col("digest"))).alias("was"), F.max(F.when(new, F.col("digest"))).alias("is"))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+    return rows.agg(total("before").alias("rows_before"), F.count_if(F.col("before") == 0).alias("added"),
+                    F.count_if(F.col("was") != F.col("is")).alias("changed"),
+                    F.count_if(F.col("after") == 0).alias("removed"), total("after").alias("rows_after"))
+
+
+def appended_changes(before: DataFrame, added: DataFrame) -> DataFrame:
+    """The same row for a table that only gains rows, without comparing it."""
+    count = lambda rows: rows.agg(F.count(F.lit(1))).scalar()
+    nothing = F.lit(0).cast("bigint")
+    return added.sparkSession.range(1).select(count(before).alias("rows_before"), count(added).alias("added")) \
+        .select("rows_before", "added", nothing.alias("changed"), nothing.alias("removed"),
+                (F.col("rows_before") + F.col("added")).alias("rows_after"))

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from counterline.functions.dates import calendar_day, on_days, time_of_day
+from counterline.functions.dates import calendar_day, local_time, on_days, time_of_day
 from counterline.functions.joins import left_join_nullable
 from counterline.functions.labels import is_low_stock
 from counterline.functions.money import average_cents, zero_money
@@ -60,12 +60,37 @@ def page_rows(ledger: DataFrame, page: int = 0, size: int = 25) -> DataFrame:
     return ledger.where((F.col("position") > lo) & (F.col("position") <= lo + size))
 
 
-def ledger_page(headers: DataFrame, customers: DataFrame, page: int = 0,
-                size: int = 25) -> DataFrame:
-    """One page of the sales list, early or deep. The sales are numbered
-    first, without customers; only the page's rows meet the customer table."""
-    columns = ["sale_id", "customer_id", "sold_at", "total", "status", "invoice_number"]
-    df = page_rows(with_position(headers.select(*columns), ledger_order()), page, size)
+def _days_of_page(headers: DataFrame, page: int, size: int) -> tuple[DataFrame, int]:
+    """The sales of those days that the page's rows fall on, newest first, and
+    the number of sales before them. Days are counted, one row each, and a page
+    touches at most ``size`` of them."""
+    days = headers.groupBy(calendar_day("sold_at").alias("day")).agg(F.count(F.lit(1)).alias("n"))
+    newest = Window.orderBy(F.col("day").desc_nulls_last())
+    days = days.withColumn("through", F.sum("n").over(newest))
+    before = F.col("through") - F.col("n")
+    touched = days.where((F.col("through") > page * size) & (before < (page + 1) * size)) \
+        .select("day", before.alias("before")).collect()
+    dated = [row.day for row in touched if row.day]
+    wanted = on_days("sold_at", min(dated), max(dated)) if dated else F.lit(False)
+    if len(dated) < len(touched):
+        wanted |= F.col("sold_at").isNull()
+    return headers.where(wanted), min((row.before for row in touched), default=0)
+
+
+def ledger_page(headers: DataFrame, customers: DataFrame, page: int = 0, size: int = 25,
+                order: list[Column] | None = None) -> DataFrame:
+    """One page of the sales list, early or deep, newest first or in another
+    ``order`` (sale_id breaks its ties). Newest first, only the sales of the
+    page's days are sorted; only the page's rows meet the customer table."""
+    if page < 0 or size <= 0:
+        raise ValueError("page must be >= 0 and size > 0")
+    rows = headers.select("sale_id", "customer_id", "sold_at", "total", "status", "invoice_number")
+    if order:
+        df = with_position(rows, [*order, F.col("sale_id").asc()])
+    else:
+        rows, before = _days_of_page(rows, page, size)
+        df = with_position(rows, ledger_order()).withColumn("position", F.col("position") + before)
+    df = page_rows(df, page, size)
     return with_customer_name(df, customers).select(
         "position", "sale_id", "sold_at", "customer_name", "total", "status", "invoice_number")
 
@@ -84,13 +109,14 @@ def _report_with_total(rows: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def period_sales_report(headers: DataFrame, customers: DataFrame, start: dt.date,
-                        end: dt.date) -> DataFrame:
-    """Sales whose calendar day is in [start, end], in time order, with
-    customer names and a closing TOTAL row."""
+                        end: dt.date, tz: str = "UTC") -> DataFrame:
+    """Sales whose calendar day, on the clock of ``tz``, is in [start, end], in
+    time order, with customer names and a closing TOTAL row."""
     if start > end:
         raise ValueError("start must not be after end")
-    sales = headers.where(on_days("sold_at", start, end)) \
-        .select("sale_id", "customer_id", "sold_at", "total", "invoice_number")
+    sales = headers.where(on_days("sold_at", start, end, tz)) \
+        .select("sale_id", "customer_id", local_time("sold_at", tz).alias("sold_at"), "total",
+                "invoice_number")
     sales = with_customer_name(sales, customers)
     sales = with_position(sales, time_order())
     columns = ["position", "sale_id", "invoice_number", "customer_name", "sold_at", "total",
@@ -98,10 +124,12 @@ def period_sales_report(headers: DataFrame, customers: DataFrame, start: dt.date
     return _report_with_total(sales, columns)
 
 
-def daily_sales_report(headers: DataFrame, customers: DataFrame, day: dt.date) -> DataFrame:
+def daily_sales_report(headers: DataFrame, customers: DataFrame, day: dt.date,
+                       tz: str = "UTC") -> DataFrame:
     """One day's sales in time order with time of day and a TOTAL row."""
-    sales = headers.where(on_days("sold_at", day, day)) \
-        .select("sale_id", "customer_id", "sold_at", "total", "invoice_number")
+    sales = headers.where(on_days("sold_at", day, day, tz)) \
+        .select("sale_id", "customer_id", local_time("sold_at", tz).alias("sold_at"), "total",
+                "invoice_number")
     sales = with_customer_name(sales, customers).withColumn("time_of_day", time_of_day("sold_at"))
     sales = with_position(sales, time_order())
     columns = ["position", "sale_id", "invoice_number", "customer_name", "sold_at",
@@ -109,13 +137,14 @@ def daily_sales_report(headers: DataFrame, customers: DataFrame, day: dt.date) -
     return _report_with_total(sales, columns)
 
 
-def daily_sales_summary(headers: DataFrame, day: dt.date | None = None) -> DataFrame:
+def daily_sales_summary(headers: DataFrame, day: dt.date | None = None,
+                        tz: str = "UTC") -> DataFrame:
     """Count, revenue and average sale per calendar day with sales; with
     ``day``, exactly one row for that day (zeros when it had none)."""
     dated = headers.where(F.col("sold_at").isNotNull())
     if day is not None:
-        dated = dated.where(on_days("sold_at", day, day))
-    per_day = dated.groupBy(calendar_day("sold_at").alias("day")).agg(
+        dated = dated.where(on_days("sold_at", day, day, tz))
+    per_day = dated.groupBy(calendar_day("sold_at", tz).alias("day")).agg(
         F.count(F.lit(1)).alias("sale_count"), F.sum("total").alias("revenue"))
     if day is not None:
         spark = headers.sparkSession
@@ -129,11 +158,12 @@ def daily_sales_summary(headers: DataFrame, day: dt.date | None = None) -> DataF
                                F.lit(0).cast("decimal(18,2)")))
 
 
-def period_summary(headers: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+def period_summary(headers: DataFrame, start: dt.date, end: dt.date,
+                   tz: str = "UTC") -> DataFrame:
     """One row for [start, end]: sale count, revenue, average, day count."""
     if start > end:
         raise ValueError("start must not be after end")
-    agg = headers.where(on_days("sold_at", start, end)).agg(
+    agg = headers.where(on_days("sold_at", start, end, tz)).agg(
         F.count(F.lit(1)).alias("sale_count"), F.sum("total").alias("revenue"))
     return agg.select(
         F.lit(start).alias("start"), F.lit(end).alias("end"),
@@ -145,11 +175,11 @@ def period_summary(headers: DataFrame, start: dt.date, end: dt.date) -> DataFram
 
 
 def dashboard_kpis(headers: DataFrame, products: DataFrame, customers: DataFrame,
-                   day: dt.date, shown: int = 5) -> DataFrame:
+                   day: dt.date, shown: int = 5, tz: str = "UTC") -> DataFrame:
     """The dashboard's one row of headline figures for ``day``. Each figure
     is a global aggregate; the product and customer figures enter the day's
     aggregate as scalar subqueries, each computed once."""
-    today = headers.where(on_days("sold_at", day, day))
+    today = headers.where(on_days("sold_at", day, day, tz))
     stock = products.agg(F.struct(F.count(F.lit(1)).alias("products"),
                                   F.count_if(is_low_stock()).alias("low"))).scalar()
     row = today.agg(F.count(F.lit(1)).alias("sales_today"),
@@ -174,14 +204,15 @@ def latest_sales(headers: DataFrame, customers: DataFrame, n: int = 5) -> DataFr
     return df.select("position", "sale_id", "sold_at", "total", "customer_name", "invoice_number")
 
 
-def number_daily_sales(headers: DataFrame, day: dt.date | None = None) -> DataFrame:
+def number_daily_sales(headers: DataFrame, day: dt.date | None = None,
+                       tz: str = "UTC") -> DataFrame:
     """1-based position of each dated sale within its calendar day."""
     dated = headers.where(F.col("sold_at").isNotNull())
     if day is not None:
-        dated = dated.where(on_days("sold_at", day, day))
-    dated = dated.select("sale_id", "sold_at", calendar_day("sold_at").alias("day"))
+        dated = dated.where(on_days("sold_at", day, day, tz))
+    dated = dated.select("sale_id", "sold_at", calendar_day("sold_at", tz).alias("day"))
     df = with_position(dated, time_order(), partition_by=("day",))
-    return df.select("sale_id", "day", "position", time_of_day("sold_at").alias("time_of_day"))
+    return df.select("sale_id", "day", "position", time_of_day("sold_at", tz).alias("time_of_day"))
 
 
 def hourly_sales_profile(headers: DataFrame) -> DataFrame:
@@ -230,6 +261,27 @@ def formatted_sales_ledger(headers: DataFrame, customers: DataFrame,
 VOIDED = "anulada"
 
 
+def is_voided() -> Column:
+    return F.coalesce(F.lower(F.trim(F.col("status"))) == VOIDED, F.lit(False))
+
+
+def close_register_days(headers: DataFrame, staff: DataFrame, tz: str = "-04:00") -> DataFrame:
+    """Per day on the store's clock and cashier: sales, takings, voided sales
+    and their amount, first and last sale. Undated sales are left out. Sales are
+    summed before they meet the staff table."""
+    local = headers.where(F.col("sold_at").isNotNull()).select(
+        "user_id", "total", is_voided().alias("voided"), local_time("sold_at", tz).alias("at"))
+    amount = lambda rows: F.coalesce(F.sum(F.when(rows, F.col("total"))), zero_money()) \
+        .cast("decimal(28,2)")
+    days = local.groupBy(F.to_date("at").alias("day"), "user_id").agg(
+        F.count(F.lit(1)).alias("sale_count"), amount(~F.col("voided")).alias("takings"),
+        F.count_if("voided").alias("voided_count"), amount(F.col("voided")).alias("voided_amount"),
+        F.min("at").alias("first_sale"), F.max("at").alias("last_sale"))
+    return days.join(staff.select("user_id", "name"), "user_id", "left").select(
+        "day", "user_id", "name", "sale_count", "takings", "voided_count", "voided_amount",
+        "first_sale", "last_sale")
+
+
 def voided_sales_by_staff(headers: DataFrame, staff: DataFrame) -> DataFrame:
     """Per user_id on the sales: all sales, voided sales and their amount,
     and the voided share, for loss control at the counter. Status variants

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from counterline.operators import carts as ops
+from counterline.operators import posting as posting_ops
 from counterline.plans.common import deliver, job_output, tables
+from counterline.plans.posting import write_posting
 from counterline.sources.tables import table_path
 from counterline.sources.writers import write_table
 
@@ -110,15 +113,20 @@ FROM numbered n JOIN products p ON p.product_id = n.product_id
 
 def checkout_carts(spark: SparkSession, path: str, out_dir: str | None = None,
                    write_file: bool = True) -> DataFrame:
-    """Sale requests from carts; also written in the raw sale submission
-    shape so the sale posting job can read them."""
+    """Sale requests from carts; those with a cashier are also written in the
+    raw sale submission shape, so that the sale posting job can read them, the
+    others as quarantine."""
     t = tables(spark, path)
-    result = ops.checkout_carts(t.cart_events, t.products)
+    result = ops.checkout_carts(t.cart_events, t.get("carts"), t.products)
     if not write_file:
         return result
-    return deliver(result, "checkout_carts", lambda rows: write_table(
-        ops.checkout_requests(rows, t.cart_events),
-        table_path(job_output(spark, "checkout_carts", out_dir), "sale_requests")))
+
+    def write(rows: DataFrame) -> None:
+        out = job_output(spark, "checkout_carts", out_dir)
+        write_table(ops.checkout_requests(rows), table_path(out, "sale_requests"))
+        write_table(rows.where("user_id IS NULL").withColumn("reason", F.lit("no_user")),
+                    out + "/quarantine")
+    return deliver(result, "checkout_carts", write)
 
 
 CHECKOUT_CARTS_SQL = f"""
@@ -133,12 +141,50 @@ numbered AS (
          CAST(quantity * unit_price AS DECIMAL(38,2)) AS subtotal,
          row_number() OVER (PARTITION BY cart_id ORDER BY entry_seq) AS position
   FROM lines)
-SELECT cart_id,
+SELECT n.cart_id, l.seq, l.received_at, c.user_id, c.customer_id, c.invoice_number,
        list({{'product_id': product_id, 'quantity': quantity, 'unit_price': unit_price,
               'subtotal': subtotal}} ORDER BY position) AS items,
        CAST(count(*) AS INTEGER) AS item_count, CAST(sum(quantity) AS BIGINT) AS unit_count,
        CAST(round(sum(subtotal), 2) AS DECIMAL(38,2)) AS total
-FROM numbered GROUP BY cart_id
+FROM numbered n
+JOIN (SELECT cart_id, max(seq) AS seq, arg_max(event_at, seq) AS received_at
+      FROM cart_events GROUP BY cart_id) l ON l.cart_id = n.cart_id
+LEFT JOIN carts c ON c.cart_id = n.cart_id
+GROUP BY ALL
+"""
+
+
+def post_cart_sales(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Checks out every cart and posts the sales in the same run: writes the
+    new sale_headers and sale_details rows, the products with reduced stock and
+    the refused carts, and returns one outcome per cart."""
+    t = tables(spark, path)
+    checkouts = ops.checkout_carts(t.cart_events, t.get("carts"), t.products)
+    posting = posting_ops.post_checkouts(checkouts, t.sale_headers, t.sale_details, t.products)
+    return write_posting(posting, job_output(spark, "post_cart_sales", out_dir))
+
+
+POST_CART_SALES_SQL = f"""
+WITH q AS ({CHECKOUT_CARTS_SQL}),
+stored AS (SELECT DISTINCT invoice_number FROM sale_headers WHERE invoice_number IS NOT NULL),
+firsts AS (SELECT invoice_number, min(seq) AS first_seq FROM q
+           WHERE user_id IS NOT NULL AND invoice_number IS NOT NULL
+             AND invoice_number NOT IN (SELECT invoice_number FROM stored)
+           GROUP BY invoice_number),
+judged AS (
+  SELECT q.*, CASE WHEN user_id IS NULL THEN 'no_user'
+                   WHEN invoice_number IS NOT NULL AND (
+                     invoice_number IN (SELECT invoice_number FROM stored)
+                     OR seq <> (SELECT first_seq FROM firsts f WHERE f.invoice_number = q.invoice_number))
+                   THEN 'duplicate_invoice' END AS reason
+  FROM q),
+numbered AS (SELECT seq, (SELECT coalesce(max(sale_id), 0) FROM sale_headers)
+                         + row_number() OVER (ORDER BY seq) AS sale_id
+             FROM judged WHERE reason IS NULL)
+SELECT j.cart_id, j.seq, CASE WHEN reason IS NULL THEN 'accepted' ELSE 'rejected' END AS outcome,
+       reason, n.sale_id, invoice_number, CASE WHEN reason IS NULL THEN item_count END AS line_count,
+       CASE WHEN reason IS NULL THEN CAST(total AS DECIMAL(18,2)) END AS total
+FROM judged j LEFT JOIN numbered n ON n.seq = j.seq
 """
 
 

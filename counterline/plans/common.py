@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from counterline.functions.dates import calendar_day
 from counterline.functions.numbering import materialize
 from counterline.session import new_output_dir
 from counterline.sources.tables import StoreTables
@@ -23,10 +24,10 @@ def latest_sale_time(headers: DataFrame) -> dt.datetime | None:
     return row["m"] if row else None
 
 
-def latest_sale_day(headers: DataFrame) -> dt.date:
+def latest_sale_day(headers: DataFrame, tz: str = "UTC") -> dt.date:
     """Default report day: the latest calendar day with a dated sale."""
-    last = latest_sale_time(headers)
-    return last.date() if last else dt.date(1970, 1, 1)
+    last = headers.agg(F.max("sold_at").alias("last")).select(calendar_day("last", tz)).first()[0]
+    return last or dt.date(1970, 1, 1)
 
 
 def job_output(spark: SparkSession, job: str, out_dir: str | None) -> str:

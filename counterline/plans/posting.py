@@ -9,11 +9,11 @@ stock, the quarantine of refused submissions, and the per-request outcomes.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from counterline.functions.numbering import materialize
 from counterline.operators import posting as ops
 from counterline.plans.common import job_output, tables
+from counterline.sources.tables import SALE_MONTH, with_sale_month
 from counterline.sources.writers import write_table
 
 
@@ -64,6 +64,19 @@ FROM p
 PARSE_SALE_REQUESTS_SQL = _PARSED_SQL
 
 
+def write_posting(posting: ops.Posting, out: str) -> DataFrame:
+    """Write everything a posting run changes under ``out`` and return its
+    stored outcomes."""
+    write_table(posting.outcomes, out + "/outcomes")
+    write_table(with_sale_month(posting.new_headers), out + "/sale_headers_added",
+                partition_by=[SALE_MONTH])
+    write_table(posting.new_lines, out + "/sale_details_added")
+    write_table(posting.products, out + "/products")
+    write_table(posting.quarantine, out + "/quarantine")
+    return posting.outcomes.sparkSession.read.schema(posting.outcomes.schema) \
+        .parquet(out + "/outcomes")
+
+
 def post_sale_requests(spark: SparkSession, path: str, out_dir: str | None = None,
                        write_files: bool = True) -> DataFrame:
     """Post every distinct submission; returns one outcome row per seq."""
@@ -71,15 +84,7 @@ def post_sale_requests(spark: SparkSession, path: str, out_dir: str | None = Non
     posting = ops.post_sale_requests(t.sale_requests, t.sale_headers, t.sale_details, t.products)
     if not write_files:
         return materialize(posting.outcomes, "posting-outcomes")
-    out = job_output(spark, "post_sale_requests", out_dir)
-    write_table(posting.outcomes, out + "/outcomes")
-    write_table(posting.new_headers.withColumn(
-        "sale_month", F.date_format("sold_at", "yyyy-MM")), out + "/sale_headers_added",
-        partition_by=["sale_month"])
-    write_table(posting.new_lines, out + "/sale_details_added")
-    write_table(posting.products, out + "/products")
-    write_table(posting.quarantine, out + "/quarantine")
-    return spark.read.schema(posting.outcomes.schema).parquet(out + "/outcomes")
+    return write_posting(posting, job_output(spark, "post_sale_requests", out_dir))
 
 
 POST_SALE_REQUESTS_SQL = f"""

@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from counterline.functions.dates import as_date
+from counterline.functions.dates import as_date, day_bounds
 from counterline.operators import sales as ops
 from counterline.plans.common import LATEST_DAY_SQL, deliver, job_output, latest_sale_day, tables
 from counterline.sources.writers import display_timestamp, write_report_csv
@@ -36,9 +36,24 @@ FROM sale_headers h LEFT JOIN customers c ON h.customer_id = c.customer_id
 """
 
 
-def page_rows(spark: SparkSession, path: str, page: int = 0, size: int = 25) -> DataFrame:
+def page_rows(spark: SparkSession, path: str, page: int = 0, size: int = 25,
+              order: str | None = None) -> DataFrame:
+    """One page of the sales list, newest first or by ``order``, SQL sort
+    expressions such as ``total DESC``."""
     t = tables(spark, path)
-    return ops.ledger_page(t.sale_headers, t.customers, page, size)
+    return ops.ledger_page(t.sale_headers, t.customers, page, size, sort_columns(order))
+
+
+def sort_columns(order: str | None) -> list[Column]:
+    """Columns of a comma-separated list of names, each with ASC or DESC after it
+    if wanted. NULLs come last."""
+    columns = []
+    for name, *direction in (part.split() for part in (order or "").split(",") if part.strip()):
+        if [d.upper() for d in direction] not in ([], ["ASC"], ["DESC"]):
+            raise ValueError(f"cannot sort by {name} {' '.join(direction)}")
+        descending = [d.upper() for d in direction] == ["DESC"]
+        columns.append(F.col(name).desc_nulls_last() if descending else F.col(name).asc_nulls_last())
+    return columns
 
 
 PAGE_ROWS_SQL = f"""
@@ -46,18 +61,20 @@ SELECT * FROM ({SALES_LEDGER_SQL}) WHERE position > 0 AND position <= 25
 """
 
 
-def _day_or_latest(t, day) -> dt.date:
-    return as_date(day) if day is not None else latest_sale_day(t.sale_headers)
+def _day_or_latest(t, day, tz: str = "UTC") -> dt.date:
+    return as_date(day) if day is not None else latest_sale_day(t.sale_headers, tz)
 
 
 def daily_sales_report(spark: SparkSession, path: str, day: dt.date | str | None = None,
                        out_dir: str | None = None, write_file: bool = True,
-                       single_file: bool = False) -> DataFrame:
+                       single_file: bool = False, tz: str = "UTC") -> DataFrame:
     """One day's sales with a TOTAL row; also written as the daily CSV
     report (ID, invoice, customer, time, total) with the TOTAL row last.
     The report is written as sorted part files, or as one file on request."""
     t = tables(spark, path)
-    result = ops.daily_sales_report(t.sale_headers, t.customers, _day_or_latest(t, day))
+    day_d = _day_or_latest(t, day, tz)
+    result = ops.daily_sales_report(t.sales_between(*day_bounds(day_d, day_d, tz)), t.customers,
+                                    day_d, tz)
     if not write_file:
         return result
     return deliver(result, "daily_sales_report", lambda rows: write_report_csv(
@@ -94,8 +111,8 @@ DAILY_SALES_REPORT_SQL = (
     + _TOTAL_ROW_SQL.format(extra="NULL,", start=LATEST_DAY_SQL, end=LATEST_DAY_SQL))
 
 
-def _period(t, start, end) -> tuple[dt.date, dt.date]:
-    end_d = as_date(end) if end is not None else latest_sale_day(t.sale_headers)
+def _period(t, start, end, tz: str = "UTC") -> tuple[dt.date, dt.date]:
+    end_d = _day_or_latest(t, end, tz)
     start_d = as_date(start) if start is not None else end_d - dt.timedelta(days=30)
     if start_d > end_d:
         raise ValueError("start must not be after end")
@@ -104,12 +121,14 @@ def _period(t, start, end) -> tuple[dt.date, dt.date]:
 
 def period_sales_report(spark: SparkSession, path: str, start: dt.date | str | None = None,
                         end: dt.date | str | None = None, out_dir: str | None = None,
-                        write_file: bool = True, single_file: bool = False) -> DataFrame:
+                        write_file: bool = True, single_file: bool = False,
+                        tz: str = "UTC") -> DataFrame:
     """Sales of an inclusive date range with a TOTAL row; also written as the
     period CSV report. A start after the end is refused before any work."""
     t = tables(spark, path)
-    start_d, end_d = _period(t, start, end)
-    result = ops.period_sales_report(t.sale_headers, t.customers, start_d, end_d)
+    start_d, end_d = _period(t, start, end, tz)
+    result = ops.period_sales_report(t.sales_between(*day_bounds(start_d, end_d, tz)), t.customers,
+                                     start_d, end_d, tz)
     if not write_file:
         return result
     return deliver(result, "period_sales_report", lambda rows: write_report_csv(
@@ -129,9 +148,9 @@ PERIOD_SALES_REPORT_SQL = (
 
 
 def daily_sales_summary(spark: SparkSession, path: str,
-                        day: dt.date | str | None = None) -> DataFrame:
+                        day: dt.date | str | None = None, tz: str = "UTC") -> DataFrame:
     t = tables(spark, path)
-    return ops.daily_sales_summary(t.sale_headers, as_date(day) if day is not None else None)
+    return ops.daily_sales_summary(t.sale_headers, as_date(day) if day is not None else None, tz)
 
 
 def _avg_sql(total: str, count: str) -> str:
@@ -150,10 +169,10 @@ FROM sale_headers WHERE sold_at IS NOT NULL GROUP BY 1
 
 
 def period_summary(spark: SparkSession, path: str, start: dt.date | str | None = None,
-                   end: dt.date | str | None = None) -> DataFrame:
+                   end: dt.date | str | None = None, tz: str = "UTC") -> DataFrame:
     t = tables(spark, path)
-    start_d, end_d = _period(t, start, end)
-    return ops.period_summary(t.sale_headers, start_d, end_d)
+    start_d, end_d = _period(t, start, end, tz)
+    return ops.period_summary(t.sales_between(*day_bounds(start_d, end_d, tz)), start_d, end_d, tz)
 
 
 PERIOD_SUMMARY_SQL = f"""
@@ -166,9 +185,12 @@ WHERE CAST(sold_at AS DATE) BETWEEN {_PERIOD_START_SQL} AND {LATEST_DAY_SQL}
 """
 
 
-def dashboard_kpis(spark: SparkSession, path: str, day: dt.date | str | None = None) -> DataFrame:
+def dashboard_kpis(spark: SparkSession, path: str, day: dt.date | str | None = None,
+                   tz: str = "UTC") -> DataFrame:
     t = tables(spark, path)
-    return ops.dashboard_kpis(t.sale_headers, t.products, t.customers, _day_or_latest(t, day))
+    day_d = _day_or_latest(t, day, tz)
+    return ops.dashboard_kpis(t.sales_between(*day_bounds(day_d, day_d, tz)), t.products,
+                              t.customers, day_d, tz=tz)
 
 
 DASHBOARD_KPIS_SQL = f"""
@@ -198,9 +220,9 @@ ORDER BY h.sold_at DESC NULLS LAST, h.sale_id LIMIT 5
 
 
 def number_daily_sales(spark: SparkSession, path: str,
-                       day: dt.date | str | None = None) -> DataFrame:
+                       day: dt.date | str | None = None, tz: str = "UTC") -> DataFrame:
     t = tables(spark, path)
-    return ops.number_daily_sales(t.sale_headers, as_date(day) if day is not None else None)
+    return ops.number_daily_sales(t.sale_headers, as_date(day) if day is not None else None, tz)
 
 
 NUMBER_DAILY_SALES_SQL = """
@@ -254,3 +276,24 @@ FROM (SELECT user_id, count(*) AS sales,
       FROM sale_headers GROUP BY user_id) h
 LEFT JOIN staff s ON s.user_id = h.user_id
 """
+
+
+def close_register_days(spark: SparkSession, path: str, tz: str = "-04:00") -> DataFrame:
+    """Every cashier's day on the store's clock, to count the drawer against."""
+    t = tables(spark, path)
+    return ops.close_register_days(t.sale_headers, t.staff, tz)
+
+
+CLOSE_REGISTER_DAYS_SQL = """
+WITH s AS (SELECT user_id, total, sold_at - INTERVAL 4 HOUR AS local_at,
+                  coalesce(lower(trim(status)) = 'anulada', false) AS voided
+           FROM sale_headers WHERE sold_at IS NOT NULL)
+SELECT d.day, d.user_id, t.name, sale_count, takings, voided_count, voided_amount, first_sale, last_sale
+FROM (SELECT CAST(local_at AS DATE) AS day, user_id, count(*) AS sale_count,
+             CAST(coalesce(sum(total) FILTER (WHERE NOT voided), 0) AS DECIMAL(28,2)) AS takings,
+             count(*) FILTER (WHERE voided) AS voided_count,
+             CAST(coalesce(sum(total) FILTER (WHERE voided), 0) AS DECIMAL(28,2)) AS voided_amount,
+             min(local_at) AS first_sale, max(local_at) AS last_sale
+      FROM s GROUP BY ALL) d
+LEFT JOIN staff t ON t.user_id = d.user_id
+"""

@@ -109,7 +109,8 @@ def stream_post_sale_requests(spark: SparkSession, path: str,
     t = tables(spark, path)
     ckpt, out = _folders(spark, "stream_post_sale_requests", out_dir)
     _finish(jobs.run_sale_posting(spark, stream_table(spark, path, "sale_requests"),
-                                  t.sale_headers, t.sale_details, t.products, out, ckpt))
+                                  stream_table(spark, path, "sale_headers"), t.sale_headers,
+                                  t.sale_details, t.products, out, ckpt))
     write_table(jobs.posted_products(spark, out, t.products), table_path(out, "products"))
     result = jobs.posted_outcomes(spark, out)
     return result if result is not None else spark.createDataFrame(

@@ -43,6 +43,9 @@ SALE_DETAILS = _schema(("line_id", LONG), ("sale_id", LONG), ("product_id", LONG
 CART_EVENTS = _schema(("cart_id", LONG), ("seq", LONG), ("op", STR), ("product_id", LONG),
                       ("quantity", LONG), ("unit_price", MONEY), ("event_at", TS))
 
+CARTS = _schema(("cart_id", LONG), ("user_id", LONG), ("customer_id", LONG),
+                ("invoice_number", STR))
+
 SALE_REQUESTS = _schema(("seq", LONG), ("user_id", LONG), ("received_at", TS),
                         ("payload", STR))
 
@@ -71,6 +74,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "sale_headers": SALE_HEADERS,
     "sale_details": SALE_DETAILS,
     "cart_events": CART_EVENTS,
+    "carts": CARTS,
     "sale_requests": SALE_REQUESTS,
     "product_forms": PRODUCT_FORMS,
     "customer_forms": CUSTOMER_FORMS,

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from counterline.sources.tables import SALE_MONTH, with_sale_month
+
 NTZ_TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 REPORT_CSV_OPTIONS = {
@@ -134,13 +136,11 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 def write_store_tables(frames: dict[str, DataFrame], root: str) -> str:
     """Persist a set of store tables under a new folder ``root`` as
     ``<root>/<name>.parquet``; sale_headers is partitioned by the month of
-    sale (``sale_month``, yyyy-MM) so date-bounded reports prune whole
-    months."""
+    sale, so that jobs over a period open only its months."""
     for name, df in frames.items():
         target = f"{root.rstrip('/')}/{name}.parquet"
         if name == "sale_headers":
-            write_table(df.withColumn("sale_month", F.date_format("sold_at", "yyyy-MM")), target,
-                        partition_by=["sale_month"])
+            write_table(with_sale_month(df), target, partition_by=[SALE_MONTH])
         else:
             write_table(df, target)
     return root

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from counterline.functions.numbering import top_n
+from counterline.functions.numbering import materialize, top_n
 from counterline.operators import posting as posting_ops
 from counterline.operators.catalog import with_category_name
 from counterline.operators.inventory import stock_alerts
@@ -241,29 +241,90 @@ def current_carts(spark: SparkSession, out: str) -> DataFrame | None:
 
 # ---------------------------------------------------------------- sale posting
 
-def run_sale_posting(spark: SparkSession, requests: DataFrame, headers: DataFrame,
-                     lines: DataFrame, products: DataFrame, out: str, checkpoint: str,
-                     trigger: Trigger = Trigger()):
-    """Posts each micro-batch against the stored tables plus everything the
-    earlier batches appended, with the batch job's rules. Seqs already
-    judged in an earlier batch are redelivered copies and are skipped."""
+_CLAIM = T.StructType([T.StructField(n, t) for n, t in (
+    ("seq", T.LongType()), ("user_id", T.StringType()), ("received_at", T.StringType()),
+    ("payload", T.StringType()), ("taken", T.BooleanType()))])
+_CLAIM_STATE = T.StructType([T.StructField("taken", T.BooleanType()),
+                             T.StructField("last_seq", T.LongType())])
+
+
+STORED = -(1 << 63)        # stands for the seq of sales that were on record before
+
+
+def _invoice_keeper(columns: list[str]):
+    """The state function of one invoice number, as a closure so that it
+    travels to the Python workers by value."""
+
+    def _keep_invoice(key, batches, state):
+        """Says of each new request whether its number was taken before it.
+        Requests at or below the last seq are redelivered copies."""
+        import pandas as pd
+        taken, last_seq = state.get if state.exists else (False, STORED)
+        rows = pd.concat(list(batches), ignore_index=True)
+        taken = taken or bool((rows["seq"] == STORED).any())
+        new = rows[rows["seq"] > last_seq].drop_duplicates("seq").sort_values("seq")
+        earlier = new["open"].cumsum() - new["open"]
+        new["taken"] = taken | (earlier > 0)
+        state.update((taken or bool(new["open"].any()), int(new["seq"].max() if len(new) else last_seq)))
+        yield new[columns]
+
+    return _keep_invoice
+
+
+def judged_stream(requests: DataFrame, stored_sales: DataFrame) -> DataFrame:
+    """Streamed requests, each once, with ``taken``: whether a stored sale or an
+    earlier accepted request holds their invoice number. The numbers are state
+    kept by number, so no batch looks them up in the sales on record."""
+    parsed = posting_ops.parse_payloads(requests)
+    # Requests without a number have a key of their own, which no number equals.
+    number = F.coalesce(F.concat(F.lit("="), "invoice_number"), F.col("seq").cast("string"))
+    asked = parsed.select(number.alias("number"), "seq", F.col("user_id").cast("string"),
+                          F.col("received_at").cast("string"), "payload",
+                          F.col("reason").isNull().alias("open"))
+    nothing = F.lit(None).cast("string")
+    held = stored_sales.where(F.col("invoice_number").isNotNull()).select(
+        F.concat(F.lit("="), "invoice_number").alias("number"), F.lit(STORED).alias("seq"),
+        nothing.alias("user_id"), nothing.alias("received_at"), nothing.alias("payload"),
+        F.lit(False).alias("open"))
+    return asked.unionByName(held).groupBy("number").applyInPandasWithState(
+        _invoice_keeper(_CLAIM.names), _CLAIM, _CLAIM_STATE, "append", GroupStateTimeout.NoTimeout)
+
+
+def run_sale_posting(spark: SparkSession, requests: DataFrame, stored_sales: DataFrame,
+                     headers: DataFrame, lines: DataFrame, products: DataFrame, out: str,
+                     checkpoint: str, trigger: Trigger = Trigger()):
+    """Posts each micro-batch with the batch job's rules.
+
+    ``stored_sales`` is sale_headers as a stream: its invoice numbers enter the
+    state when the query first starts. ``headers`` and ``lines`` are read in the
+    first micro-batch only, for the highest ids; later ones go on from the ids
+    that the one before wrote.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        prior = read_batches(spark, f"{out}/outcomes", before=batch_id)
-        added_h = read_batches(spark, f"{out}/sale_headers_added", before=batch_id)
-        added_l = read_batches(spark, f"{out}/sale_details_added", before=batch_id)
-        fresh = batch if prior is None else batch.join(prior.select("seq"), "seq", "left_anti")
-        cur_headers = headers if added_h is None else \
-            headers.unionByName(added_h.drop("batch_id"))
-        cur_lines = lines if added_l is None else lines.unionByName(added_l.drop("batch_id"))
-        posting = posting_ops.post_sale_requests(fresh, cur_headers, cur_lines, products)
+        if batch_id:
+            ids = spark.read.parquet(batch_path(f"{out}/last_ids", batch_id - 1)).first()
+            last = posting_ops.LastIds(F.lit(ids.sale_id), F.lit(ids.line_id))
+        else:
+            last = posting_ops.LastIds.stored(headers, lines)
+        rows = materialize(batch, "new-requests")
+        raw = rows.select("seq", F.col("user_id").cast("bigint"),
+                          F.col("received_at").cast("timestamp_ntz"), "payload")
+        judged = posting_ops.parse_sale_requests(raw).join(rows.select("seq", "taken"), "seq") \
+            .withColumn("reason", F.coalesce("reason", F.when(F.col("taken"), F.lit("duplicate_invoice")))) \
+            .drop("taken")
+        posting = posting_ops.post_judged(raw, judged, last, products)
         write_batch(posting.outcomes, f"{out}/outcomes", batch_id)
         write_batch(posting.new_headers, f"{out}/sale_headers_added", batch_id)
         write_batch(posting.new_lines, f"{out}/sale_details_added", batch_id)
         write_batch(posting.quarantine, f"{out}/quarantine", batch_id)
-        sold = spark.read.parquet(batch_path(f"{out}/sale_details_added", batch_id)) \
-            .groupBy("product_id").agg(F.sum("quantity").alias("sold"))
-        write_batch(sold, f"{out}/stock_changes", batch_id)
-    writer = requests.writeStream.queryName(_query_name("sale_posting")) \
+        added = spark.read.parquet(batch_path(f"{out}/sale_details_added", batch_id))
+        write_batch(added.groupBy("product_id").agg(F.sum("quantity").alias("sold")),
+                    f"{out}/stock_changes", batch_id)
+        highest = added.agg(F.max("sale_id").alias("s"), F.max("line_id").alias("l"))
+        write_batch(highest.select(F.coalesce("s", last.sale_id).alias("sale_id"),
+                                   F.coalesce("l", last.line_id).alias("line_id")),
+                    f"{out}/last_ids", batch_id)
+    writer = judged_stream(requests, stored_sales).writeStream.queryName(_query_name("sale_posting")) \
         .option("checkpointLocation", checkpoint).foreachBatch(handle)
     return trigger.apply(writer).start()
 

@@ -116,7 +116,8 @@ def test_checkout_matches_sequential_model(spark):
     want = {}
     for (cart, pid), (pos, qty, price, sub) in lines.items():
         want.setdefault(cart, []).append((pos, pid, qty, price, sub))
-    got = carts.checkout_carts(spark.createDataFrame(events, S.CART_EVENTS), products).collect()
+    forms = spark.createDataFrame([(10, 7, None, "F-1"), (99, 7, 5, None)], S.CARTS)
+    got = carts.checkout_carts(spark.createDataFrame(events, S.CART_EVENTS), forms, products).collect()
     assert {r.cart_id for r in got} == set(want)
     for r in got:
         items = sorted(want[r.cart_id])
@@ -124,3 +125,5 @@ def test_checkout_matches_sequential_model(spark):
             [(pid, qty, price, sub) for _, pid, qty, price, sub in items]
         assert r.item_count == len(items) and r.unit_count == sum(i[2] for i in items)
         assert r.total == sum(i[4] for i in items)
+        assert r.seq == max(e[1] for e in events if e[0] == r.cart_id)
+        assert (r.user_id, r.invoice_number) == ((7, "F-1") if r.cart_id == 10 else (None, None))

@@ -15,6 +15,7 @@ from counterline.operators import carts, inventory, posting, rankings, sales
 from counterline.sources import schemas as S
 from counterline.sources.tables import read_table
 from counterline.streaming import jobs
+from counterline.streaming.sources import stream_table
 from compare import spark_rows
 from conftest import sf_dir
 
@@ -126,9 +127,10 @@ def test_sale_posting_equal_batch(spark):
     lines = read_table(spark, DATA, "sale_details")
     products = read_table(spark, DATA, "products")
     root = tempfile.mkdtemp(prefix="posting-")
+    stored = stream_table(spark, DATA, "sale_headers")
     _twice(spark, "sale_requests", "seq",
-                 lambda s, c, o: jobs.run_sale_posting(spark, s, headers, lines, products,
-                                                       os.path.join(root, "posted"), c))
+           lambda s, c, o: jobs.run_sale_posting(spark, s, stored, headers, lines, products,
+                                                 os.path.join(root, "posted"), c))
     batch = posting.post_sale_requests(read_table(spark, DATA, "sale_requests"), headers, lines,
                                        products)
     posted = os.path.join(root, "posted")
