@@ -8,6 +8,7 @@ outside an article element every shared line is deleted.
 
 from __future__ import annotations
 
+import re
 from html.parser import HTMLParser
 from itertools import groupby
 from typing import NamedTuple
@@ -24,6 +25,9 @@ BLOCKS = frozenset("""address article aside blockquote body caption dd details d
 HIDDEN = frozenset("""button canvas datalist head iframe noscript object script select style svg
     template textarea title""".split())
 # Elements, and whole names in class, id or role, that mark what surrounds an article.
+HEAD_CONTENT = frozenset("base head link meta noscript script style template title".split())
+# Names of comment threads: comments, comment-12, comments-area, post_comments.
+COMMENTS = re.compile(r"comments?(?![a-z])|.*[-_]comments?$")
 SURROUNDINGS = frozenset("nav footer aside form dialog menu".split())
 SURROUNDING_NAMES = frozenset("""ad ads advert advertisement advertising adverts alert banner
     breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies disqus footer gdpr
@@ -40,6 +44,7 @@ class Line(NamedTuple):
     text: str
     article: int              # which article it stands in, 0 for none
     within: tuple[int, ...]   # the elements around it that are marked as surroundings
+    # and hold neither an article nor its heading
     block: int                # a marked element can split a block into several lines
 
 
@@ -52,6 +57,8 @@ class PageLines(HTMLParser):
         self.parts: list[str] = []
         self.open: list[tuple[str, bool, bool]] = []     # elements that matter: hidden, marked
         self.within: tuple[int, ...] = ()
+        self.threads: set[int] = set()                   # marked elements that hold comments
+        self.wrappers: set[int] = set()                  # and those around an article or its heading
         self.hiding = self.marked = self.blocks = self.articles = self.article = self.depth = 0
 
     def end_line(self):
@@ -75,7 +82,13 @@ class PageLines(HTMLParser):
             if not self.depth:
                 self.article = 0
 
+    def close_head(self):
+        if self.open and self.open[-1][0] == "head":
+            self.close_last()
+
     def handle_starttag(self, tag, attrs):
+        if tag not in HEAD_CONTENT:                      # its end tag may be left out
+            self.close_head()
         if tag == "br":
             self.parts.append(" ")
         if tag in BLOCKS:
@@ -87,9 +100,12 @@ class PageLines(HTMLParser):
         names = {name for key, value in attrs if value and key in ("class", "id", "role")
                  for name in value.lower().split()} if attrs else ()
         hides = tag in HIDDEN
-        marks = tag in SURROUNDINGS or (tag == "header" and not self.depth) or \
+        thread = tag not in ("html", "body", "main") and any(map(COMMENTS.match, names))
+        marks = thread or tag in SURROUNDINGS or (tag == "header" and not self.depth) or \
             (bool(names) and tag not in ("html", "body", "article", "main")
              and not SURROUNDING_NAMES.isdisjoint(names))
+        if (tag == "article" and not self.depth) or (tag == "h1" and self.depth):
+            self.wrappers.update(self.within)
         if tag == "article":
             self.depth += 1
             if self.depth == 1:
@@ -99,6 +115,8 @@ class PageLines(HTMLParser):
             self.end_line()
             self.marked += 1
             self.within += (self.marked,)
+            if thread:
+                self.threads.add(self.marked)
         if hides or marks or (tag in BLOCKS and tag != "p"):
             self.open.append((tag, hides, marks))
             self.hiding += hides
@@ -115,6 +133,8 @@ class PageLines(HTMLParser):
                 break
 
     def handle_data(self, data):
+        if self.hiding and not data.isspace():
+            self.close_head()
         if not self.hiding:
             self.parts.append(data)
 
@@ -124,7 +144,9 @@ def lines_of(html: str | None) -> list[Line]:
     page.feed(html or "")
     page.close()
     page.end_block()
-    return page.lines
+    around = page.wrappers - page.threads
+    return [x._replace(within=tuple(e for e in x.within if e not in around)) for x in page.lines] \
+        if around else page.lines
 
 
 def common_lines(a: list[str], b: list[str]) -> set[int]:
@@ -156,10 +178,12 @@ def common_lines(a: list[str], b: list[str]) -> set[int]:
 def without_surroundings(lines: list[Line], shared: set[int]) -> set[int]:
     """Positions of the lines outside surroundings.
 
-    A mark alone hides nothing that holds most of the text the neighbour does not
-    share: a form or layout element around an article is no surrounding. Where
-    there are article elements, only their text is weighed, so a long footer
-    does not outweigh a short article."""
+    Layout elements around an article are not marked (see ``Line``), so what is
+    marked is hidden, however long. In a page whose articles leave nothing that
+    way, or that has none, a mark hides nothing that holds most of the text the
+    neighbour does not share."""
+    if any(x.article and not x.within for x in lines):
+        return {i for i, x in enumerate(lines) if not x.within}
     main = [i for i, x in enumerate(lines) if x.article] or range(len(lines))
     weighed = [i for i in main if i not in shared] or main
     held: dict[int, int] = {}
