@@ -117,12 +117,13 @@ def mixed_documents(documents: DataFrame, **options) -> DataFrame:
     """The mix itself: the columns of ``documents``, one row per copy taken.
 
     Documents stay whole: the one at the edge of a source's budget is taken or left
-    out, whichever ends nearer the target.
+    out, whichever ends nearer the target. Null and empty texts give nothing.
+    Repeated rows are taken as often as each other; any column names are allowed.
     """
     plan = (mix_sources(documents, **options).where("taken > 0")
             .groupBy("doc_id", "text_hash")
             .agg(F.round(F.max("taken") / F.max("size")).cast("int").alias("_copies")))
-    rows = (documents.withColumn("_hash", F.xxhash64("text")).alias("d")
-            .join(plan.alias("p"), F.expr("d.doc_id <=> p.doc_id and d._hash = p.text_hash"))
-            .select("d.*", F.explode(F.array_repeat(F.lit(0), F.col("_copies")))))
-    return rows.select(*documents.columns)
+    rows = documents.select(F.struct("*").alias("document"), F.xxhash64("text").alias("_hash"))
+    return (rows.join(plan, F.expr("document.doc_id <=> doc_id and _hash = text_hash"))
+            .select("document", F.explode(F.array_repeat(F.lit(0), F.col("_copies"))))
+            .select("document.*"))
