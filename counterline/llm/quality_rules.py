@@ -135,14 +135,13 @@ def learn_limits(sketches: DataFrame, spread: float = 3.0, min_documents: int =
 
     groups = sketches.select(*GROUP).distinct()
     of = lambda level: found.where(F.col("level") == level)
-    own, language, everything = (of(n).withColumnRenamed("limits", f"limits_{n}") for n in (2, 1, 0))
+    own, language = (of(n).withColumnRenamed("limits", f"limits_{n}") for n in (2, 1))
     return groups.join(own, groups["lang"].eqNullSafe(own["in_lang"])
                        & groups["source"].eqNullSafe(own["in_source"]), "left") \
         .select(*GROUP, "limits_2") \
         .join(language, F.col("lang").eqNullSafe(F.col("in_lang")), "left") \
-        .select(*GROUP, "limits_2", "limits_1") \
-        .withColumn("level", F.lit(0)).join(F.broadcast(everything), "level", "left") \
-        .select(*GROUP, F.coalesce("limits_2", "limits_1", "limits_0").alias("limits"))
+        .select(*GROUP, F.coalesce("limits_2", "limits_1", of(0).select("limits").scalar())
+                .alias("limits"))
 
 
 def judge_quality(documents: DataFrame, spread: float = 3.0) -> DataFrame:
