@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 from counterline.functions.numbering import materialize
 from counterline.llm.batches import map_batches
 
+LARGEST = 1 << 52            # in size; whole numbers up to here are exact as doubles
+LONGEST = (1 << 63) - 1
 BLOCK = "dim int, block int, ids binary, vectors binary"
 
 
 def quantised(vectors: DataFrame, scale: int) -> DataFrame:
-    """vec_id, dim and floor(scale * component) as packed 32-bit integers;
+    """vec_id, dim and floor(scale * component) as packed 64-bit integers;
     vectors that are null, empty or hold null or non-finite components are left out."""
     def start():
         def step(batch):
@@ -33,7 +35,8 @@ def quantised(vectors: DataFrame, scale: int) -> DataFrame:
                 if len(values) and np.isfinite(values).all():
                     ids.append(vec_id)
                     dims.append(len(values))
-                    packed.append(np.floor(values * scale).astype("<i4").tobytes())
+                    whole = np.clip(np.floor(values * scale), -LARGEST, LARGEST)
+                    packed.append(whole.astype("<i8").tobytes())
             return {"vec_id": ids, "dim": dims, "vector": packed}
         return step
 
@@ -133,8 +136,8 @@ class BitSlices:
             equal = np.where(enough[:, None], high, equal & ~digits[b])
             kth += enough.astype(np.int64) << b
         # A dropped part is below 2**dropped in each dimension, in either direction of the sum.
-        error = np.abs(queries).astype(np.int64).sum(1) * ((1 << self.dropped) - 1)
-        least = np.maximum(0, kth - (-(-error // (1 << self.dropped))))
+        error = np.abs(queries).sum(1)
+        least = np.maximum(0, kth - (error - (error >> self.dropped)))
         above = np.zeros_like(equal)
         equal = np.repeat(self.rows[None, :], len(queries), 0)
         for b in range(len(digits) - 1, -1, -1):
@@ -145,14 +148,29 @@ class BitSlices:
         return np.argwhere(np.unpackbits(found.view(np.uint8), axis=1, bitorder="little"))
 
 
+def digits_to_drop(vectors: np.ndarray, queries: np.ndarray, wanted: int) -> int:
+    """At least ``wanted``, and enough for sums of digits to stay below 2**62."""
+    spread = int((vectors.max(0) - vectors.min(0)).max()).bit_length()
+    return max(wanted, spread + int(np.abs(queries).sum(1).max()).bit_length() - 62)
+
+
+def inner_products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Exact products of paired rows; those beyond 64 bits end at the limit."""
+    if (np.abs(a).astype(float) * np.abs(b)).sum(1).max(initial=0) < 2.0 ** 62:
+        return np.einsum("ij,ij->i", a, b)
+    sums = (sum(x * y for x, y in zip(*pair)) for pair in zip(a.tolist(), b.tolist()))
+    return np.array([max(-LONGEST, min(LONGEST, s)) for s in sums], np.int64)
+
+
 def best_rows(ids, vectors, query_ids, queries, k: int, dropped: int):
     """(query_id, vec_id, score) of each query's k best other rows in a block."""
     in_order = np.sort(ids)
     own = np.searchsorted(in_order, query_ids, "right") - np.searchsorted(in_order, query_ids)
-    query, row = BitSlices(vectors, dropped).candidates(queries, k + own).T
+    slices = BitSlices(vectors, digits_to_drop(vectors, queries, dropped))
+    query, row = slices.candidates(queries, k + own).T
     other = query_ids[query] != ids[row]
     query, row = query[other], row[other]
-    score = np.einsum("ij,ij->i", queries[query].astype(np.int64), vectors[row].astype(np.int64))
+    score = inner_products(queries[query], vectors[row])
     order = np.lexsort((ids[row], -score, query))
     query, row, score = query[order], row[order], score[order]
     first = np.searchsorted(query, query)                          # where the query's rows begin
@@ -167,7 +185,8 @@ def top_inner_products(vectors: DataFrame, is_query, k: int = 5, scale: int = 25
     products with other rows, ties to the smaller vec_id.
 
     ``vectors`` has vec_id and embedding; queries are the rows that meet the
-    condition ``is_query`` on vec_id. Components become floor(scale * x).
+    condition ``is_query`` on vec_id. Components become floor(scale * x), which
+    counts as 2**52 at most in size; scores beyond 64 bits end at the limit.
     Vectors that are null, empty or hold null or non-finite components take no
     part, nor do rows without an id; vectors of different length are never
     compared. Rows repeating an id are never matched with each other; as a query
@@ -193,7 +212,7 @@ def top_inner_products(vectors: DataFrame, is_query, k: int = 5, scale: int = 25
             dim = key[0].as_py()
             unpack = lambda table: (np.frombuffer(table.column("ids")[0].as_py(), np.int64),
                                     np.frombuffer(table.column("vectors")[0].as_py(),
-                                                  "<i4").reshape(-1, dim))
+                                                  "<i8").reshape(-1, dim))
             found = best_rows(*unpack(held), *unpack(asked), k, dropped)
         return pa.Table.from_pydict({name: pa.array(values, pa.int64()) for name, values in
                                      zip(("query_id", "vec_id", "score"), found)})

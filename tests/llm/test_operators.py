@@ -246,6 +246,46 @@ def test_marked_words_leave_their_block_whole():
     assert html_text.main_text(page, []) == "One two\n\nThree"
 
 
+@pytest.mark.parametrize("page", [
+    "<html><head><title>T</title><meta charset=utf-8><body><article>{}</article>",
+    "<head><title>T</title><article>{}</article>",
+    "<article>{}<aside><p>" + "A much longer aside. " * 20 + "</aside></article>",
+    "<article>{}<div class='comment-section'><p>" + "A long remark. " * 20 + "</div></article>",
+    "<form><article>{}</article></form><ol class='comments-area'><li><article><p>Remark</article></ol>",
+    "<article>{}</article><article class='comment-12'><p>" + "Remark. " * 30 + "</article>",
+    "<div class='sidebar'><article><div class='share'><h1>Story</h1><p>Text</div></article></div>"])
+def test_only_the_story_is_left(page):
+    """Left-out end tags, long asides and comment threads, all made up."""
+    lines = html_text.lines_of(page.format("<h1>Story</h1><p>Text"))
+    assert html_text.main_text(lines, []) == "Story\n\nText"
+
+
+def test_text_after_an_unclosed_head():
+    assert html_text.main_text(html_text.lines_of("<head><title>T</title>Plain text"), []) == "Plain text"
+
+
+def test_top_k_with_large_components(spark):
+    rng = np.random.default_rng(7)
+    exact = [[int(x) for x in row] for row in rng.integers(-1 << 30, 1 << 30, (60, 3)) // 256 * 256]
+    exact[:3] = [[1 << 31, 0, 0], [1 << 32, 0, 0], [1, 1, 1]]
+    rows = [(i, [x / 256 for x in row]) for i, row in enumerate(exact)]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    score = lambda a, b: sum(x * y for x, y in zip(exact[a], exact[b]))
+    found = {}
+    for r in top_k.top_inner_products(table, "vec_id % 10 = 2", block_rows=20).collect():
+        found.setdefault(r.query_id, []).append((-r.score, r.vec_id))
+    for q in range(2, 60, 10):
+        assert sorted(found[q]) == sorted((-score(q, i), i) for i in range(60) if i != q)[:5]
+
+
+def test_mixed_documents_keep_columns_with_clashing_names(spark):
+    rows = documents(spark, ["one two three " * 5, None, "", "four five"]).selectExpr(
+        "*", "'a' AS _hash", "'b' AS _copies", "'c' AS document", "'d' AS text_hash")
+    mix = mixing.mixed_documents(rows)
+    assert mix.columns == rows.columns
+    assert {tuple(r)[-4:] for r in mix.collect()} == {("a", "b", "c", "d")}
+
+
 def test_toxicity_ignores_who_is_mentioned(spark):
     rng = random.Random(2)
     rows, labels = [], []
@@ -310,3 +350,9 @@ def test_token_encoder_equals_the_tokenizer(tmp_path):
     assert not token_files.encodes_word_by_word(tokenizer)
     encode = token_files.encoder(other, 2)
     assert all(encode(text) == struct.pack(f"<{len(ids(text))}i", *ids(text)) for text in texts[:500])
+
+
+def test_inner_products_beyond_64_bits_end_at_the_limit():
+    large = np.array([[1 << 50, 1], [-1 << 50, 1], [3, 4]])
+    assert top_k.inner_products(large, np.array([[1 << 50, 1]] * 3)).tolist() == [
+        top_k.LONGEST, -top_k.LONGEST, (3 << 50) + 4]
