@@ -1,20 +1,18 @@
 """Point-of-sale carts: replaying cart actions, merging adds, stock checks,
 pricing, checkout into sale requests and activity summaries.
 
-Replay without a per-cart sort. The final state of a product in a cart
-depends only on a few per-key facts, all computable as aggregations:
-
-* ``B``: the later of the cart's last ``clear`` and the product's last
-  ``remove``; nothing at or before ``B`` survives;
-* ``E``: the first valid ``add`` after ``B`` - the product enters the cart
-  there, with that add's price; no such add means the product is absent;
-* ``S``: the last ``set`` after ``E`` (a set while absent does nothing); the
-  quantity is the set value plus the adds after ``S``, or the sum of the adds
-  from ``E`` on when there is no such set.
-
-Each step is a grouped aggregate (partially aggregated before the shuffle)
-joined back to the events on its key, so a busy cart or product never has to
-be sorted in one task.
+Replay by summaries. What a run of actions does to one product of a cart fits
+into a few fields, and the summaries of two runs that follow each other join
+into the summary of both. So the actions are cut into runs by their seq, every
+run is summed up on its own, and the summaries are joined in the order of the
+runs: a busy cart is many runs in many tasks, and a stream sums up each
+micro-batch once and never returns to its actions.
+
+A summary says: ``reset``, whether the product was taken out; ``entry``,
+``price`` and ``quantity``, what is in the cart afterwards if the product was
+not in it before or was taken out (NULL if nothing is); ``fixed`` and
+``change``, what happens to a quantity that was there before: it becomes
+``change`` if ``fixed``, else it grows by it.
 """
 
 from __future__ import annotations
@@ -34,40 +32,83 @@ def valid_add() -> Column:
             & F.col("unit_price").isNotNull() & (F.col("quantity") > 0))
 
 
-def _final_lines(events: DataFrame, add_filter: Column) -> DataFrame:
-    """Final (cart, product) lines with entry seq, quantity and price."""
-    ev = events.withColumn("_add", add_filter) \
-        .select("cart_id", "seq", "op", "product_id", "quantity", "unit_price", "_add")
-    clears = ev.where(F.col("op") == "clear").groupBy("cart_id").agg(F.max("seq").alias("_c"))
-    removes = ev.where((F.col("op") == "remove") & F.col("product_id").isNotNull()) \
-        .groupBy(*CART_KEY).agg(F.max("seq").alias("_r"))
-    moves = ev.where(F.col("_add") | ((F.col("op") == "set") & F.col("product_id").isNotNull()
-                                      & F.col("quantity").isNotNull())).drop("_add")
-    moves = moves.join(clears, "cart_id", "left").join(removes, CART_KEY, "left")
-    reset = F.greatest("_c", "_r")
-    moves = moves.where(reset.isNull() | (F.col("seq") > reset)).drop("_c", "_r")
-
-    is_add = F.col("op") == "add"
-    is_set = F.col("op") == "set"
-    first = moves.groupBy(*CART_KEY).agg(
-        F.min(F.when(is_add, F.col("seq"))).alias("entry_seq"),
-        F.min_by("unit_price", F.when(is_add, F.col("seq"))).alias("unit_price"),
-        F.max(F.when(is_set, F.col("seq"))).alias("_s"),
-        F.max_by("quantity", F.when(is_set, F.col("seq"))).alias("_set_qty"),
-    ).where(F.col("entry_seq").isNotNull())
-    # A set before the entry add happened while the product was absent.
-    first = first.withColumn("_s", F.when(F.col("_s") > F.col("entry_seq"), F.col("_s"))) \
-        .withColumn("_set_qty", F.when(F.col("_s").isNotNull(), F.col("_set_qty")))
-    # Adds counted into the quantity: after the last set, or from the entry.
-    bounds = first.select(*CART_KEY, F.coalesce("_s", F.col("entry_seq") - 1).alias("_from"))
-    later = moves.where(is_add).select(*CART_KEY, "seq", "quantity").join(bounds, CART_KEY) \
-        .where(F.col("seq") > F.col("_from")) \
-        .groupBy(*CART_KEY).agg(F.sum("quantity").alias("_adds"))
-    lines = first.join(later, CART_KEY, "left").select(
-        *CART_KEY, "entry_seq", "unit_price",
-        (F.coalesce("_set_qty", F.lit(0)) + F.coalesce("_adds", F.lit(0))).cast("bigint")
-        .alias("quantity"))
-    return lines
+# Seqs of one run: an upper bound on the actions that one task keeps together.
+RUN_LENGTH = 1 << 20
+SUMMARY = ("struct<reset:boolean,entry:bigint,price:decimal(18,2),quantity:bigint,fixed:boolean,"
+           "change:bigint>")
+
+
+def _summary(reset, entry, price, quantity, fixed, change) -> Column:
+    as_column = lambda value: value if isinstance(value, Column) else F.lit(value)
+    return F.struct(*map(as_column, (reset, entry, price, quantity, fixed, change))).cast(SUMMARY)
+
+
+def _summary_of(action: Column) -> Column:
+    """Summary of one add, set or remove."""
+    is_add, is_set = action["op"] == "add", action["op"] == "set"
+    return _summary(action["op"] == "remove", F.when(is_add, action["seq"]),
+                    F.when(is_add, action["unit_price"]), F.when(is_add, action["quantity"]), is_set,
+                    F.when(is_add | is_set, action["quantity"]).otherwise(0))
+
+
+def _join_summaries(first: Column, then: Column) -> Column:
+    """Summary of two runs, one after the other."""
+    anew = then["reset"] | first["entry"].isNull()
+    changed = F.when(then["fixed"], then["change"])
+    return _summary(
+        first["reset"] | then["reset"],
+        F.when(anew, then["entry"]).otherwise(first["entry"]),
+        F.when(anew, then["price"]).otherwise(first["price"]),
+        F.when(anew, then["quantity"]).otherwise(
+            F.coalesce(changed, first["quantity"] + then["change"])),
+        first["fixed"] | then["fixed"], F.coalesce(changed, first["change"] + then["change"]))
+
+
+def _nothing_happened() -> Column:
+    return _summary(False, None, None, None, False, 0)
+
+
+def summarize_runs(events: DataFrame, run: Column, add_filter: Column | None = None) -> DataFrame:
+    """cart_id, product_id, run, cleared and summary of every run of actions.
+    Redelivered actions within a run count once. A cleared cart keeps what
+    follows its last clear, and a row with a NULL product says that it was cleared."""
+    adds = valid_add() if add_filter is None else add_filter
+    on_product = F.col("product_id").isNotNull()
+    counts = adds | (F.col("op") == "clear") | (on_product & (F.col("op") == "remove")) | (
+        on_product & (F.col("op") == "set") & F.col("quantity").isNotNull())
+    is_clear = F.col("op") == "clear"
+    actions = events.where(counts).select(
+        "cart_id", F.when(~is_clear, F.col("product_id")).alias("product_id"), run.alias("run"),
+        F.struct("seq", "op", "quantity", "unit_price").alias("action"))
+    # Dealt once; neither the grouping nor the window below needs another shuffle.
+    grouped = actions.repartition("cart_id", "run").groupBy("cart_id", "run", "product_id") \
+        .agg(F.collect_set("action").alias("actions"))
+    last_clear = F.max(F.when(F.col("product_id").isNull(), F.array_max("actions")["seq"])) \
+        .over(Window.partitionBy("cart_id", "run"))
+    left = F.array_sort(F.filter("actions", lambda a: F.col("_clear").isNull() | (a["seq"] > F.col("_clear"))))
+    summary = F.aggregate(F.when(F.col("product_id").isNotNull(), left).otherwise(F.array()),
+                          _nothing_happened(), lambda so_far, a: _join_summaries(so_far, _summary_of(a)))
+    return grouped.withColumn("_clear", last_clear).select(
+        "cart_id", "product_id", "run", F.col("_clear").isNotNull().alias("cleared"),
+        summary.alias("summary"))
+
+
+def join_runs(runs: DataFrame) -> DataFrame:
+    """Final (cart, product) lines with entry seq, quantity and price, from the
+    summaries of all runs. Nothing before the last run with a clear counts."""
+    last_cleared = F.max(F.when(F.col("cleared"), F.col("run"))).over(Window.partitionBy("cart_id"))
+    kept = runs.withColumn("_from", last_cleared) \
+        .where(F.col("product_id").isNotNull() & (F.col("_from").isNull() | (F.col("run") >= F.col("_from"))))
+    whole = kept.groupBy(*CART_KEY).agg(F.aggregate(
+        F.array_sort(F.collect_list(F.struct("run", "summary"))), _nothing_happened(),
+        lambda so_far, r: _join_summaries(so_far, r["summary"])).alias("s"))
+    return whole.where(F.col("s.entry").isNotNull()).select(
+        *CART_KEY, F.col("s.entry").alias("entry_seq"), F.col("s.price").alias("unit_price"),
+        F.col("s.quantity").alias("quantity"))
+
+
+def _final_lines(events: DataFrame, add_filter: Column | None = None) -> DataFrame:
+    return join_runs(summarize_runs(events, F.floor(F.col("seq") / RUN_LENGTH), add_filter))
 
 
 def _number_in_cart(lines: DataFrame, entry_col: str) -> DataFrame:
@@ -87,7 +128,11 @@ def _cart_line_columns(lines: DataFrame) -> DataFrame:
 def replay_cart_events(events: DataFrame) -> DataFrame:
     """Every cart's final lines after its ordered add, remove, set and clear
     actions; redelivered actions count once, other ops are ignored."""
-    lines = _final_lines(distinct_seq(events), valid_add())
+    return cart_contents(_final_lines(events))
+
+
+def cart_contents(lines: DataFrame) -> DataFrame:
+    """Lines as ``join_runs`` gives them, numbered in order of entry and priced."""
     return _cart_line_columns(_number_in_cart(lines, "entry_seq"))
 
 
@@ -133,11 +178,10 @@ def checkout_carts(events: DataFrame, carts: DataFrame, products: DataFrame) ->
     that pass the stock check. Cashier, customer and invoice number come from
     the cart's form (NULL without one), seq and time from its last action."""
     stock = products.select("product_id", F.col("stock").alias("_stock"))
-    ev = join_spreading_hot_keys(distinct_seq(events), stock, "product_id", "left")
+    ev = join_spreading_hot_keys(events, stock, "product_id", "left")
     # An add counts only when the stock check would accept it on its own.
     accepted = valid_add() & F.col("_stock").isNotNull() & (F.col("quantity") <= F.col("_stock"))
-    lines = _cart_line_columns(_number_in_cart(_final_lines(ev, F.coalesce(accepted, F.lit(False))),
-                                               "entry_seq"))
+    lines = cart_contents(_final_lines(ev, F.coalesce(accepted, F.lit(False))))
     item = F.struct("position", "product_id", "quantity", "unit_price", "subtotal")
     filled = lines.groupBy("cart_id").agg(
         F.sort_array(F.collect_list(item)).alias("_items"),

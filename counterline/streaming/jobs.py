@@ -13,12 +13,13 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from counterline.functions.numbering import materialize, top_n
+from counterline.operators import carts as cart_ops
 from counterline.operators import posting as posting_ops
 from counterline.operators.catalog import with_category_name
 from counterline.operators.inventory import stock_alerts
@@ -155,88 +156,19 @@ def current_stock_alerts(spark: SparkSession, out: str) -> DataFrame | None:
 
 # ---------------------------------------------------------------- cart replay
 
-_CART_OUT = T.StructType([
-    T.StructField("cart_id", T.LongType()), T.StructField("product_id", T.LongType()),
-    T.StructField("entry_seq", T.LongType()), T.StructField("quantity", T.LongType()),
-    T.StructField("unit_cents", T.LongType()), T.StructField("empty", T.BooleanType())])
-_CART_STATE = T.StructType([
-    T.StructField("last_seq", T.LongType()),
-    T.StructField("products", T.ArrayType(T.LongType())),
-    T.StructField("entries", T.ArrayType(T.LongType())),
-    T.StructField("quantities", T.ArrayType(T.LongType())),
-    T.StructField("cents", T.ArrayType(T.LongType()))])
-def _cart_replayer(columns: list[str]):
-    """The per-cart state function, built as a closure so that it travels to
-    the Python workers by value."""
-
-    def _replay_cart(key, batches, state):
-        """Applies one cart's new actions in seq order to its stored contents.
-        Actions at or below the last applied seq are redelivered copies."""
-        import pandas as pd
-        (cart_id,) = key
-        if state.exists:
-            last_seq, prods, entries, qtys, cents = state.get
-            items = {p: [e, q, c] for p, e, q, c in zip(prods, entries, qtys, cents)}
-        else:
-            last_seq, items = None, {}
-        events = pd.concat(list(batches), ignore_index=True).drop_duplicates("seq").sort_values("seq")
-        if last_seq is not None:
-            events = events[events["seq"] > last_seq]
-        for ev in events.itertuples(index=False):
-            op, pid, qty, price = ev.op, ev.product_id, ev.quantity, ev.unit_cents
-            if op == "clear":
-                items = {}
-            elif op == "remove" and pd.notna(pid):
-                items.pop(int(pid), None)
-            elif op == "set" and pd.notna(pid) and pd.notna(qty) and int(pid) in items:
-                items[int(pid)][1] = int(qty)
-            elif (op == "add" and pd.notna(pid) and pd.notna(qty) and pd.notna(price)
-                  and int(qty) > 0):
-                if int(pid) in items:
-                    items[int(pid)][1] += int(qty)
-                else:
-                    items[int(pid)] = [int(ev.seq), int(qty), int(price)]
-            last_seq = int(ev.seq) if last_seq is None else max(last_seq, int(ev.seq))
-        if last_seq is not None:
-            state.update((last_seq, list(items), [v[0] for v in items.values()],
-                          [v[1] for v in items.values()], [v[2] for v in items.values()]))
-        rows = [(cart_id, p, v[0], v[1], v[2], False) for p, v in items.items()] or \
-            [(cart_id, 0, 0, 0, 0, True)]
-        yield pd.DataFrame(rows, columns=columns)
-
-    return _replay_cart
-
-
 def run_cart_replay(spark: SparkSession, events: DataFrame, checkpoint: str, out: str,
                     trigger: Trigger = Trigger()):
-    """Per-cart state holds the cart's current lines and the last applied
-    seq; each micro-batch emits the full current contents of every cart it
-    touched (an empty cart as one row flagged ``empty``)."""
-    # As text, since pandas turns whole numbers beside NULLs into doubles.
-    prepared = events.select("cart_id", "seq", "op", F.col("product_id").cast("string"),
-                             F.col("quantity").cast("string"),
-                             (F.col("unit_price") * 100).cast("bigint").cast("string")
-                             .alias("unit_cents"))
-    replay = _cart_replayer([f.name for f in _CART_OUT])
-    carts = prepared.groupBy("cart_id").applyInPandasWithState(
-        replay, _CART_OUT, _CART_STATE, "update", GroupStateTimeout.NoTimeout)
-
+    """Sums up what each micro-batch did to every cart it touched; the current
+    contents are the summaries joined in order. The seqs seen are the query's
+    state, so a redelivered action never applies twice."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, out, batch_id)
-    return _start(carts, "cart_replay", checkpoint, handle, "update", trigger)
+        write_batch(cart_ops.summarize_runs(batch, F.lit(batch_id).cast("bigint")), out, batch_id)
+    return _start(events.dropDuplicates(["seq"]), "cart_replay", checkpoint, handle, "append", trigger)
 
 
 def current_carts(spark: SparkSession, out: str) -> DataFrame | None:
     df = read_batches(spark, out)
-    if df is None:
-        return None
-    latest = latest_per_key(df, ["cart_id"]).where(~F.col("empty"))
-    w = Window.partitionBy("cart_id").orderBy("entry_seq")
-    unit_price = (F.col("unit_cents").cast("decimal(20,0)") / 100).cast("decimal(18,2)")
-    return latest.select(
-        "cart_id", "product_id", F.row_number().over(w).cast("int").alias("position"),
-        "quantity", unit_price.alias("unit_price"),
-        (F.col("quantity") * unit_price).cast("decimal(38,2)").alias("subtotal"))
+    return None if df is None else cart_ops.cart_contents(cart_ops.join_runs(df.drop("batch_id")))
 
 
 # ---------------------------------------------------------------- sale posting

@@ -127,3 +127,18 @@ def test_checkout_matches_sequential_model(spark):
         assert r.total == sum(i[4] for i in items)
         assert r.seq == max(e[1] for e in events if e[0] == r.cart_id)
         assert (r.user_id, r.invoice_number) == ((7, "F-1") if r.cart_id == 10 else (None, None))
+
+
+@pytest.mark.parametrize("length", [1, 7, 100])
+def test_runs_of_any_length_join_to_the_same_carts(spark, monkeypatch, length):
+    events = _made_up_events(400, length)
+    monkeypatch.setattr(carts, "RUN_LENGTH", length)
+    got = carts.replay_cart_events(spark.createDataFrame(events, S.CART_EVENTS)).collect()
+    assert {(r.cart_id, r.product_id): (r.position, r.quantity, r.unit_price, r.subtotal)
+            for r in got} == sequential_replay(events)
+
+
+def test_replay_scans_the_actions_once(spark):
+    rows = spark.createDataFrame(_made_up_events(50, 1), S.CART_EVENTS)
+    plan = carts.replay_cart_events(rows)._jdf.queryExecution().sparkPlan().toString()
+    assert "Join" not in plan and "Python" not in plan
