@@ -5,10 +5,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from counterline.functions.dates import ntz
+from counterline.functions.joins import join_spreading_hot_keys
 from counterline.functions.labels import (is_low_stock, ratio_order, restock_priority,
                                           severity, stock_ratio)
 from counterline.functions.numbering import top_n, with_position
@@ -132,6 +133,38 @@ def stock_reconciliation(products: DataFrame, stock_counts: DataFrame) -> DataFr
                      "counted_at")
 
 
+def stock_count_variances(products: DataFrame, stock_counts: DataFrame, lines: DataFrame,
+                          headers: DataFrame) -> DataFrame:
+    """Every count of a product that has an earlier one, against that count
+    less the units sold in between: above 0 goods came in, below 0 some are lost.
+
+    Each counted product carries the times of its counts, so a sale line finds
+    the count it falls before by itself; lines of a hot product are spread over
+    several partitions, and units are summed before they are shuffled."""
+    counts = distinct_seq(stock_counts).where(F.col("counted_stock").isNotNull()) \
+        .join(products.select("code", "product_id", "cost_price"), "code")
+    in_order = Window.partitionBy("product_id").orderBy("counted_at", "seq")
+    counts = counts.select(
+        "product_id", "seq", "cost_price", "counted_at", "counted_stock",
+        F.row_number().over(in_order).alias("n"),
+        F.lag("counted_at").over(in_order).alias("previous_at"),
+        F.lag("counted_stock").over(in_order).alias("previous_stock"))
+    times = counts.groupBy("product_id").agg(F.array_sort(F.collect_list("counted_at")).alias("times")) \
+        .where(F.size("times") > 1)
+    sold = join_spreading_hot_keys(lines.select("sale_id", "product_id", "quantity"), times, "product_id") \
+        .join(headers.where(F.col("sold_at").isNotNull()).select("sale_id", "sold_at"), "sale_id")
+    counted_before = F.size(F.filter("times", lambda t: t <= F.col("sold_at")))
+    units = sold.groupBy("product_id", (counted_before + 1).alias("n")) \
+        .agg(F.sum("quantity").alias("units_sold"))
+    found = counts.where(F.col("n") > 1).join(units, ["product_id", "n"], "left") \
+        .withColumn("units_sold", F.coalesce("units_sold", F.lit(0)).cast("bigint")) \
+        .withColumn("difference", F.col("counted_stock") - F.col("previous_stock") + F.col("units_sold"))
+    return found.select(
+        "product_id", "seq", "previous_at", "counted_at", "previous_stock", "units_sold",
+        "counted_stock", "difference",
+        (F.col("difference") * F.col("cost_price")).cast("decimal(38,2)").alias("value_difference"))
+
+
 def stock_cover_days(products: DataFrame, lines: DataFrame, headers: DataFrame,
                      as_of: dt.datetime, window_days: int = 30) -> DataFrame:
     """Days each product's stock lasts at its selling rate over the
@@ -165,5 +198,5 @@ def category_stock_value(products: DataFrame, categories: DataFrame) -> DataFram
 
 __all__ = ["low_stock_report", "low_stock_summary", "lowest_stock", "stock_alerts",
            "decrement_stock", "products_with_stock", "apply_stock_counts",
-           "stock_reconciliation", "stock_cover_days", "stock_ratio", "winning_counts",
+           "stock_reconciliation", "stock_count_variances", "stock_cover_days", "stock_ratio", "winning_counts",
            "category_stock_value"]

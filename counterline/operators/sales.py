@@ -237,26 +237,6 @@ def staff_sales_summary(headers: DataFrame, staff: DataFrame) -> DataFrame:
     return df.select("user_id", "name", "sale_count", "revenue", "first_sale", "last_sale")
 
 
-CURRENCY = "$"
-
-
-def formatted_sales_ledger(headers: DataFrame, customers: DataFrame,
-                           currency: str = CURRENCY) -> DataFrame:
-    """The sales list as display text: invoice or 'N/A', customer name or
-    'Cliente General', date and time of day as text, the total with the
-    currency sign and two decimals, and the status in title case."""
-    ledger = sales_ledger(headers, customers)
-    return ledger.select(
-        "position", "sale_id",
-        F.coalesce(F.nullif("invoice_number", F.lit("")), F.lit("N/A")).alias("invoice_text"),
-        "customer_name",
-        F.coalesce(F.date_format("sold_at", "yyyy-MM-dd HH:mm:ss"), F.lit("N/A"))
-        .alias("sold_at_text"),
-        F.coalesce(time_of_day("sold_at"), F.lit("N/A")).alias("time_of_day"),
-        F.concat(F.lit(currency), F.col("total").cast("string")).alias("total_text"),
-        F.initcap(F.trim("status")).alias("status_text"))
-
-
 # Status of a voided sale, compared after trimming and lower-casing.
 VOIDED = "anulada"
 

@@ -198,3 +198,34 @@ SELECT c.category_id, any_value(c.name) AS category_name, count(*) AS products,
 FROM products p LEFT JOIN categories c ON c.category_id = p.category_id
 GROUP BY c.category_id
 """
+
+
+def stock_count_variances(spark: SparkSession, path: str) -> DataFrame:
+    """Each physical count explained by the one before it and the sales between."""
+    t = tables(spark, path)
+    return ops.stock_count_variances(t.products, t.stock_counts, t.sale_details, t.sale_headers)
+
+
+STOCK_COUNT_VARIANCES_SQL = """
+WITH c AS (
+  SELECT p.product_id, s.seq, p.cost_price, s.counted_at, s.counted_stock,
+         lag(s.counted_at) OVER w AS previous_at, lag(s.counted_stock) OVER w AS previous_stock,
+         row_number() OVER w AS n
+  FROM (SELECT DISTINCT * FROM stock_counts WHERE counted_stock IS NOT NULL) s
+  JOIN products p ON p.code = s.code
+  WINDOW w AS (PARTITION BY p.product_id ORDER BY s.counted_at, s.seq)),
+u AS (
+  SELECT c.product_id, c.seq, sum(d.quantity) AS units
+  FROM c JOIN sale_details d ON d.product_id = c.product_id
+  JOIN sale_headers h ON h.sale_id = d.sale_id
+   AND h.sold_at >= c.previous_at AND h.sold_at < c.counted_at
+  GROUP BY ALL),
+v AS (
+  SELECT c.*, CAST(coalesce(u.units, 0) AS BIGINT) AS units_sold
+  FROM c LEFT JOIN u ON u.product_id = c.product_id AND u.seq = c.seq WHERE c.n > 1)
+SELECT product_id, seq, previous_at, counted_at, previous_stock, units_sold, counted_stock,
+       counted_stock - (previous_stock - units_sold) AS difference,
+       CAST((counted_stock - (previous_stock - units_sold)) * cost_price AS DECIMAL(38,2))
+         AS value_difference
+FROM v
+"""

@@ -163,3 +163,15 @@ def test_segments_cover_every_customer(spark):
     scores = seg.where(F.col("frequency") > 0).agg(F.min("r_score"), F.max("r_score"),
                                                    F.min("f_score"), F.max("f_score")).first()
     assert tuple(scores) == (1, 5, 1, 5)
+
+
+def test_orders_keep_the_minimum_after_the_demand(spark):
+    products = spark.createDataFrame(
+        [(1, 5, 10, 2.5), (2, 100, 10, 1.0), (3, -4, 0, 3.0), (4, 10, 10, 1.0)],
+        "product_id bigint, stock bigint, min_stock bigint, cost_price double") \
+        .withColumn("cost_price", F.col("cost_price").cast("decimal(18,2)"))
+    forecast = spark.createDataFrame([(1, 0.1)] * 30 + [(2, 7.5), (4, 0.2)],
+                                     "product_id bigint, forecast_units double")
+    got = {r.product_id: (r.demand, r.order_units, float(r.order_cost))
+           for r in analytics.plan_purchases(products, forecast).collect()}
+    assert got == {1: (3, 8, 20.0), 2: (8, 0, 0.0), 3: (0, 4, 12.0), 4: (1, 1, 1.0)}
