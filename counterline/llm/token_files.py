@@ -50,17 +50,27 @@ WORD_BY_WORD = (
             "Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}},
         {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]},
 )
-KNOWN_WORDS = 200_000      # of up to LONG_WORD characters: about 50 MB
+CONTROL = "<|"             # how control strings begin, which keep their case
+KNOWN_WORDS = 300_000      # of up to LONG_WORD characters: about 70 MB
 LONG_WORD = 40
 
 
+def is_latin_1(text: str) -> bool:
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return False
+    return True
+
+
 def encodes_word_by_word(tokenizer) -> bool:
     """Whether a tokenizer's own settings are those of ``WORD_BY_WORD``."""
     parts = (tokenizer.normalizer, tokenizer.pre_tokenizer)
     added = tokenizer.get_added_tokens_decoder().values()
     return all(part and json.loads(part.__getstate__()) == wanted
                for part, wanted in zip(parts, WORD_BY_WORD)) \
-        and not any(token.lstrip or token.rstrip or " " in token.content for token in added)
+        and all(token.content.startswith(CONTROL) and " " not in token.content
+                and not (token.lstrip or token.rstrip) for token in added)
 
 
 def encoder(tokenizer_file: str, end_id: int):
@@ -91,7 +101,7 @@ def encoder(tokenizer_file: str, end_id: int):
         word, mark = (piece[:-1], piece[-1]) if piece[-1:] in (",", ".") else (piece, "")
         lower = word.lower()
         room = len(known) < KNOWN_WORDS and len(piece) <= LONG_WORD
-        if not (word.isalpha() and lower.isalpha() and max(word) < "\u0250"):
+        if not (lower.isalpha() and word.isalpha() and (word.isascii() or max(word) < "\u0250")):
             ids = whole(piece)
         else:
             bare = known.get(lower) or plain(lower)
@@ -103,8 +113,11 @@ def encoder(tokenizer_file: str, end_id: int):
         return ids
 
     def encode(text: str | None) -> bytes:
+        text = text or ""
+        if CONTROL not in text and is_latin_1(text):        # no control strings, no marks to combine
+            text = text.lower()
         return b"".join([known.get(piece) or learn(piece)
-                         for piece in (text or "").replace("\n", " ").split(" ")]) + end
+                         for piece in text.replace("\n", " ").split(" ")]) + end
 
     return encode
 
