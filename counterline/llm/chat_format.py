@@ -18,7 +18,7 @@ OPEN, CLOSE = "### ", "</turn>"
 # What texts and roles may not contain, and what stands for it. The backslash
 # comes first, so that every backslash in an escaped text begins an escape.
 ESCAPES = (("\\", "\\b"), ("###", "\\h"), (CLOSE, "\\t"), (": ", "\\c"))
-SYSTEM, HISTORY, NEW = 0, 1, 2
+OPENING, HISTORY, NEW = 0, 1, 2
 
 
 def escape(text: Column) -> Column:
@@ -79,7 +79,7 @@ def chat_windows(conversations: DataFrame, budget: int = 2048, history: int = 51
     places = F.array_compact(F.array(
         placed(F.col("window"), NEW, role, said),
         F.when(F.col("system").isNotNull(),
-               placed(F.col("window"), SYSTEM, F.lit("system"), F.col("system"))),
+               placed(F.col("window"), OPENING, F.lit("system"), F.col("system"))),
         F.when(again, placed(F.col("next.window"), HISTORY, role, said))))
     parts = (turns.select("conv_id", "position", F.explode(places).alias("p"))
              .select("conv_id", "position", "p.*")
