@@ -42,14 +42,14 @@ def map_batches(rows: DataFrame, start: Callable[[], Callable[[pa.RecordBatch],
     return rows.mapInArrow(run, schema)
 
 
-def keep_rows(rows: DataFrame, start: Callable[[], Callable[[pa.RecordBatch], list[bool]]]
-              ) -> DataFrame:
+def keep_rows(rows: DataFrame, start: Callable[[], Callable[[pa.RecordBatch], list[bool]]],
+              max_bytes: int | None = None) -> DataFrame:
     """The rows, with all their columns, for which a function of each Arrow
-    batch is true. Nothing is joined or shuffled."""
+    batch is true. Nothing is joined or shuffled. ``max_bytes`` cuts batches."""
     def run(batches):
         step = start()
         for batch in batches:
-            if batch.num_rows:
-                yield batch.filter(pa.array(step(batch), pa.bool_()))
+            for part in slices(batch, max_bytes):
+                yield part.filter(pa.array(step(part), pa.bool_()))
 
     return rows.mapInArrow(run, rows.schema)
