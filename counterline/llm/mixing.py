@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+LOWEST_WEIGHT = 0.2
 
 
 def count_words(text: Column) -> Column:
@@ -21,11 +22,22 @@ def count_words(text: Column) -> Column:
 
 
 def prose_quality(text: Column, size: Column) -> Column:
-    """Weight from 0.2 to 1: falls as words get shorter than 3 or longer than
+    """Weight from LOWEST_WEIGHT to 1: falls as words get shorter than 3 or longer than
     12 characters on average, as in tables of symbols or unbroken data."""
     mean = F.length(text) / F.greatest(size, F.lit(1))
     far = F.greatest(F.lit(3.0) - mean, mean - F.lit(12.0), F.lit(0.0))
-    return F.greatest(F.lit(0.2), F.lit(1.0) / (F.lit(1.0) + far))
+    return F.greatest(F.lit(LOWEST_WEIGHT), F.lit(1.0) / (F.lit(1.0) + far))
+
+
+def range_of_key(key: Column, buckets: int) -> Column:
+    """Which of ``buckets`` ranges, in key order, an exponential key lies in.
+
+    The ranges hold equal shares of keys of the lowest weight. Higher weights
+    crowd the first ranges, at most by their ratio to the lowest: no range gets
+    more than 1 / LOWEST_WEIGHT times its even share, whatever the weights.
+    """
+    below = F.floor((F.lit(1.0) - F.exp(-key * F.lit(LOWEST_WEIGHT))) * F.lit(buckets))
+    return F.least(below, F.lit(buckets - 1)).cast("int")
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float,
@@ -81,12 +93,11 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), sh
         F.col("doc_id").cast("bigint").alias("doc_id"), F.col("source").cast("string").alias("source"),
         size.alias("size"), prose_quality(F.col("text"), size).alias("quality"),
         F.xxhash64("text").alias("text_hash"))
-    # uniform in (0, 1]; 1 - uniform ** (1 / quality) rises with the exponential
-    # key -ln(uniform) / quality and stays below 1, so it can be dealt into ranges.
+    # uniform in (0, 1]
     uniform = (F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text_hash"), F.lit(1 << 50)) + 1) / F.lit(
         float(1 << 50))
-    rows = (rows.withColumn("key", 1 - F.pow(uniform, 1 / F.coalesce("quality", F.lit(0.2))))
-            .withColumn("bucket", F.floor(F.col("key") * buckets).cast("int"))
+    rows = (rows.withColumn("key", -F.ln(uniform) / F.coalesce("quality", F.lit(LOWEST_WEIGHT)))
+            .withColumn("bucket", range_of_key(F.col("key"), buckets))
             .drop("quality"))
 
     sums = rows.groupBy("source", "bucket").agg(F.sum("size").alias("bucket_size"))

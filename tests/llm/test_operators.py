@@ -10,6 +10,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from counterline.llm import (chat_format, decontamination, html_text, language_id, line_dedup,
                              mixing, near_duplicates, token_files, top_k, toxicity)
@@ -83,6 +84,76 @@ def test_benchmark_passages_by_parts_and_offsets(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 3, 6]
 
 
+def test_benchmark_passages_match_brute_force(spark):
+    rng = random.Random(8)
+    letters = "abc"                                   # few words, so that passages meet by chance
+    items = [(str(i % 25), " ".join(rng.choice(letters) for _ in range(rng.randrange(0, 30))))
+             for i in range(30)] + [(None, "c c c c c c c"), ("none", None), ("signs", "?! ...")]
+    texts = [" ".join(rng.choice(letters) + rng.choice(["", "", "!", " -"])
+                      for _ in range(rng.randrange(0, 80))) for _ in range(120)]
+    texts += [None, "", "?", "Ä b " * 40_000, " ".join(rng.choice(letters) for _ in range(60_000))]
+    rows = documents(spark, texts)
+    rows = rows.unionByName(rows.where("doc_id < 20"))          # repeated rows
+    benchmark = spark.createDataFrame([(*item, 0) for item in items],
+                                      "item_id string, text string, doc_id int")
+
+    def plain(text):
+        return "".join(c if c.isalnum() else " " for c in (text or "").lower()).split()
+
+    windows = {}
+    for item_id, text in items:
+        words = plain(text)
+        for i in range(max(1, len(words) - 6) if words else 0):
+            windows.setdefault(tuple(words[i:i + 7]), set()).add(item_id)
+    expected = {}
+    for doc_id, text in enumerate(texts):
+        words, hit, found = plain(text), set(), set()
+        for n in {len(w) for w in windows}:
+            for i in range(len(words) - n + 1):
+                if tuple(words[i:i + n]) in windows:
+                    hit.update(range(i, i + n))
+                    found |= windows[tuple(words[i:i + n])]
+        expected[doc_id] = (len(words), len(hit), sorted(found - {None}))
+    for options in ({}, {"max_automaton_words": 12}, {"max_benchmark_bytes": 400}):
+        found = decontamination.find_benchmark_passages(rows, benchmark, window=7, **options).collect()
+        assert len(found) == len(texts) + 20
+        assert {r.doc_id: (r.n_words, r.n_hit, r.item_ids) for r in found} == expected
+        assert all((r.doc_id, (r.n_words, r.n_hit, r.item_ids)) in expected.items() for r in found)
+        kept = decontamination.drop_contaminated(rows, benchmark, window=7, **options)
+        assert {r.doc_id for r in kept.collect()} == {i for i, e in expected.items() if not e[1]}
+    assert decontamination.find_benchmark_passages(rows.where("false"), benchmark).count() == 0
+    clean = decontamination.find_benchmark_passages(rows, benchmark.where("false")).collect()
+    assert {r.n_hit for r in clean} == {0}
+
+
+def test_mix_matches_brute_force(spark):
+    rng = random.Random(12)
+    texts = [" ".join(words(rng, rng.randrange(0, 50))) for _ in range(150)] + [None, "x" * 50_000]
+    rows = documents(spark, texts).unionByName(documents(spark, ["a b c", "d"] * 4, source=None))
+    found = mixing.mix_sources(rows, buckets=8).collect()
+    sizes = {"a": sum(len((t or "").split()) for t in texts), None: 16}
+    assert {(r.source_size, r.target) for r in found} == {
+        (sizes["a"], 1.5 * sum(sizes.values()) - 32), (16, 32.0)}
+    for source_size in sizes.values():
+        part = [r for r in found if r.source_size == source_size]
+        epochs = int(part[0].target // source_size)
+        extra = [r.taken - epochs * r["size"] for r in part]
+        assert abs(sum(r.taken for r in part) - part[0].target) <= 0.5
+        assert all(0 <= e <= r["size"] for e, r in zip(extra, part))
+        assert sum(0 < e < r["size"] for e, r in zip(extra, part)) <= 1     # only the edge is cut
+
+
+@pytest.mark.parametrize("weight", [0.2, 0.5, 1.0])
+def test_no_range_of_sampling_keys_is_crowded(spark, weight):
+    uniform = (F.pmod(F.xxhash64("id"), F.lit(1 << 50)) + 1) / F.lit(float(1 << 50))
+    keys = spark.range(200_000).select((-F.ln(uniform) / weight).alias("key"))
+    ranges = keys.groupBy(mixing.range_of_key(F.col("key"), 100).alias("range")).agg(
+        F.count("*").alias("n"), F.min("key").alias("low"), F.max("key").alias("high")).orderBy("range")
+    ranges = ranges.collect()
+    assert max(r.n for r in ranges) <= 1.1 * 2000 / mixing.LOWEST_WEIGHT
+    assert all(a.high <= b.low for a, b in zip(ranges, ranges[1:]))
+
+
 def test_mix_reaches_targets_and_repeats(spark):
     rng = random.Random(1)
     rows = documents(spark, [" ".join(words(rng, rng.randrange(1, 60))) for _ in range(200)] + ["", None])
