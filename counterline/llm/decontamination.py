@@ -1,6 +1,6 @@
 """Find benchmark passages in documents with one Aho-Corasick automaton.
 
-Texts are normalised to lower-case words, and words to numbers. Every run of
+Texts are normalised to lower-case words, and words to short codes. Every run of
 ``window`` words of a benchmark item is a pattern; all patterns form one
 automaton, so a document is scanned once however many items there are.
 Matches are mapped back to character offsets of the original text.
@@ -28,6 +28,8 @@ WORD_BYTES = bytes(
 
 # Texts that are split into words at once: words take several times the text's memory.
 BATCH_BYTES = 8_000_000
+LETTERS = 128
+UNKNOWN = "\0\0\0"               # a word that no benchmark item holds
 
 SPANS = "array<struct<start:bigint,end:bigint>>"
 RESULT = f"doc_id bigint, n_words bigint, n_hit bigint, item_ids array<string>, spans {SPANS}"
@@ -38,45 +40,55 @@ def words_of(text: bytes | None) -> list[bytes]:
     return (text or b"").translate(WORD_BYTES).split()
 
 
+def code_of(number: int) -> str:
+    """Three letters for a word. The first comes from letters of its own, so a
+    passage is only found where words begin. Few letters keep the automaton's
+    nodes small: it looks through a node's branches one by one."""
+    return chr(LETTERS + number // LETTERS ** 2) + chr(number // LETTERS % LETTERS) \
+        + chr(number % LETTERS)
+
+
 @dataclass(frozen=True)
 class Passages:
-    """Automaton over word numbers; words that no item holds are number 0."""
-    numbers: dict[bytes, int]
+    """Automaton over the codes of the words that the items hold."""
+    codes: dict[bytes, str]
     automaton: ahocorasick.Automaton
 
     def find(self, words: list[bytes]) -> tuple[list[list[int]], set[str]]:
         """Merged [first, last + 1) ranges of hit words, and the ids found."""
         ranges: list[list[int]] = []
         found: set[str] = set()
-        if not words or not self.numbers:
+        if not words or not self.codes:
             return ranges, found
-        for last, (n, ids) in self.automaton.iter(tuple(map(self.numbers.get, words, repeat(0)))):
+        for at, (n, ids) in self.automaton.iter("".join(map(self.codes.get, words, repeat(UNKNOWN)))):
             found.update(ids)
-            first = last + 1 - n
+            last = (at + 1) // len(UNKNOWN)
+            first = last - n
             while ranges and ranges[-1][0] >= first:
                 ranges.pop()
             if ranges and ranges[-1][1] >= first:
-                ranges[-1][1] = last + 1
+                ranges[-1][1] = last
             else:
-                ranges.append([first, last + 1])
+                ranges.append([first, last])
         return ranges, found
 
 
 def build_passages(items: list[tuple[str | None, list[bytes]]], window: int) -> Passages:
     """Every run of ``window`` words leads to the ids of the items that hold it."""
-    numbers: dict[bytes, int] = {}
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
+    codes: dict[bytes, str] = {}
+    automaton = ahocorasick.Automaton()
     for item_id, words in items:
-        text = tuple(numbers.setdefault(w, len(numbers) + 1) for w in words)
+        text = [codes.setdefault(w, code_of(len(codes))) for w in words]
         for i in range(max(1, len(text) - window + 1) if text else 0):
             part = text[i:i + window]
-            ids = automaton.get(part, (0, frozenset()))[1]
+            pattern = "".join(part)
+            ids = automaton.get(pattern, (0, frozenset()))[1]
             if item_id is not None and item_id not in ids:
                 ids = ids | {item_id}
-            automaton.add_word(part, (len(part), ids))
-    if numbers:
+            automaton.add_word(pattern, (len(part), ids))
+    if codes:
         automaton.make_automaton()
-    return Passages(numbers, automaton)
+    return Passages(codes, automaton)
 
 
 def portions(items: list[tuple[str | None, bytes | None]], window: int,
@@ -154,7 +166,7 @@ def searcher(shared, window: int, max_words: int):
 
 def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window: int = 10,
                             max_benchmark_bytes: int = 64_000_000,
-                            max_automaton_words: int = 500_000) -> DataFrame:
+                            max_automaton_words: int = 100_000) -> DataFrame:
     """Per document: its words, how many lie inside a benchmark window, the
     items found and the character spans of the passages.
 
@@ -166,7 +178,7 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window:
 
     Documents are read once, whatever the benchmark's size. Tasks receive its
     texts in parts of ``max_benchmark_bytes`` and build automata of about
-    ``max_automaton_words`` words (some 250 bytes of memory a word).
+    ``max_automaton_words`` words (some 1,500 bytes of memory a word).
     """
     rows = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"),
                             F.col("text").cast("binary").alias("text"))
@@ -202,7 +214,7 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window:
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 10,
                       max_benchmark_bytes: int = 64_000_000,
-                      max_automaton_words: int = 500_000) -> DataFrame:
+                      max_automaton_words: int = 100_000) -> DataFrame:
     """The documents, with all their columns, that hold no benchmark window.
     Null and empty texts stay, and so do repeated rows."""
     for shared in shared_items(benchmark, max_benchmark_bytes):
