@@ -9,6 +9,8 @@ only it had made repeats.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -157,51 +159,66 @@ def update_filters(filters: DataFrame, gained: DataFrame, lost: DataFrame, keys:
         build_filters(again.select("key_hi", "key_lo"), shards))
 
 
+KEYS = ["key_hi", "key_lo"]
+
+
+def repeats(lines: DataFrame) -> DataFrame:
+    """(key_hi, key_lo, owner, references): the keys that at least two
+    documents hold, with the smallest id among them."""
+    # min and max tell repeats apart as a count of distinct ids would, in one pass.
+    return (lines.groupBy(*KEYS)
+            .agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("_last"),
+                 F.count(F.lit(1)).alias("references"))
+            .where("owner < _last").drop("_last"))
+
+
+@dataclass(frozen=True)
 class LineIndex:
     """Which documents hold which lines: exact tables and the filters before them.
 
     ``lines`` lists the keys of each document, ``repeated`` counts the
     references of every key that at least two documents hold and names the
     smallest id among them. Changes return a new index; its tables are written
-    to the session's checkpoint folder.
+    to the session's checkpoint folder. A change counts only the keys of the
+    documents that come or go; all other counts are kept.
     """
-
-    def __init__(self, lines: DataFrame, shards: int | None = None):
-        self.lines = lines
-        # min and max tell repeats apart as a count of distinct ids would, in one pass.
-        self.repeated = materialize(
-            lines.groupBy("key_hi", "key_lo")
-            .agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("_last"),
-                 F.count(F.lit(1)).alias("references"))
-            .where("owner < _last").drop("_last"), "repeated-lines")
-        self.shards = shards or max(1, -(-self.repeated.count() // 200_000))
-        self.filters: DataFrame | None = None
+    lines: DataFrame
+    repeated: DataFrame
+    filters: DataFrame
+    shards: int
 
     @classmethod
     def of(cls, documents: DataFrame, min_length: int = 10) -> LineIndex:
-        index = cls(materialize(postings(documents, min_length), "lines"))
-        index.filters = materialize(build_filters(index.repeated, index.shards), "line-filters")
-        return index
-
-    def _changed(self, lines: DataFrame) -> LineIndex:
-        new = LineIndex(lines, self.shards)
-        keys = ["key_hi", "key_lo"]
-        gained = new.repeated.join(self.repeated, keys, "left_anti").select(*keys)
-        lost = self.repeated.join(new.repeated, keys, "left_anti").select(*keys)
-        new.filters = materialize(update_filters(self.filters, gained, lost, new.repeated,
-                                                 self.shards), "line-filters")
-        return new
+        lines = materialize(postings(documents, min_length), "lines")
+        repeated = materialize(repeats(lines), "repeated-lines")
+        shards = max(1, -(-repeated.count() // 200_000))
+        return cls(lines, repeated, materialize(build_filters(repeated, shards), "line-filters"),
+                   shards)
+
+    def _changed(self, lines: DataFrame, touched: DataFrame) -> LineIndex:
+        """The index over ``lines``, which differ from the present ones in the
+        keys ``touched`` alone."""
+        touched = materialize(touched.select(*KEYS).distinct(), "touched-lines")
+        before = self.repeated.join(touched, KEYS, "left_semi")
+        after = materialize(repeats(lines.join(touched, KEYS, "left_semi")), "repeated-lines")
+        repeated = materialize(self.repeated.join(touched, KEYS, "left_anti").unionByName(after),
+                               "repeated-lines")
+        filters = update_filters(self.filters, after.join(before, KEYS, "left_anti").select(*KEYS),
+                                 before.join(after, KEYS, "left_anti").select(*KEYS), repeated,
+                                 self.shards)
+        return LineIndex(lines, repeated, materialize(filters, "line-filters"), self.shards)
 
     def insert(self, documents: DataFrame, min_length: int = 10) -> LineIndex:
         """The index with further documents."""
-        return self._changed(self.lines.unionByName(
-            materialize(postings(documents, min_length), "lines")))
+        new = materialize(postings(documents, min_length), "lines")
+        return self._changed(self.lines.unionByName(new), new)
 
     def delete(self, doc_ids: DataFrame) -> LineIndex:
         """The index without the documents whose doc_id is listed."""
-        return self._changed(materialize(
-            self.lines.join(doc_ids.select("doc_id").distinct(), "doc_id", "left_anti")
-            .select("key_hi", "key_lo", "doc_id"), "lines"))
+        gone = materialize(doc_ids.select(F.col("doc_id").cast("bigint").alias("doc_id"))
+                           .where("doc_id is not null").distinct(), "deleted-documents")
+        left = self.lines.join(gone, "doc_id", "left_anti").select(*KEYS, "doc_id")
+        return self._changed(left, self.lines.join(gone, "doc_id", "left_semi"))
 
     def surplus(self) -> DataFrame:
         """(doc_id, keys): the lines each document loses to a smaller doc_id.

@@ -228,6 +228,40 @@ def test_line_index_forgets_deleted_documents(spark):
     assert line_dedup.drop_repeated_lines(rows.where("doc_id = 3"), index).first().n_dropped == 2
 
 
+def test_line_index_changes_match_brute_force(spark):
+    rng = random.Random(21)
+    lines = ["", "short", *(f"A line that may repeat {i}" for i in range(12)), "é" * 10, "x" * 40_000]
+    texts = ["\n".join(rng.choice([line, f" {line.upper()}\t"]) for line in rng.choices(lines, k=6))
+             if i % 9 else [None, ""][i % 2] for i in range(60)]
+
+    def expected(held):
+        owners = {}
+        key = lambda line: "".join(c.lower() if c.isascii() else c for c in line.strip())
+        for i in sorted(held):
+            for line in (texts[i] or "").split("\n"):
+                owners.setdefault(key(line), i)
+        out = {}
+        for i in held:
+            all_lines = (texts[i] or "").split("\n")
+            kept = [x for x in all_lines if len(key(x)) < 10 or owners[key(x)] == i]
+            out[i] = ("\n".join(kept), len(all_lines), len(all_lines) - len(kept))
+        return out
+
+    rows = documents(spark, texts)
+    held = set(range(0, 60, 2))
+    index = line_dedup.LineIndex.of(rows.where("doc_id % 2 = 0"))
+    steps = [("insert", {1, 3, 5, 7}), ("delete", {0, 2, 3}), ("insert", {0, 59}), ("delete", set())]
+    for step, ids in [(None, set()), *steps]:
+        chosen = rows.where(F.col("doc_id").isin(*ids)) if ids else rows.where("false")
+        if step:
+            index = getattr(index, step)(chosen)
+            held = held | ids if step == "insert" else held - ids
+        found = line_dedup.drop_repeated_lines(rows.where(F.col("doc_id").isin(*held)), index)
+        assert {r.doc_id: tuple(r)[1:] for r in found.collect()} == expected(held)
+    assert line_dedup.drop_repeated_lines(rows.where("false"), line_dedup.LineIndex.of(
+        rows.where("false"))).count() == 0
+
+
 def test_cuckoo_filter_has_no_false_negatives():
     keys = np.random.default_rng(3).integers(-2**62, 2**62, 30_000)
     held = line_dedup.CuckooFilter.of(keys[:20_000])
