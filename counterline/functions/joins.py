@@ -33,35 +33,35 @@ def exists_flag(keys: DataFrame, key: str, flag: str) -> DataFrame:
     return keys.select(key).where(F.col(key).isNotNull()).distinct().withColumn(flag, F.lit(True))
 
 
-# A key is hot when it holds at least this share of the fact rows; at most
-# 1 / HOT_SHARE keys can qualify, which bounds the broadcast list.
-HOT_SHARE = 0.01
-# Number of partitions a hot key's fact rows are spread over.
-HOT_SPREAD = 16
+# A partition's even share of the rows is made of this many pieces, so that
+# pieces of hot keys fall evenly on the partitions.
+PIECES = 16
 
 
-def join_spreading_hot_keys(facts: DataFrame, dim: DataFrame, key: str, how: str = "inner",
-                            hot_share: float = HOT_SHARE, spread: int = HOT_SPREAD) -> DataFrame:
-    """``facts`` joined to ``dim`` so that a key holding a
-    large share of the fact rows (one product on a tenth of all sale lines) is
-    spread over ``spread`` partitions instead of one.
+def join_spreading_hot_keys(facts: DataFrame, dim: DataFrame, key: str,
+                            how: str = "inner") -> DataFrame:
+    """``facts`` joined to ``dim`` so that a key holding a large share of the
+    fact rows (one product on half of all sale lines) is spread over as many
+    partitions as its rows would fill. Rows with a NULL key are spread too.
 
-    Hot keys are found with one partial aggregate over the key column; there
-    can be at most ``1 / hot_share`` of them, so their list is broadcast. Fact
-    rows of a hot key get a salt from a hash of the row; the matching
-    dimension rows are repeated once per salt, so every fact row still meets
-    exactly one copy of each.
+    One partial aggregate over the key column finds the keys that hold at least
+    a quarter of a partition's even share; there are at most four for each
+    partition, so their list is broadcast. Fact rows of a hot key get a salt
+    from a hash of the row, out of a range set by the key's own share; the
+    matching dimension rows are repeated once per salt, so every fact row still
+    meets exactly one copy of each.
     """
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
+    pieces = PIECES * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     total = facts.agg(F.count(F.lit(1))).scalar()
-    hot = facts.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n")) \
-        .where(F.col("_n") >= total * F.lit(hot_share)).select(key, F.lit(True).alias("_hot"))
-    hot = F.broadcast(hot)
+    size = F.ceil(F.col("_n") * F.lit(pieces) / total)
+    hot = F.broadcast(
+        facts.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+        .select(key, size.cast("int").alias("_spread")).where(F.col("_spread") >= PIECES // 4))
+    spread = F.when(F.col(key).isNull(), F.lit(pieces)).otherwise(F.coalesce("_spread", F.lit(1)))
     salted = facts.join(hot, key, "left").withColumn(
-        "_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64(*facts.columns), F.lit(spread)))
-        .otherwise(F.lit(0))).drop("_hot")
+        "_salt", F.pmod(F.xxhash64(*facts.columns), spread).cast("int")).drop("_spread")
     copies = dim.join(hot, key, "left").withColumn(
-        "_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(spread - 1)))
-                           .otherwise(F.array(F.lit(0))))).drop("_hot")
+        "_salt", F.explode(F.sequence(F.lit(0), F.coalesce("_spread", F.lit(1)) - 1))).drop("_spread")
     return salted.join(copies, [key, "_salt"], how).drop("_salt")

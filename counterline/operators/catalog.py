@@ -62,7 +62,7 @@ def category_product_counts(categories: DataFrame, products: DataFrame) -> DataF
         "category_id", "name",
         or_placeholder("description", NO_DESCRIPTION).alias("description_text"),
         F.coalesce("product_count", F.lit(0)).cast("bigint").alias("product_count"))
-    df = with_small_position(df, [F.col("name").asc(), F.col("category_id").asc()])
+    df = with_position(df, [F.col("name").asc(), F.col("category_id").asc()])
     return df.select("position", "category_id", "name", "description_text", "product_count")
 
 
