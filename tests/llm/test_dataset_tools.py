@@ -188,6 +188,16 @@ def test_variants_match_brute_force(spark):
         assert found[word].root == root
 
 
+def test_very_long_words_have_variants_too(spark):
+    long = "".join(random.Random(9).choices("abé", k=100_000))
+    words = {long: 6, long[:70_000] + "z" + long[70_000:]: 3, long[1:]: 4, long[:-1] + "z": 3}
+    rows = documents(spark, [(i, "a", "en", 1, word) for word, n in words.items() for i in range(n)])
+    found = {r.word: r for r in spelling_variants.spelling_variants(rows).collect()}
+    assert {word: r.n for word, r in found.items()} == words
+    assert [found[word].n_near for word in words] == [3, 1, 1, 1]
+    assert [found[word].form == long for word in words] == [False, True, False, True]
+
+
 def test_variants_of_nothing(spark):
     rows = documents(spark, [(1, "a", "en", 1, "x")])
     assert spelling_variants.spelling_variants(rows).count() == 0
