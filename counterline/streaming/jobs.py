@@ -176,37 +176,46 @@ def current_carts(spark: SparkSession, out: str) -> DataFrame | None:
 _CLAIM = T.StructType([T.StructField(n, t) for n, t in (
     ("seq", T.LongType()), ("user_id", T.StringType()), ("received_at", T.StringType()),
     ("payload", T.StringType()), ("taken", T.BooleanType()))])
-_CLAIM_STATE = T.StructType([T.StructField("taken", T.BooleanType()),
-                             T.StructField("last_seq", T.LongType())])
+_CLAIM_STATE = T.StructType([T.StructField(n, T.ArrayType(t)) for n, t in (
+    ("numbers", T.StringType()), ("taken", T.BooleanType()), ("last_seqs", T.LongType()))])
 
 
 STORED = -(1 << 63)        # stands for the seq of sales that were on record before
+OWN_DIGITS = 3             # last characters that tell apart the numbers of one series
 
 
 def _invoice_keeper(columns: list[str]):
-    """The state function of one invoice number, as a closure so that it
-    travels to the Python workers by value."""
+    """The state function of one series of invoice numbers, as a closure so
+    that it travels to the Python workers by value."""
 
-    def _keep_invoice(key, batches, state):
+    def _keep_invoices(key, batches, state):
         """Says of each new request whether its number was taken before it.
-        Requests at or below the last seq are redelivered copies."""
+        Requests at or below their number's last seq are redelivered copies."""
         import pandas as pd
-        taken, last_seq = state.get if state.exists else (False, STORED)
-        rows = pd.concat(list(batches), ignore_index=True)
-        taken = taken or bool((rows["seq"] == STORED).any())
-        new = rows[rows["seq"] > last_seq].drop_duplicates("seq").sort_values("seq")
-        earlier = new["open"].cumsum() - new["open"]
-        new["taken"] = taken | (earlier > 0)
-        state.update((taken or bool(new["open"].any()), int(new["seq"].max() if len(new) else last_seq)))
-        yield new[columns]
-
-    return _keep_invoice
+        known = {number: (taken, last) for number, taken, last in zip(*state.get)} if state.exists else {}
+        rows = pd.concat(list(batches), ignore_index=True).sort_values("seq", ignore_index=True)
+        new, were_taken = [], []
+        for i, (number, seq, opens) in enumerate(zip(rows["number"], rows["seq"].tolist(),
+                                                     rows["open"].tolist())):
+            taken, last = known.get(number, (False, STORED))
+            if seq == STORED:
+                known[number] = (True, last)
+            elif seq > last:
+                new.append(i)
+                were_taken.append(taken)
+                known[number] = (taken or opens, seq)
+        state.update((list(known), [taken for taken, _ in known.values()],
+                      [last for _, last in known.values()]))
+        yield rows.iloc[new].assign(taken=pd.Series(were_taken, index=new, dtype=bool))[columns]
+
+    return _keep_invoices
 
 
 def judged_stream(requests: DataFrame, stored_sales: DataFrame) -> DataFrame:
     """Streamed requests, each once, with ``taken``: whether a stored sale or an
     earlier accepted request holds their invoice number. The numbers are state
-    kept by number, so no batch looks them up in the sales on record."""
+    kept by series (up to a thousand numbers that differ in their last digits),
+    so no batch looks them up in the sales on record."""
     parsed = posting_ops.parse_payloads(requests)
     # Requests without a number have a key of their own, which no number equals.
     number = F.coalesce(F.concat(F.lit("="), "invoice_number"), F.col("seq").cast("string"))
@@ -218,7 +227,8 @@ def judged_stream(requests: DataFrame, stored_sales: DataFrame) -> DataFrame:
         F.concat(F.lit("="), "invoice_number").alias("number"), F.lit(STORED).alias("seq"),
         nothing.alias("user_id"), nothing.alias("received_at"), nothing.alias("payload"),
         F.lit(False).alias("open"))
-    return asked.unionByName(held).groupBy("number").applyInPandasWithState(
+    series = F.substring("number", F.lit(1), F.greatest(F.length("number") - OWN_DIGITS, F.lit(0)))
+    return asked.unionByName(held).withColumn("series", series).groupBy("series").applyInPandasWithState(
         _invoice_keeper(_CLAIM.names), _CLAIM, _CLAIM_STATE, "append", GroupStateTimeout.NoTimeout)
 
 
