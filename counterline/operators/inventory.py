@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from counterline.functions.dates import ntz
-from counterline.functions.joins import join_spreading_hot_keys
 from counterline.functions.labels import (is_low_stock, ratio_order, restock_priority,
                                           severity, stock_ratio)
-from counterline.functions.numbering import top_n, with_position
+from counterline.functions.numbering import materialize, top_n, with_position
 from counterline.operators.catalog import with_category_name
 from counterline.sources.tables import distinct_seq
 
@@ -138,26 +137,37 @@ def stock_count_variances(products: DataFrame, stock_counts: DataFrame, lines: D
     """Every count of a product that has an earlier one, against that count
     less the units sold in between: above 0 goods came in, below 0 some are lost.
 
-    Each counted product carries the times of its counts, so a sale line finds
-    the count it falls before by itself; lines of a hot product are spread over
-    several partitions, and units are summed before they are shuffled."""
+    Sales and counts of a product are laid out in time, and the units sold
+    before each count are a running sum. It is built hour by hour, so a hot
+    product is summed by many tasks, and no sale line meets the counts."""
+    count = F.struct("seq", "cost_price", "counted_at", "counted_stock")
     counts = distinct_seq(stock_counts).where(F.col("counted_stock").isNotNull()) \
-        .join(products.select("code", "product_id", "cost_price"), "code")
+        .join(products.select("code", "product_id", "cost_price"), "code") \
+        .select("product_id", F.col("counted_at").alias("at"), F.lit(0).cast("bigint").alias("units"),
+                count.alias("count"))
+    sold = lines.select("sale_id", "product_id", F.col("quantity").alias("units")) \
+        .join(headers.where(F.col("sold_at").isNotNull()).select("sale_id", F.col("sold_at").alias("at")),
+              "sale_id").select("product_id", "at", "units")
+    events = materialize(sold.unionByName(counts, allowMissingColumns=True)
+                         .withColumn("hour", F.date_trunc("hour", "at")), "sales-and-counts")
+
+    earlier = Window.partitionBy("product_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = events.groupBy("product_id", "hour").agg(F.sum("units").alias("units")) \
+        .select("product_id", "hour", F.coalesce(F.sum("units").over(earlier), F.lit(0)).alias("before"))
+    # A sale at the very time of a count comes after it.
+    within = Window.partitionBy("product_id", "hour").orderBy("at", F.col("count").isNull()) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = events.withColumn("within", F.sum("units").over(within)).where(F.col("count").isNotNull()) \
+        .join(hours, ["product_id", "hour"]) \
+        .select("product_id", "count.*", (F.col("before") + F.col("within")).alias("sold_before"))
+
     in_order = Window.partitionBy("product_id").orderBy("counted_at", "seq")
-    counts = counts.select(
+    found = counted.select(
         "product_id", "seq", "cost_price", "counted_at", "counted_stock",
-        F.row_number().over(in_order).alias("n"),
         F.lag("counted_at").over(in_order).alias("previous_at"),
-        F.lag("counted_stock").over(in_order).alias("previous_stock"))
-    times = counts.groupBy("product_id").agg(F.array_sort(F.collect_list("counted_at")).alias("times")) \
-        .where(F.size("times") > 1)
-    sold = join_spreading_hot_keys(lines.select("sale_id", "product_id", "quantity"), times, "product_id") \
-        .join(headers.where(F.col("sold_at").isNotNull()).select("sale_id", "sold_at"), "sale_id")
-    counted_before = F.size(F.filter("times", lambda t: t <= F.col("sold_at")))
-    units = sold.groupBy("product_id", (counted_before + 1).alias("n")) \
-        .agg(F.sum("quantity").alias("units_sold"))
-    found = counts.where(F.col("n") > 1).join(units, ["product_id", "n"], "left") \
-        .withColumn("units_sold", F.coalesce("units_sold", F.lit(0)).cast("bigint")) \
+        F.lag("counted_stock").over(in_order).alias("previous_stock"),
+        (F.col("sold_before") - F.lag("sold_before").over(in_order)).alias("units_sold")) \
+        .where(F.col("previous_at").isNotNull()) \
         .withColumn("difference", F.col("counted_stock") - F.col("previous_stock") + F.col("units_sold"))
     return found.select(
         "product_id", "seq", "previous_at", "counted_at", "previous_stock", "units_sold",

@@ -6,7 +6,7 @@ from __future__ import annotations
 import math
 from decimal import Decimal
 
-from counterline.operators import analytics, customers, invoices, rankings
+from counterline.operators import analytics, customers, inventory, invoices, rankings
 
 D = Decimal
 
@@ -85,3 +85,18 @@ def test_recommendations_sum_every_link_of_a_widely_sold_product(spark):
     want[60] = math.log(2) * (5 / of_0 + 5 / of_61)
     assert {r.product_id: r.score for r in got} == {p: round(x, 9) for p, x in want.items()}
     assert min(got, key=lambda r: r["rank"]).product_id == 60
+
+
+def test_count_variances_of_a_product_counted_often(spark):
+    """Counts every 20 minutes and a sale every 10, some at the very time of a count."""
+    at = "TIMESTAMP_NTZ'2026-01-01' + make_dt_interval(0, 0, {} * id)"
+    counts = spark.sql(f"SELECT id AS seq, 'A' AS code, 100 - id AS counted_stock, {at.format(20)} AS counted_at "
+                       "FROM range(50)")
+    headers = spark.sql(f"SELECT id AS sale_id, {at.format(10)} AS sold_at FROM range(200)")
+    lines = spark.sql("SELECT id AS sale_id, 1L AS product_id, id AS quantity FROM range(200)")
+    products = spark.sql("SELECT 1L AS product_id, 'A' AS code, 2.00BD AS cost_price")
+    found = inventory.stock_count_variances(products, counts, lines, headers)
+    assert {r.seq: (r.units_sold, r.difference) for r in found.collect()} == {
+        n: (4 * n - 3, 4 * n - 4) for n in range(1, 50)}
+    # No row holds all counts of a product.
+    assert "collect_list" not in found._jdf.queryExecution().toString()
