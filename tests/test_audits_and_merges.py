@@ -100,3 +100,18 @@ def test_count_variances_of_a_product_counted_often(spark):
         n: (4 * n - 3, 4 * n - 4) for n in range(1, 50)}
     # No row holds all counts of a product.
     assert "collect_list" not in found._jdf.queryExecution().toString()
+
+
+def test_best_linked_products_do_not_depend_on_tiles(spark, monkeypatch):
+    monkeypatch.setattr(analytics, "TILE_ROWS", 40)
+    bought = [(c, p, 1.0 + c % 3) for c in range(12) for p in range(9) if (c + p) % 4]
+    links = [(p, o, (p * o % 7 + 1) / 8, 4 if o > 3 else o) for p in range(9) for o in range(1, 9) if o != p]
+    got = analytics.best_linked_products(
+        spark.createDataFrame(bought, "customer_id bigint, product_id bigint, strength double"),
+        spark.createDataFrame(links, "product_id bigint, other bigint, share double, popular bigint"), 8)
+    want = {}
+    for c, p, strength in bought:
+        for linked, o, share, popular in links:
+            if linked == p:
+                want[c, o, popular] = want.get((c, o, popular), 0) + strength * share
+    assert {(r.customer_id, r.product_id, r.popular): r.score for r in got.collect()} == want
