@@ -9,12 +9,17 @@ a few pages.
 
 from __future__ import annotations
 
+import codecs
 import json
+import re
+import string
 import struct
 import zlib
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,16 +56,12 @@ WORD_BY_WORD = (
         {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]},
 )
 CONTROL = "<|"             # how control strings begin, which keep their case
+SIGNS = string.punctuation.replace("|", "")
+LATIN = re.compile("[!-~ß-öø-ɏ]+").fullmatch      # ASCII and lower-case letters, no marks to combine
+LATIN_WORDS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ɏ]+|[0-9]|[^a-z0-9ß-öø-ɏ]+").findall
 KNOWN_WORDS = 300_000      # of up to LONG_WORD characters: about 70 MB
 LONG_WORD = 40
-
-
-def is_latin_1(text: str) -> bool:
-    try:
-        text.encode("latin-1")
-    except UnicodeEncodeError:
-        return False
-    return True
+SLICE_BYTES = 4 << 20      # texts encoded at once: long enough for words to repeat
 
 
 def encodes_word_by_word(tokenizer) -> bool:
@@ -69,59 +70,83 @@ def encodes_word_by_word(tokenizer) -> bool:
     added = tokenizer.get_added_tokens_decoder().values()
     return all(part and json.loads(part.__getstate__()) == wanted
                for part, wanted in zip(parts, WORD_BY_WORD)) \
-        and all(token.content.startswith(CONTROL) and " " not in token.content
+        and all(token.content.startswith(CONTROL) and len(token.content.split()) == 1
                 and not (token.lstrip or token.rstrip) for token in added)
 
 
-def encoder(tokenizer_file: str, end_id: int):
-    """Function from a text to its ids, closed by ``end_id``, as packed 32-bit integers.
+def packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}i", *ids)
 
-    Where the tokenizer works word by word, the words of a task are remembered
-    with their ids. Those of Latin letters alone need no normalising or
-    splitting and go to the tokenizer's model directly.
-    """
-    from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    packed = lambda ids: struct.pack(f"<{len(ids)}i", *ids)
-    whole = lambda text: packed(tokenizer.encode(text, add_special_tokens=False).ids)
-    end, marks = packed([end_id]), {"": b"", ",": whole(","), ".": whole(".")}
-    if not encodes_word_by_word(tokenizer):
-        return lambda text: whole(text or "") + end
-
-    model, letters, known = tokenizer.model, byte_letters(), {}
+def word_encoder(tokenizer, whole: Callable[[str], bytes]) -> Callable[[str], bytes]:
+    """Function from a piece between spaces to its packed ids, for a tokenizer
+    that works word by word.
 
-    def plain(word: str) -> bytes:
-        if not word.isascii():
-            word = word.encode().decode("latin-1").translate(letters)
-        return packed([token.id for token in model.tokenize(word)])
+    Latin pieces are split here, and their words go to the tokenizer's model
+    directly; ``whole`` encodes all others. The words of a task are remembered
+    with their ids.
+    """
+    model, known = tokenizer.model, {"": b""}
+    letters = "".join(letter for _, letter in sorted(byte_letters().items()))
 
-    def learn(piece: str) -> bytes:
+    def remember(word: str, ids: bytes) -> bytes:
         """Frequent words come early, so the first ones are remembered."""
-        word, mark = (piece[:-1], piece[-1]) if piece[-1:] in (",", ".") else (piece, "")
-        lower = word.lower()
-        room = len(known) < KNOWN_WORDS and len(piece) <= LONG_WORD
-        if not (lower.isalpha() and word.isalpha() and (word.isascii() or max(word) < "\u0250")):
-            ids = whole(piece)
-        else:
-            bare = known.get(lower) or plain(lower)
-            if room:
-                known[lower] = bare
-            ids = bare + marks[mark] if mark else bare
-        if room:
-            known[piece] = ids
+        if len(known) < KNOWN_WORDS and len(word) <= LONG_WORD:
+            known[word] = ids
         return ids
 
-    def encode(text: str | None) -> bytes:
-        text = text or ""
-        if CONTROL not in text and is_latin_1(text):        # no control strings, no marks to combine
-            text = text.lower()
-        return b"".join([known.get(piece) or learn(piece)
-                         for piece in text.replace("\n", " ").split(" ")]) + end
+    def learn(word: str) -> bytes:
+        written = codecs.charmap_decode(word.encode(), "strict", letters)[0]
+        return remember(word, packed([token.id for token in model.tokenize(written)]))
+
+    def encode(piece: str) -> bytes:
+        if piece in known:
+            return known[piece]
+        lower = piece.lower()
+        word = lower.rstrip(SIGNS)
+        if word.isalpha() and (word.isascii() or LATIN(word)):      # most pieces: a word, then signs
+            ids, signs = known.get(word) or learn(word), lower[len(word):]
+            return ids + (known.get(signs) or learn(signs)) if signs else ids
+        if CONTROL in piece or not LATIN(lower):
+            return remember(piece, whole(piece))
+        return b"".join([known.get(word) or learn(word) for word in LATIN_WORDS(lower)])
 
     return encode
 
 
+def encode_pieces(pieces: pa.ListArray, encode: Callable[[str], bytes], end_id: int) -> pa.ListArray:
+    """The ids of each list of pieces, closed by ``end_id``. ``encode`` gives a
+    piece's packed ids and is called once for each different piece."""
+    found = pieces.values.dictionary_encode()
+    ids = [encode(piece) for piece in found.dictionary.to_numpy(zero_copy_only=False)]
+    bounds = np.cumsum([0, *map(len, ids)]) // 4
+    ids = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()),
+                                   pa.array(np.frombuffer(b"".join(ids), "<i4"))).take(found.indices)
+    bounds = ids.offsets.to_numpy()[pieces.offsets.to_numpy()]
+    return pa.ListArray.from_arrays(pa.array(bounds + np.arange(len(bounds), dtype=np.int32)),
+                                    pa.array(np.insert(ids.values.to_numpy(), bounds[1:], end_id)))
+
+
+def batch_encoder(tokenizer_file: str, end_id: int) -> Callable[[pa.Array], pa.ListArray]:
+    """Function from a column of texts to their ids, each list closed by ``end_id``."""
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    whole = lambda text: packed(tokenizer.encode(text, add_special_tokens=False).ids)
+    if encodes_word_by_word(tokenizer):
+        split, encode = pc.ascii_split_whitespace, word_encoder(tokenizer, whole)
+    else:
+        split = lambda texts: pa.ListArray.from_arrays(pa.array(range(len(texts) + 1), pa.int32()), texts)
+        encode = whole
+    return lambda texts: encode_pieces(split(texts.fill_null("")), encode, end_id)
+
+
+def encoder(tokenizer_file: str, end_id: int) -> Callable[[str | None], bytes]:
+    """Function from a single text to its ids, closed by ``end_id``, as packed 32-bit integers."""
+    encode = batch_encoder(tokenizer_file, end_id)
+    return lambda text: encode(pa.array([text], pa.string())).values.to_numpy().tobytes()
+
+
 def write_token_files(documents: DataFrame, tokenizer_file: str, out: str, end_id: int = 2) -> None:
     """Encode every whole text and write the files to the new folder ``out``.
 
@@ -132,15 +157,11 @@ def write_token_files(documents: DataFrame, tokenizer_file: str, out: str, end_i
     n = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
     def start():
-        encode = encoder(tokenizer_file, end_id)
+        encode = batch_encoder(tokenizer_file, end_id)
 
         def step(batch):
-            parts = [encode(text.as_py()) for text in batch.column("text")]
-            sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
-            offsets = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
-            tokens = pa.ListArray.from_arrays(pa.array(offsets),
-                                              pa.array(np.frombuffer(b"".join(parts), "<i4")))
-            return {"doc_id": batch.column("doc_id"), "n_tokens": pa.array(sizes).cast(pa.int32()),
+            tokens = encode(batch.column("text"))
+            return {"doc_id": batch.column("doc_id"), "n_tokens": tokens.value_lengths(),
                     "tokens": tokens}
         return step
 
@@ -149,7 +170,7 @@ def write_token_files(documents: DataFrame, tokenizer_file: str, out: str, end_i
     rows = (documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text",
                              F.xxhash64("text").alias("_hash"))
             .repartitionByRange(n, *order).sortWithinPartitions(*order))
-    (map_batches(rows, start, "doc_id bigint, n_tokens int, tokens array<int>", max_bytes=1 << 20)
+    (map_batches(rows, start, "doc_id bigint, n_tokens int, tokens array<int>", max_bytes=SLICE_BYTES)
      .write.options(**WRITER_OPTIONS).parquet(out))
 
 

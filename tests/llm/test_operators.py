@@ -9,6 +9,7 @@ import struct
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -457,6 +458,25 @@ def test_token_encoder_equals_the_tokenizer(tmp_path):
     assert all(encode(text) == struct.pack(f"<{len(ids(text))}i", *ids(text)) for text in texts[:500])
 
 
+def test_token_batches_encode_each_different_piece_once():
+    """A column of texts, made up of odd pieces and control strings, gives the ids of each whole text."""
+    from tokenizers import Tokenizer
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer, rng = Tokenizer.from_file(file), random.Random(12)
+    pieces = ["The", "the,", "don't", "(ÇA", "ça).", "Å\u212b", "x1²", "!'s", "\0a", "<|endoftext|>,", "a<|", "ΑΣ", "e\u0301"]
+    texts = [None, "", " \t"] + ["".join(p + rng.choice(" \n\t\x0b\xa0") for p in rng.choices(pieces, k=30))
+                               for _ in range(300)]
+    column = pa.array(["cut off", *texts]).slice(1)
+    expected = [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for text in texts]
+    assert token_files.batch_encoder(file, 2)(column).to_pylist() == expected
+
+    asked = []
+    encode = lambda piece: asked.append(piece) or struct.pack("<i", len(piece))
+    lists = pa.array([["a", "bb", "a"], [], ["bb"] * 500])
+    assert token_files.encode_pieces(lists, encode, 9).to_pylist() == [[1, 2, 1, 9], [9], [2] * 500 + [9]]
+    assert sorted(asked) == ["a", "bb"]
+
+
 def test_inner_products_beyond_64_bits_end_at_the_limit():
     large = np.array([[1 << 50, 1], [-1 << 50, 1], [3, 4]])
     assert top_k.inner_products(large, np.array([[1 << 50, 1]] * 3)).tolist() == [
